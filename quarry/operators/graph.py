@@ -2,26 +2,24 @@
 
 Each iteration is a join of the current values with the edges and a shuffle-aggregate on the target
 node, run as DataFrame jobs; only scalars (a convergence measure, the dangling mass, an emptiness
-test) return to the driver. Intermediate values are persisted between iterations and the lineage
-is cut with reliable ``checkpoint()`` every few iterations, so a lost executor recomputes at most a
-few iterations and the plan never grows with the iteration count. Join strategies are left to
+test) return to the driver. An iteration reads the previous values twice (through the edges and
+directly), so without a cut the plan would double with every iteration; each iteration's values
+are therefore written with a reliable ``checkpoint()`` to the shared checkpoint folder, which keeps
+the plan constant in size and lets a lost executor recompute one iteration at most. Join strategies are left to
 adaptive execution, which broadcasts a side only when its measured size is under the threshold.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
 
-def _cut(df: DataFrame, iteration: int, every: int) -> DataFrame:
-    """Persist ``df``; on every ``every``-th iteration replace it by a reliable checkpoint."""
-    if every and iteration % every == 0:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and continue from there (lineage cut)."""
+    return df.checkpoint(eager=True)
 
 
 def pagerank(
@@ -31,7 +29,6 @@ def pagerank(
     max_iter: int = 300,
     src: str = "src",
     dst: str = "dst",
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of every node of ``edges``; returns ``node, pagerank`` summing to 1.
 
@@ -84,13 +81,17 @@ def pagerank(
                 previous.pagerank.alias("old"),
             )
         )
-        current = _cut(current, i, checkpoint_every)
-        stats = current.agg(
-            F.sum(F.abs(F.col("pagerank") - F.col("old"))).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("pagerank")).otherwise(0.0)).alias("dangling_mass"),
-        ).first()
-        if previous is not ranks:
-            previous.unpersist()
+        # The convergence measure and the next dangling mass are observed while the iteration is
+        # written, so each iteration is a single job.
+        observed = Observation(f"pagerank-{i}")
+        current = _cut(
+            current.observe(
+                observed,
+                F.sum(F.abs(F.col("pagerank") - F.col("old"))).alias("change"),
+                F.sum(F.when(F.col("dangling"), F.col("pagerank")).otherwise(0.0)).alias("dangling_mass"),
+            )
+        )
+        stats = observed.get
         previous = current.drop("old")
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
@@ -104,7 +105,6 @@ def hops_from(
     src: str = "src",
     dst: str = "dst",
     max_hops: int | None = None,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Least number of edges from ``source`` to every node reachable from it (``source`` itself 0).
 
@@ -131,9 +131,9 @@ def hops_from(
             .join(reached, "node", "left_anti")
             .withColumn("hops", F.lit(hop))
         )
-        step = _cut(step, hop, checkpoint_every)
+        step = _cut(step)
         if step.isEmpty():
             break
-        reached = _cut(reached.unionByName(step), hop, checkpoint_every)
+        reached = _cut(reached.unionByName(step))
         frontier = step
     return reached

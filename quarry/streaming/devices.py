@@ -18,17 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators.state import merge_latest, read_state
 from quarry.plans.devices import DEVICE_SCHEMA
 from quarry.session import fresh_dir
-from quarry.sources.tables import table_path
 
 TABLE = "device_readings"
 EPOCH_NTZ = dt.datetime(1970, 1, 1)
 
 
-def read_feed(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The device feed as a stream of the files under ``source``, oldest first."""
+def read_feed(
+    spark: SparkSession,
+    source: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    name_glob: str | None = None,
+) -> DataFrame:
+    """The device feed as a stream of the files in folder ``source`` (only names matching
+    ``name_glob`` if given), oldest first."""
     reader = spark.readStream.schema(DEVICE_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     return reader.load(source)
 
 
@@ -48,13 +56,19 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def low_battery_alerts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, below: int = 20, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    below: int = 20,
+    fmt: str = "parquet",
+    name_glob: str | None = None,
 ) -> DataFrame:
     """Append every reading with battery level under ``below`` to Parquet ``sink``; return the sink.
 
     The file sink commits each micro-batch with its batch id, so a restart never writes a batch twice.
     """
-    alerts = read_feed(spark, source, fmt).where(F.col("battery_level") < below)
+    alerts = read_feed(spark, source, fmt, name_glob=name_glob).where(F.col("battery_level") < below)
     q = (
         alerts.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -78,9 +92,11 @@ def _replace_snapshot(sink: str):
     return write
 
 
-def country_co2_totals(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+def country_co2_totals(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", name_glob: str | None = None
+) -> DataFrame:
     """Running readings and CO2 totals per cca3 over the whole stream, in checkpointed state."""
-    totals = read_feed(spark, source, fmt).groupBy("cca3").agg(
+    totals = read_feed(spark, source, fmt, name_glob=name_glob).groupBy("cca3").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("c02_level").alias("total_co2_emissions")
     )
     q = (
@@ -94,10 +110,12 @@ def country_co2_totals(spark: SparkSession, source: str, sink: str, checkpoint:
     return spark.read.parquet(sink)
 
 
-def minute_windows(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+def minute_windows(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", name_glob: str | None = None
+) -> DataFrame:
     """Readings and mean CO2 per cca3 in tumbling one-minute event-time windows (UTC), late rows
     included: every window stays open in the checkpointed state."""
-    feed = read_feed(spark, source, fmt).withColumn("event_time", event_time())
+    feed = read_feed(spark, source, fmt, name_glob=name_glob).withColumn("event_time", event_time())
     agg = feed.groupBy(F.window("event_time", "1 minute").alias("w"), "cca3").agg(
         F.count(F.lit(1)).alias("n_readings"), F.avg("c02_level").alias("avg_c02_level")
     )
@@ -123,11 +141,12 @@ def watermarked_windows(
     delay: str = "10 minutes",
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    name_glob: str | None = None,
 ) -> DataFrame:
     """One-minute windows per cca3 that are emitted once the watermark (latest event time minus
     ``delay``) passes their end; readings arriving after that are dropped. State for closed windows
     is released, so it stays bounded however long the stream runs."""
-    feed = read_feed(spark, source, fmt, max_files_per_trigger).withColumn("event_time", event_time())
+    feed = read_feed(spark, source, fmt, max_files_per_trigger, name_glob).withColumn("event_time", event_time())
     agg = (
         feed.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 minute").alias("w"), "cca3")
@@ -157,6 +176,7 @@ def latest_state(
     checkpoint: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    name_glob: str | None = None,
 ) -> DataFrame:
     """Merge each micro-batch of readings into the per-device state table (latest timestamp wins);
     return the newest state version."""
@@ -165,7 +185,7 @@ def latest_state(
         merge_latest(spark, state_root, batch, batch_id, ["device_id"], "timestamp")
 
     q = (
-        read_feed(spark, source, fmt, max_files_per_trigger)
+        read_feed(spark, source, fmt, max_files_per_trigger, name_glob)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
@@ -186,26 +206,30 @@ def _job_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
+# The jobs below treat the table folder as the watched folder and take the device table's file(s).
+FEED_GLOB = f"{TABLE}.parquet"
+
+
 def devices_stream_low_battery(spark: SparkSession, root: str, below: int = 20) -> DataFrame:
     sink, ckpt = _job_dirs(spark, "devices-alerts")
-    return low_battery_alerts(spark, table_path(root, TABLE), sink, ckpt, below)
+    return low_battery_alerts(spark, root, sink, ckpt, below, name_glob=FEED_GLOB)
 
 
 def devices_stream_country_co2(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _job_dirs(spark, "devices-co2")
-    return country_co2_totals(spark, table_path(root, TABLE), sink, ckpt)
+    return country_co2_totals(spark, root, sink, ckpt, name_glob=FEED_GLOB)
 
 
 def devices_stream_minute_windows(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _job_dirs(spark, "devices-windows")
-    return minute_windows(spark, table_path(root, TABLE), sink, ckpt)
+    return minute_windows(spark, root, sink, ckpt, name_glob=FEED_GLOB)
 
 
 def devices_stream_watermarked_windows(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _job_dirs(spark, "devices-watermarked")
-    return watermarked_windows(spark, table_path(root, TABLE), sink, ckpt)
+    return watermarked_windows(spark, root, sink, ckpt, name_glob=FEED_GLOB)
 
 
 def devices_latest_state(spark: SparkSession, root: str) -> DataFrame:
     state, ckpt = _job_dirs(spark, "devices-state")
-    return latest_state(spark, table_path(root, TABLE), state, ckpt)
+    return latest_state(spark, root, state, ckpt, name_glob=FEED_GLOB)
