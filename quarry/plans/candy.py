@@ -21,13 +21,14 @@ TABLE = "candy_counts"
 def totals(candy: DataFrame) -> DataFrame:
     """Sum of Count per (State, Color) as ``total``, largest first, then State and Color."""
     agg = candy.groupBy("State", "Color").agg(F.sum("Count").alias("total"))
-    return top_k(agg, [F.col("total").desc_nulls_last(), F.col("State").asc(), F.col("Color").asc()], None)
+    order = [F.col("total").desc_nulls_last(), F.col("State").asc_nulls_last(), F.col("Color").asc_nulls_last()]
+    return top_k(agg, order, None)
 
 
 def state_totals(candy: DataFrame, state: str = "CA", k: int | None = None) -> DataFrame:
     """``totals`` for one state (exact text match), largest first, then Color; first ``k`` rows."""
     agg = candy.where(F.col("State") == state).groupBy("State", "Color").agg(F.sum("Count").alias("total"))
-    return top_k(agg, [F.col("total").desc_nulls_last(), F.col("Color").asc()], k)
+    return top_k(agg, [F.col("total").desc_nulls_last(), F.col("Color").asc_nulls_last()], k)
 
 
 def color_share(candy: DataFrame) -> DataFrame:
