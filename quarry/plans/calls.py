@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.parsing import hour_of_12h_clock, parse_date
+from quarry.operators import models
 from quarry.operators.summaries import (
     approx_distinct,
     approx_quantiles,
@@ -187,6 +188,35 @@ def delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def response_model(raw: DataFrame) -> DataFrame:
+    """Predict each dispatch's Delay from call type, unit type, neighbourhood, hour and weekday.
+
+    Exact copies are dropped first (they are re-deliveries, and would leak between the training and
+    held-out rows). The fit is robust to the few huge delays, so predictions track typical delays.
+    Every dispatch with a known Delay gets ``predicted_delay``; ``split`` marks the
+    held-out rows that the linear model never saw.
+    """
+    unknown = F.lit("unknown")
+    rows = distinct_rows(raw).where(F.col("Delay").isNotNull()).select(
+        "RowID",
+        F.coalesce("CallType", unknown).alias("CallType"),
+        F.coalesce("UnitType", unknown).alias("UnitType"),
+        F.coalesce("Neighborhood", unknown).alias("Neighborhood"),
+        F.coalesce(hour_of_12h_clock("AvailableDtTm").cast("string"), unknown).alias("hour"),
+        F.coalesce(F.dayofweek(parse_date("CallDate", CALL_DATE_FORMAT)).cast("string"), unknown).alias("weekday"),
+        F.col("Delay").cast("double").alias("Delay"),
+    )
+    split = models.with_split(rows, ["RowID"])
+    # Delays have a heavy tail (a few huge values), so the line is fitted with the robust Huber loss.
+    model = models.fit_regression(
+        split, "Delay", ["CallType", "UnitType", "Neighborhood", "hour", "weekday"], [], reg_param=0.1, loss="huber"
+    )
+    return model.transform(split).select(
+        "RowID", "CallType", "UnitType", "Neighborhood", "hour", "weekday", "Delay",
+        F.col("prediction").alias("predicted_delay"), "split",
+    )
+
+
 def distinct_calls(raw: DataFrame) -> DataFrame:
     """Approximate distinct call numbers per Neighborhood."""
     return raw.groupBy("Neighborhood").agg(approx_distinct("CallNumber").alias("approx_calls"))
@@ -274,6 +304,10 @@ def calls_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return delay_quantiles(raw_calls(spark, root))
 
 
+def calls_response_model(spark: SparkSession, root: str) -> DataFrame:
+    return response_model(raw_calls(spark, root))
+
+
 def calls_distinct_calls_approx(spark: SparkSession, root: str) -> DataFrame:
     return distinct_calls(raw_calls(spark, root))
 

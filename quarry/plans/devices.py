@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions.parsing import round_half_up
+from quarry.operators import models
 from quarry.operators.summaries import approx_distinct, column_ranges, top_k
 from quarry.sources import files
 from quarry.sources.tables import load
@@ -96,6 +97,42 @@ def distinct_devices(readings: DataFrame) -> DataFrame:
     return readings.groupBy("cca3").agg(approx_distinct("device_id").alias("approx_devices"))
 
 
+def anomaly_clusters(readings: DataFrame, k: int = 5, quantile: float = 0.99, factor: float = 3.0) -> DataFrame:
+    """Flag devices whose readings sit unusually far from the fleet's typical sensor patterns.
+
+    Readings with all four sensors (temp, humidity, CO2, battery) are standardised and clustered
+    with k-means. A reading is unusual when its distance to its cluster centre is above the
+    fleet-wide ``quantile`` of distances (one approximate-percentile aggregate). A device is flagged
+    when at least two of its readings are unusual and their share is over ``factor`` times the
+    fleet's share.
+    """
+    sensors = ["temp", "humidity", "c02_level", "battery_level"]
+    complete = readings.where(F.greatest(*[F.col(c).isNull() for c in sensors]) == F.lit(False)).select(
+        "device_id", *[F.col(c).cast("double").alias(c) for c in sensors]
+    )
+    scored = models.kmeans_distances(complete, sensors, k=k)
+    threshold = scored.agg(F.percentile_approx("distance", quantile, 10000)).first()[0]
+    if threshold is None:
+        threshold = 0.0
+    unusual = (F.col("distance") > F.lit(threshold)).cast("int")
+    per_device = scored.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.sum(unusual).alias("n_unusual"),
+        F.max("distance").alias("max_distance"),
+        F.mode("cluster").alias("cluster"),
+    )
+    share = F.col("n_unusual") / F.col("n_readings")
+    return per_device.select(
+        "device_id",
+        F.col("cluster").cast("int").alias("cluster"),
+        "n_readings",
+        F.col("n_unusual").cast("long").alias("n_unusual"),
+        share.alias("unusual_share"),
+        "max_distance",
+        ((F.col("n_unusual") >= 2) & (share > F.lit(factor * (1.0 - quantile)))).alias("unusual"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -119,6 +156,10 @@ def devices_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return preview(load(spark, root, TABLE), n)
 
 
+def devices_anomaly_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly_clusters(load(spark, root, TABLE))
+
+
 def devices_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
     return distinct_devices(load(spark, root, TABLE))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.functions.parsing import month_day_text, month_day_time
-from quarry.operators import graph
+from quarry.operators import graph, models
 from quarry.operators.summaries import approx_quantiles, distinct_rows, top_k
 from quarry.session import fresh_dir
 from quarry.sources import files
@@ -141,6 +141,37 @@ def busiest_hours(flights: DataFrame) -> DataFrame:
     return flights.groupBy("origin", hour).agg(F.count(F.lit(1)).alias("n_flights"))
 
 
+def delay_classifier(flights: DataFrame) -> DataFrame:
+    """Probability that a departure leaves more than 15 minutes late, from its route, distance, hour
+    and month. Every departure with a known delay is scored; ``split`` marks held-out rows."""
+    unknown = F.lit("unknown")
+    rows = flights.where(F.col("delay").isNotNull()).select(
+        "date",
+        "origin",
+        "destination",
+        "distance",
+        "delay",
+        F.coalesce(_two_digit(F.substring("date", 5, 2), 0, 23).cast("string"), unknown).alias("hour"),
+        F.coalesce(_two_digit(F.substring("date", 1, 2), 1, 12).cast("string"), unknown).alias("month"),
+        (F.col("delay") > DELAYED_MINUTES).cast("double").alias("label"),
+    )
+    split = models.with_split(
+        rows.withColumn("distance_miles", F.col("distance").cast("double")), ["date", "origin", "destination", "delay"]
+    )
+    model = models.fit_classifier(split, "label", ["origin", "destination", "hour", "month"], ["distance_miles"])
+    return model.transform(split).select(
+        "date",
+        "origin",
+        "destination",
+        "distance",
+        "delay",
+        (F.col("label") == 1.0).alias("delayed"),
+        models.positive_probability().alias("p_delayed"),
+        (F.col("prediction") == 1.0).alias("predicted_delayed"),
+        "split",
+    )
+
+
 def routes(flights: DataFrame) -> DataFrame:
     """Distinct (src, dst) airport pairs flown, as graph edges."""
     return flights.select(F.col("origin").alias("src"), F.col("destination").alias("dst")).distinct()
@@ -241,6 +272,10 @@ def flights_airport_pagerank(spark: SparkSession, root: str, damping: float = 0.
     return ranks.select(F.col("node").alias("airport"), "pagerank")
 
 
+def flights_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return delay_classifier(flights_table(spark, root))
+
+
 def flights_hops_from_origin(spark: SparkSession, root: str, source: str = "SFO") -> DataFrame:
     """Fewest flights from ``source`` to every reachable airport."""
     hops = graph.hops_from(routes(flights_table(spark, root)), source)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.fixed_width import WEATHER_LAYOUT, WEATHER_RECORD_LENGTH, decode_fixed_width
+from quarry.operators import models
 from quarry.operators.summaries import approx_quantiles, top_k
 from quarry.session import fresh_dir
 from quarry.sources import files
@@ -107,6 +108,44 @@ def temperature_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def temperature_model(decoded: DataFrame) -> DataFrame:
+    """Predict valid air temperatures from station position, elevation, month and hour of day.
+
+    Rows need a valid temperature, a date and a position. Each gets ``predicted_temperature``;
+    ``split`` marks the held-out rows the linear model never saw.
+    """
+    rows = (
+        valid_temperatures(decoded)
+        .where(
+            F.col("ObservationDate").isNotNull()
+            & F.col("Latitude").isNotNull()
+            & F.col("Longitude").isNotNull()
+            & F.col("Elevation").isNotNull()
+        )
+        .select(
+            "WeatherStation",
+            "ObservationDate",
+            "ObservationHour",
+            "AirTemperature",
+            "Latitude",
+            "Longitude",
+            F.col("Elevation").cast("double").alias("elevation_m"),
+            F.month("ObservationDate").cast("string").alias("month"),
+            F.coalesce(F.floor(F.col("ObservationHour") / 100).cast("string"), F.lit("unknown")).alias("hour"),
+        )
+    )
+    split = models.with_split(rows, ["WeatherStation", "ObservationDate", "ObservationHour"])
+    model = models.fit_regression(split, "AirTemperature", ["month", "hour"], ["Latitude", "Longitude", "elevation_m"])
+    return model.transform(split).select(
+        "WeatherStation",
+        "ObservationDate",
+        "ObservationHour",
+        "AirTemperature",
+        F.col("prediction").alias("predicted_temperature"),
+        "split",
+    )
+
+
 def dedup_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line text."""
     return lines.select("value").distinct()
@@ -215,6 +254,11 @@ def weather_temperature_quantiles_approx(spark: SparkSession, root: str) -> Data
     return temperature_quantiles(weather_decode(spark, root))
 
 
+def weather_temperature_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out and fitted temperature predictions."""
+    return temperature_model(weather_decode(spark, root))
+
+
 def read_lines_as_csv(spark: SparkSession, path: str) -> DataFrame:
     """Record lines through a header-less CSV reader: ``_c0`` holds each line up to its first comma.
 
