@@ -11,7 +11,7 @@ adaptive execution, which broadcasts a side only when its measured size is under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
@@ -81,17 +81,13 @@ def pagerank(
                 previous.pagerank.alias("old"),
             )
         )
-        # The convergence measure and the next dangling mass are observed while the iteration is
-        # written, so each iteration is a single job.
-        observed = Observation(f"pagerank-{i}")
-        current = _cut(
-            current.observe(
-                observed,
-                F.sum(F.abs(F.col("pagerank") - F.col("old"))).alias("change"),
-                F.sum(F.when(F.col("dangling"), F.col("pagerank")).otherwise(0.0)).alias("dangling_mass"),
-            )
-        )
-        stats = observed.get
+        current = _cut(current)
+        # Two scalars read back from the small checkpointed values: the L1 change and the rank
+        # mass held by nodes without out-links (spread evenly in the next iteration).
+        stats = current.agg(
+            F.sum(F.abs(F.col("pagerank") - F.col("old"))).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("pagerank")).otherwise(0.0)).alias("dangling_mass"),
+        ).first()
         previous = current.drop("old")
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
