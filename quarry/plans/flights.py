@@ -96,8 +96,18 @@ def route_delays_sql(
 
 
 def in_window(flights: DataFrame, origin: str = "ORD", start: str = "0301", end: str = "0315") -> DataFrame:
-    """Departures from ``origin`` whose month-day (first four characters) lies in [start, end]."""
-    return flights.where((F.col("origin") == origin) & F.substring("date", 1, 4).between(start, end))
+    """Departures from ``origin`` whose month-day (first four characters) lies in [start, end].
+
+    Besides the exact test on the first four characters, the whole ``date`` text is bounded by
+    ``start`` and by the text just above ``end`` (its last character raised by one): a range the
+    Parquet scan can check against row-group statistics, implied by the exact test.
+    """
+    date = F.col("date")
+    exact = F.substring(date, 1, 4).between(start, end)
+    bounds = date >= start
+    if end:
+        bounds = bounds & (date < end[:-1] + chr(ord(end[-1]) + 1))
+    return flights.where((F.col("origin") == origin) & bounds & exact)
 
 
 def from_origin(flights: DataFrame, origin: str = "ORD") -> DataFrame:

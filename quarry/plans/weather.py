@@ -9,6 +9,8 @@ skew a task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -282,8 +284,8 @@ def object_store_roundtrip(spark: SparkSession, lines_uri: str, out_uri: str, li
 def weather_object_store_io(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode the record lines at ``root`` and round-trip them through a store location."""
     src = table_path(root, TABLE)
-    if not is_object_store(src) and "://" not in src:
-        src = "file://" + src
+    if not is_object_store(src) and "://" not in src and not src.startswith("file:"):
+        src = "file://" + os.path.abspath(src)
     dst = out or fresh_dir(spark, "weather-store")
     return object_store_roundtrip(spark, src, dst, lines_format="parquet")
 
