@@ -9,8 +9,6 @@ arrived meanwhile are processed once. ``run_available`` processes everything pre
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +18,7 @@ from quarry.plans.devices import DEVICE_SCHEMA
 from quarry.session import fresh_dir
 
 TABLE = "device_readings"
-EPOCH_NTZ = dt.datetime(1970, 1, 1)
+EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def read_feed(
@@ -42,7 +40,7 @@ def read_feed(
 
 def event_time(epoch_ms: str = "timestamp") -> F.Column:
     """Epoch milliseconds as a ``timestamp_ntz`` of the UTC wall clock (no session zone involved)."""
-    return F.timestamp_add("MILLISECOND", F.col(epoch_ms), F.lit(EPOCH_NTZ))
+    return F.timestamp_add("MILLISECOND", F.col(epoch_ms), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def run_available(query: StreamingQuery) -> None:

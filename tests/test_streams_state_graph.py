@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 import shutil
 
@@ -61,13 +62,12 @@ def test_minute_windows_match_batch(spark, tiny, fresh):
     table = load(spark, tiny, devices.TABLE)
     _stage(table, f"{fresh}/in", 2)
     got = device_streams.minute_windows(spark, f"{fresh}/in", f"{fresh}/out", f"{fresh}/ckpt")
-    minute = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(60000))
-    want = table.groupBy(minute.alias("m"), "cca3").agg(F.count(F.lit(1)).alias("n"), F.avg("c02_level").alias("a"))
-    assert got.count() == want.count()
-    assert got.agg(F.sum("n_readings")).first()[0] == table.count()
-    sample = got.orderBy("window_start", "cca3").first()
-    assert (sample.window_end - sample.window_start).total_seconds() == 60
-    assert sample.window_start.second == 0 and sample.window_start.microsecond == 0
+    assert dict(got.dtypes)["window_start"] == "timestamp_ntz"
+    want = collections.Counter()
+    for r in table.select("timestamp", "cca3").collect():
+        start = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r.timestamp - r.timestamp % 60000)
+        want[(start, start + dt.timedelta(minutes=1), r.cca3)] += 1
+    assert {(r.window_start, r.window_end, r.cca3): r.n_readings for r in got.collect()} == dict(want)
 
 
 def test_watermarked_windows_are_subset_of_complete_windows(spark, tiny, fresh):
