@@ -39,8 +39,14 @@ def read_feed(
 
 
 def event_time(epoch_ms: str = "timestamp") -> F.Column:
-    """Epoch milliseconds as a ``timestamp_ntz`` of the UTC wall clock (no session zone involved)."""
-    return F.timestamp_add("MILLISECOND", F.col(epoch_ms), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    """Epoch milliseconds as an instant (``timestamp``), the type watermarks require. Windows over it
+    are aligned on the epoch, so they are whole UTC minutes whatever the session time zone."""
+    return F.timestamp_millis(F.col(epoch_ms))
+
+
+def utc_wall_clock(instant: F.Column) -> F.Column:
+    """An instant shown as a ``timestamp_ntz`` of the UTC wall clock (no session zone involved)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -118,7 +124,11 @@ def minute_windows(
         F.count(F.lit(1)).alias("n_readings"), F.avg("c02_level").alias("avg_c02_level")
     )
     out = agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cca3", "n_readings", "avg_c02_level"
+        utc_wall_clock(F.col("w.start")).alias("window_start"),
+        utc_wall_clock(F.col("w.end")).alias("window_end"),
+        "cca3",
+        "n_readings",
+        "avg_c02_level",
     )
     q = (
         out.writeStream.outputMode("complete")
@@ -151,7 +161,11 @@ def watermarked_windows(
         .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("c02_level").alias("avg_c02_level"))
     )
     out = agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cca3", "n_readings", "avg_c02_level"
+        utc_wall_clock(F.col("w.start")).alias("window_start"),
+        utc_wall_clock(F.col("w.end")).alias("window_end"),
+        "cca3",
+        "n_readings",
+        "avg_c02_level",
     )
     q = (
         out.writeStream.format("parquet")
