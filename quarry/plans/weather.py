@@ -102,11 +102,14 @@ def station_monthly_means(decoded: DataFrame) -> DataFrame:
 
 
 def temperature_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per calendar month: count of valid temperatures and their approximate 10th/50th/90th percentiles."""
-    valid = valid_temperatures(decoded).where(F.col("ObservationDate").isNotNull())
-    p10, p50, p90 = approx_quantiles("AirTemperature", [0.1, 0.5, 0.9], accuracy)
-    return valid.groupBy(F.month("ObservationDate").alias("Month")).agg(
-        F.count(F.lit(1)).alias("n_obs"), p10.alias("p10"), p50.alias("p50"), p90.alias("p90")
+    """Per calendar month seen: count of valid temperatures and their approximate 10th/50th/90th
+    percentiles (NULL for a month without a valid reading)."""
+    temp = F.col("AirTemperature")
+    valid = F.when(temp.between(VALID_LOW, VALID_HIGH), temp)
+    p10, p50, p90 = approx_quantiles(valid, [0.1, 0.5, 0.9], accuracy)
+    dated = decoded.where(F.col("ObservationDate").isNotNull())
+    return dated.groupBy(F.month("ObservationDate").alias("Month")).agg(
+        F.count(valid).alias("n_obs"), p10.alias("p10"), p50.alias("p50"), p90.alias("p90")
     )
 
 

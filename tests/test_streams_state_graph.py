@@ -202,3 +202,23 @@ def test_approximate_quantiles_within_rank_bounds(spark, sf001):
             lo = values.index(v)
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_temperature_quantiles_within_rank_bounds(spark, sf001):
+    decoded = weather.weather_decode(spark, sf001)
+    got = {r.Month: r for r in weather.temperature_quantiles(decoded).collect()}
+    temps = collections.defaultdict(list)
+    for r in decoded.where(F.col("ObservationDate").isNotNull()).select(F.month("ObservationDate").alias("m"), "AirTemperature").collect():
+        month_values = temps[r.m]  # every dated month gets a row, even without a valid reading
+        if r.AirTemperature is not None and -90 <= r.AirTemperature <= 60:
+            month_values.append(r.AirTemperature)
+    assert set(got) == set(temps)
+    for month, values in temps.items():
+        values.sort()
+        n = len(values)
+        row = got[month]
+        assert row.n_obs == n
+        for p, v in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
+            lo = values.index(v)
+            hi = n - values[::-1].index(v)
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
