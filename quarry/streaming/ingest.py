@@ -25,7 +25,7 @@ def _append(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def ingest_calls_csv(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Header CSV exports of fire calls (declared schema, by position) appended as prepared calls."""
     raw = (
@@ -39,7 +39,7 @@ def ingest_calls_csv(
 
 
 def ingest_weather_text(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Fixed-width record files (one line per record) appended as decoded weather rows."""
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(source)
