@@ -94,6 +94,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     return ordered if k is None else ordered.limit(k)
 
 
+def top_key(df: DataFrame, key: str, measure: str) -> DataFrame:
+    """The row with the largest ``measure`` (ties go to the smallest ``key``), e.g. the busiest month."""
+    return top_k(df, [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()], 1)
+
+
 def top_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_name: str = "rank"
 ) -> DataFrame:

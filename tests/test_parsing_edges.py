@@ -211,3 +211,17 @@ def test_fixed_width_layout_is_positional(spark):
 
     layout = (Field("a", 1, 3, "text"), Field("b", 9, 5, "text"))
     assert decode_fixed_width(lines, layout).collect()[0] == ("abc", "ij")
+
+
+def test_epoch_round_trip_and_top_key(spark):
+    from quarry.functions.parsing import format_epoch, parse_epoch
+    from quarry.operators.summaries import top_key
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    df = spark.createDataFrame([("03151420",), ("02291200",)], "date string")
+    rows = df.select(parse_epoch("date").alias("e"), format_epoch(parse_epoch("date")).alias("t")).collect()
+    expected = int((dt.datetime(1970, 3, 15, 14, 20) - dt.datetime(1970, 1, 1)).total_seconds())
+    assert rows[0].e == expected and rows[0].t == "03-15 14:20"
+    assert rows[1].e is None and rows[1].t is None
+    counts = spark.createDataFrame([(1, 5), (2, 9), (3, 9)], "Month int, count long")
+    assert top_key(counts, "Month", "count").collect() == [(2, 9)]
