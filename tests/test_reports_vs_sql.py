@@ -98,3 +98,11 @@ def test_matches_reference_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     job, sql, ordered = CASES[name]
     assert_same(job(spark, folder), folder, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_sql_and_dataframe_forms_agree(spark, request, tables):
+    table = flights.flights_table(spark, request.getfixturevalue(tables))
+    assert flights.long_haul(table).collect() == flights.long_haul_sql(table).collect()
+    assert flights.route_delays(table).collect() == flights.route_delays_sql(table).collect()
+    assert flights.long_haul(table, above=500, k=None).count() == flights.long_haul_sql(table, above=500, k=None).count()
