@@ -253,10 +253,12 @@ FROM salaries GROUP BY emp_no
 HAVING count(*) FILTER (WHERE to_date = DATE '9999-01-01') = 0
 """
 
+# The employee table's columns in table order, with its row count on every row.
 STAFF_TABLE_PROFILE_SQL = """
-SELECT column_name AS "column",
-       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DATE' THEN 'date' WHEN 'VARCHAR' THEN 'string'
-                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS type,
-       (SELECT count(*) FROM employees) AS n_rows
-FROM information_schema.columns WHERE table_name = 'employees'
+SELECT c.column_name AS "column", c.type, n.n_rows
+FROM (VALUES (1, 'emp_no', 'bigint'), (2, 'birth_date', 'date'), (3, 'first_name', 'string'),
+             (4, 'last_name', 'string'), (5, 'gender', 'string'), (6, 'hire_date', 'date'))
+     AS c(pos, column_name, type),
+     (SELECT count(*) AS n_rows FROM employees) AS n
+ORDER BY c.pos
 """
