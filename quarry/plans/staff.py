@@ -19,6 +19,7 @@ from quarry.operators.summaries import top_k
 from quarry.session import fresh_dir
 from quarry.sources import files
 from quarry.sources.catalog import table_profile
+from quarry.sources.jdbc import JdbcConnection, scan_jdbc_query, scan_jdbc_table
 from quarry.sources.table_store import CatalogStore, TableStore
 from quarry.sources.tables import load
 
@@ -156,41 +157,86 @@ def describe_tables(store: TableStore, names: tuple[str, ...]) -> DataFrame:
     return result
 
 
+# ---------------------------------------------------------------- reading the tables
+
+
+def staff_table(
+    spark: SparkSession, root: str, name: str, conn: JdbcConnection | None = None, num_partitions: int = 8
+) -> DataFrame:
+    """A staff table: over JDBC when ``conn`` is given (split into ``num_partitions`` parallel range
+    reads on ``emp_no``), else the Parquet copy ``<root>/<name>.parquet``."""
+    if conn is not None:
+        return scan_jdbc_table(spark, conn, name, partition_column="emp_no", num_partitions=num_partitions)
+    return load(spark, root, name)
+
+
+def title_rows_query(title: str) -> str:
+    """SQL that selects one title's rows inside the database (the title as a quoted literal)."""
+    quoted = title.replace("'", "''")
+    return f"SELECT emp_no, title, from_date, to_date FROM titles WHERE title = '{quoted}'"
+
+
+def titles_of(spark: SparkSession, root: str, title: str, conn: JdbcConnection | None = None) -> DataFrame:
+    """The titles rows of one title; with ``conn`` the database evaluates the title filter, otherwise
+    the filter is pushed into the Parquet scan."""
+    if conn is not None:
+        return scan_jdbc_query(spark, conn, title_rows_query(title))
+    return load(spark, root, "titles").where(F.col("title") == title)
+
+
 # ---------------------------------------------------------------- jobs
 
 
-def staff_table_profile(spark: SparkSession, root: str) -> DataFrame:
+def staff_table_profile(spark: SparkSession, root: str, conn: JdbcConnection | None = None) -> DataFrame:
     """Columns, types and row count of the employee table."""
-    return table_profile(load(spark, root, "employees"))
+    return table_profile(staff_table(spark, root, "employees", conn))
 
 
-def staff_top_salaries(spark: SparkSession, root: str, k: int = 10000, store: TableStore | None = None) -> DataFrame:
+def staff_top_salaries(
+    spark: SparkSession,
+    root: str,
+    k: int = 10000,
+    store: TableStore | None = None,
+    conn: JdbcConnection | None = None,
+) -> DataFrame:
+    """The top salary rows, published to table ``aces`` and a Snappy CSV; the table read back."""
     base = fresh_dir(spark, "staff-top-salaries")
     store = store or CatalogStore(spark, location=f"{base}/tables")
-    return publish_top_salaries(load(spark, root, "salaries"), store, f"{base}/csv", k)
+    return publish_top_salaries(staff_table(spark, root, "salaries", conn), store, f"{base}/csv", k)
 
 
-def staff_title_status(spark: SparkSession, root: str, title: str = "Senior Engineer") -> DataFrame:
-    return title_status(load(spark, root, "titles"), title)
+def staff_title_status(
+    spark: SparkSession, root: str, title: str = "Senior Engineer", conn: JdbcConnection | None = None
+) -> DataFrame:
+    return title_status(titles_of(spark, root, title, conn), title)
 
 
-def staff_status_counts(spark: SparkSession, root: str, title: str = "Senior Engineer") -> DataFrame:
-    return status_counts(title_status(load(spark, root, "titles"), title))
+def staff_status_counts(
+    spark: SparkSession, root: str, title: str = "Senior Engineer", conn: JdbcConnection | None = None
+) -> DataFrame:
+    return status_counts(title_status(titles_of(spark, root, title, conn), title))
 
 
 def staff_publish_leavers(
-    spark: SparkSession, root: str, title: str = "Senior Engineer", store: TableStore | None = None
+    spark: SparkSession,
+    root: str,
+    title: str = "Senior Engineer",
+    store: TableStore | None = None,
+    conn: JdbcConnection | None = None,
 ) -> DataFrame:
     store = store or CatalogStore(spark, location=fresh_dir(spark, "staff-leavers"))
-    return publish_leavers(title_status(load(spark, root, "titles"), title), store)
+    return publish_leavers(title_status(titles_of(spark, root, title, conn), title), store)
 
 
-def staff_writeback_describe(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def staff_writeback_describe(
+    spark: SparkSession, root: str, store: TableStore | None = None, conn: JdbcConnection | None = None
+) -> DataFrame:
     """Run both publications into one store, then describe every table they wrote."""
     base = fresh_dir(spark, "staff-writeback")
     store = store or CatalogStore(spark, location=f"{base}/tables")
-    publish_top_salaries(load(spark, root, "salaries"), store, f"{base}/csv")
-    publish_leavers(title_status(load(spark, root, "titles")), store)
+    publish_top_salaries(staff_table(spark, root, "salaries", conn), store, f"{base}/csv")
+    title = "Senior Engineer"
+    publish_leavers(title_status(titles_of(spark, root, title, conn), title), store)
     return describe_tables(store, (TOP_SALARIES_TABLE, *LEAVER_TABLES))
 
 

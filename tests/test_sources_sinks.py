@@ -136,3 +136,10 @@ def test_jdbc_options():
     assert opts["lowerBound"] == "10" and opts["upperBound"] == "100"
     conn = JdbcConnection("jdbc:postgresql://db/x", user="u", password="p", properties={"fetchsize": "500"})
     assert conn.options() == {"url": "jdbc:postgresql://db/x", "fetchsize": "500", "user": "u", "password": "p"}
+
+
+def test_title_query_quotes_its_literal():
+    from quarry.plans.staff import title_rows_query
+
+    assert title_rows_query("Senior Engineer").endswith("WHERE title = 'Senior Engineer'")
+    assert title_rows_query("O'Brien's").endswith("WHERE title = 'O''Brien''s'")
