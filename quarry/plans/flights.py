@@ -7,7 +7,7 @@ compared and sorted as numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -182,6 +182,22 @@ def delay_classifier(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Per route and month: departures, mean delay, and the change from the route's previous month
+    with departures. The window runs over the (at most twelve) monthly rows of each route, after
+    the aggregation, never over raw departures."""
+    month = _two_digit(F.substring("date", 1, 2), 1, 12)
+    monthly = (
+        flights.where(month.isNotNull())
+        .groupBy("origin", "destination", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_flights"), F.avg("delay").alias("avg_delay"))
+    )
+    previous = F.lag("avg_delay").over(Window.partitionBy("origin", "destination").orderBy("month"))
+    return monthly.withColumn("prev_avg_delay", previous).withColumn(
+        "delay_change", F.col("avg_delay") - F.col("prev_avg_delay")
+    )
+
+
 def routes(flights: DataFrame) -> DataFrame:
     """Distinct (src, dst) airport pairs flown, as graph edges."""
     return flights.select(F.col("origin").alias("src"), F.col("destination").alias("dst")).distinct()
@@ -282,6 +298,10 @@ def flights_airport_pagerank(spark: SparkSession, root: str, damping: float = 0.
     return ranks.select(F.col("node").alias("airport"), "pagerank")
 
 
+def flights_route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    return route_delay_trend(flights_table(spark, root))
+
+
 def flights_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     return delay_classifier(flights_table(spark, root))
 
@@ -365,3 +385,15 @@ walk(airport, hops) AS (
 )
 SELECT airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY airport
 """
+
+FLIGHTS_ROUTE_DELAY_TREND_SQL = """
+WITH m AS (
+  SELECT origin, destination, CAST(substr(date, 1, 2) AS INTEGER) AS month, count(*) AS n_flights,
+         avg(delay) AS avg_delay
+  FROM flight_delays
+  WHERE regexp_matches(substr(date, 1, 2), '^[0-9]{2}$') AND CAST(substr(date, 1, 2) AS INTEGER) BETWEEN 1 AND 12
+  GROUP BY 1, 2, 3)
+SELECT *, lag(avg_delay) OVER (PARTITION BY origin, destination ORDER BY month) AS prev_avg_delay,
+       avg_delay - lag(avg_delay) OVER (PARTITION BY origin, destination ORDER BY month) AS delay_change
+FROM m
+"""

@@ -93,6 +93,15 @@ def daily_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_profile(trips: DataFrame) -> DataFrame:
+    """Trips and mean duration per user type and hour of day of the start time (unreadable start
+    times form the NULL hour)."""
+    hour = F.hour(parse_timestamp("starttime", TRIP_TIME_FORMAT)).alias("hour")
+    return trips.groupBy("usertype", hour).agg(
+        F.count(F.lit(1)).alias("n_trips"), F.avg("tripduration").alias("avg_duration")
+    )
+
+
 def duration_by_usertype(trips: DataFrame) -> DataFrame:
     """Per user type: trips, mean and longest duration in seconds."""
     return trips.groupBy("usertype").agg(
@@ -131,6 +140,10 @@ def trips_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return daily_counts(load(spark, root, TABLE))
 
 
+def trips_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_profile(load(spark, root, TABLE))
+
+
 def trips_duration_by_usertype(spark: SparkSession, root: str) -> DataFrame:
     return duration_by_usertype(load(spark, root, TABLE))
 
@@ -170,3 +183,9 @@ TRIPS_STATION_FLOWS_SQL = """
 SELECT from_station_id, to_station_id, count(*) AS n_trips, from_station_id = to_station_id AS round_trip
 FROM bike_trips GROUP BY from_station_id, to_station_id
 """
+
+TRIPS_HOURLY_PROFILE_SQL = """
+SELECT usertype, CAST(hour(try_strptime(starttime, '%m/%d/%Y %H:%M')) AS INTEGER) AS hour,
+       count(*) AS n_trips, avg(tripduration) AS avg_duration
+FROM bike_trips GROUP BY 1, 2
+"""

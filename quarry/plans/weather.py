@@ -101,6 +101,21 @@ def station_monthly_means(decoded: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_obs"), F.avg("AirTemperature").alias("avg_temperature"))
 
 
+def station_extremes(decoded: DataFrame) -> DataFrame:
+    """Per station and year: valid readings, the highest and lowest valid temperature, and the
+    earliest date each was reached. One aggregation; ``min_by`` over (temperature, date) pairs picks
+    the date without a join back to the readings."""
+    valid = valid_temperatures(decoded).where(F.col("ObservationDate").isNotNull())
+    temp, date = F.col("AirTemperature"), F.col("ObservationDate")
+    return valid.groupBy("WeatherStation", F.year(date).alias("Year")).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.max(temp).alias("max_temperature"),
+        F.min_by(date, F.struct(-temp, date)).alias("max_date"),
+        F.min(temp).alias("min_temperature"),
+        F.min_by(date, F.struct(temp, date)).alias("min_date"),
+    )
+
+
 def temperature_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per calendar month seen: count of valid temperatures and their approximate 10th/50th/90th
     percentiles (NULL for a month without a valid reading)."""
@@ -254,6 +269,11 @@ def weather_station_monthly_avg(spark: SparkSession, root: str) -> DataFrame:
     return station_monthly_means(weather_decode(spark, root))
 
 
+def weather_station_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year: hottest and coldest plausible readings and when they occurred."""
+    return station_extremes(weather_decode(spark, root))
+
+
 def weather_temperature_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month: approximate temperature percentiles."""
     return temperature_quantiles(weather_decode(spark, root))
@@ -374,3 +394,17 @@ FROM ({WEATHER_DECODE_SQL}) d
 WHERE AirTemperature BETWEEN -90 AND 60 AND ObservationDate IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+WEATHER_STATION_EXTREMES_SQL = f"""
+SELECT WeatherStation, CAST(year(ObservationDate) AS INTEGER) AS Year, count(*) AS n_obs,
+       max(AirTemperature) AS max_temperature,
+       min(ObservationDate) FILTER (WHERE AirTemperature = hi) AS max_date,
+       min(AirTemperature) AS min_temperature,
+       min(ObservationDate) FILTER (WHERE AirTemperature = lo) AS min_date
+FROM (
+  SELECT *, max(AirTemperature) OVER (PARTITION BY WeatherStation, year(ObservationDate)) AS hi,
+            min(AirTemperature) OVER (PARTITION BY WeatherStation, year(ObservationDate)) AS lo
+  FROM ({WEATHER_DECODE_SQL}) d
+  WHERE AirTemperature BETWEEN -90 AND 60 AND ObservationDate IS NOT NULL) v
+GROUP BY 1, 2
+"""
