@@ -9,6 +9,8 @@ exact year test on the parsed date, so the parse runs only on that year's rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -34,7 +36,7 @@ from quarry.operators.summaries import (
 )
 from quarry.session import fresh_dir
 from quarry.sources import files
-from quarry.sources.catalog import save_table
+from quarry.sources.catalog import create_database, save_table
 from quarry.sources.tables import load
 
 TABLE = "fire_calls"
@@ -270,9 +272,17 @@ def calls_archive(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return files.sink_parquet(calls_prepare(spark, root), out or fresh_dir(spark, "calls-archive"))
 
 
-def calls_catalog_table(spark: SparkSession, root: str, name: str = "fire_calls_prepared") -> DataFrame:
-    """Prepared calls saved as a managed catalog table (replaced if present) and read by name."""
-    return save_table(calls_prepare(spark, root), name, mode="overwrite")
+def calls_catalog_table(
+    spark: SparkSession, root: str, name: str = "fire_calls_prepared", database: str | None = None
+) -> DataFrame:
+    """Prepared calls saved as a managed catalog table (replaced if present) and read by name.
+
+    Without ``database`` the table goes to a new catalog database whose folder is fresh, so a
+    rerun in another session never meets the files of an earlier run's table.
+    """
+    if database is None:
+        database = create_database(spark, f"quarry_calls_{uuid.uuid4().hex[:12]}", fresh_dir(spark, "calls-catalog"))
+    return save_table(calls_prepare(spark, root), f"`{database}`.`{name}`", mode="overwrite")
 
 
 def calls_date_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
