@@ -194,9 +194,10 @@ def response_model(raw: DataFrame) -> DataFrame:
     """Predict each dispatch's Delay from call type, unit type, neighbourhood, hour and weekday.
 
     Exact copies are dropped first (they are re-deliveries, and would leak between the training and
-    held-out rows). The fit is robust to the few huge delays, so predictions track typical delays.
-    Every dispatch with a known Delay gets ``predicted_delay``; ``split`` marks the
-    held-out rows that the linear model never saw.
+    held-out rows). Delays have a heavy tail (a few huge values), so the linear model is fitted to
+    ``log(1 + delay)`` (negative delays count as 0) and its prediction mapped back: predictions track
+    typical delays instead of being pulled towards the outliers. Every dispatch with a known Delay
+    gets ``predicted_delay``; ``split`` marks the held-out rows that the model never saw.
     """
     unknown = F.lit("unknown")
     rows = distinct_rows(raw).where(F.col("Delay").isNotNull()).select(
@@ -207,15 +208,15 @@ def response_model(raw: DataFrame) -> DataFrame:
         F.coalesce(hour_of_12h_clock("AvailableDtTm").cast("string"), unknown).alias("hour"),
         F.coalesce(F.dayofweek(parse_date("CallDate", CALL_DATE_FORMAT)).cast("string"), unknown).alias("weekday"),
         F.col("Delay").cast("double").alias("Delay"),
+        F.log1p(F.greatest(F.col("Delay").cast("double"), F.lit(0.0))).alias("log_delay"),
     )
-    split = models.with_split(rows, ["RowID"])
-    # Delays have a heavy tail (a few huge values), so the line is fitted with the robust Huber loss.
+    split = models.materialize(models.with_split(rows, ["RowID"]))
     model = models.fit_regression(
-        split, "Delay", ["CallType", "UnitType", "Neighborhood", "hour", "weekday"], [], reg_param=0.1, loss="huber"
+        split, "log_delay", ["CallType", "UnitType", "Neighborhood", "hour", "weekday"], [], reg_param=0.1
     )
     return model.transform(split).select(
         "RowID", "CallType", "UnitType", "Neighborhood", "hour", "weekday", "Delay",
-        F.col("prediction").alias("predicted_delay"), "split",
+        F.expm1("prediction").alias("predicted_delay"), "split",
     )
 
 

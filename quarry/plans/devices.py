@@ -110,7 +110,7 @@ def anomaly_clusters(readings: DataFrame, k: int = 5, quantile: float = 0.99, fa
     complete = readings.where(F.greatest(*[F.col(c).isNull() for c in sensors]) == F.lit(False)).select(
         "device_id", *[F.col(c).cast("double").alias(c) for c in sensors]
     )
-    scored = models.kmeans_distances(complete, sensors, k=k)
+    scored = models.kmeans_distances(models.materialize(complete), sensors, k=k)
     threshold = scored.agg(F.percentile_approx("distance", quantile, 10000)).first()[0]
     if threshold is None:
         threshold = 0.0

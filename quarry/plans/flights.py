@@ -165,8 +165,11 @@ def delay_classifier(flights: DataFrame) -> DataFrame:
         F.coalesce(_two_digit(F.substring("date", 1, 2), 1, 12).cast("string"), unknown).alias("month"),
         (F.col("delay") > DELAYED_MINUTES).cast("double").alias("label"),
     )
-    split = models.with_split(
-        rows.withColumn("distance_miles", F.col("distance").cast("double")), ["date", "origin", "destination", "delay"]
+    split = models.materialize(
+        models.with_split(
+            rows.withColumn("distance_miles", F.col("distance").cast("double")),
+            ["date", "origin", "destination", "delay"],
+        )
     )
     model = models.fit_classifier(split, "label", ["origin", "destination", "hour", "month"], ["distance_miles"])
     return model.transform(split).select(

@@ -154,7 +154,7 @@ def temperature_model(decoded: DataFrame) -> DataFrame:
             F.coalesce(F.floor(F.col("ObservationHour") / 100).cast("string"), F.lit("unknown")).alias("hour"),
         )
     )
-    split = models.with_split(rows, ["WeatherStation", "ObservationDate", "ObservationHour"])
+    split = models.materialize(models.with_split(rows, ["WeatherStation", "ObservationDate", "ObservationHour"]))
     model = models.fit_regression(split, "AirTemperature", ["month", "hour"], ["Latitude", "Longitude", "elevation_m"])
     return model.transform(split).select(
         "WeatherStation",
