@@ -87,15 +87,23 @@ def low_battery_alerts(
 # ---------------------------------------------------------------- aggregations
 
 
-def _replace_snapshot(sink: str):
-    """foreachBatch writer: each micro-batch's complete result replaces the sink's snapshot."""
+def _snapshot_writer(sink: str):
+    """foreachBatch writer for complete-mode results: micro-batch ``n`` writes its full result to
+    ``<sink>/v=n``. Nothing is deleted; a replayed batch rewrites only its own version, and readers
+    take the newest committed version (``quarry.operators.state.read_state``)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.mode("overwrite").parquet(f"{sink}/v={batch_id}")
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The newest committed snapshot under ``sink`` (empty, with ``schema``, before the first batch)."""
+    state = read_state(spark, sink)
+    return state if state is not None else spark.createDataFrame([], schema)
+
+
 def country_co2_totals(
     spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", name_glob: str | None = None
 ) -> DataFrame:
@@ -106,12 +114,12 @@ def country_co2_totals(
     q = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_snapshot(sink))
+        .foreachBatch(_snapshot_writer(sink))
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    return spark.read.parquet(sink)
+    return latest_snapshot(spark, sink, "cca3 string, n_readings bigint, total_co2_emissions bigint")
 
 
 def minute_windows(
@@ -133,12 +141,16 @@ def minute_windows(
     q = (
         out.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_snapshot(sink))
+        .foreachBatch(_snapshot_writer(sink))
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    return spark.read.parquet(sink)
+    return latest_snapshot(
+        spark,
+        sink,
+        "window_start timestamp_ntz, window_end timestamp_ntz, cca3 string, n_readings bigint, avg_c02_level double",
+    )
 
 
 def watermarked_windows(
