@@ -87,7 +87,7 @@ def hour_of_12h_clock(c: ColumnOrName) -> Column:
     text = _col(c)
     fmt = "MM/dd/yyyy hh:mm:ss a"
     valid = parse_timestamp(text, fmt).isNotNull()
-    hh = F.substring(text, 12, 2).cast("int")
+    hh = F.substring(text, 12, 2).try_cast("int")
     pm = F.upper(F.substring(text, 21, 2)) == F.lit("PM")
     return F.when(valid, (hh % 12) + F.when(pm, 12).otherwise(0))
 
@@ -102,10 +102,10 @@ def month_day_time(c: ColumnOrName, year: int | Column) -> Column:
     year_col = year if isinstance(year, Column) else F.lit(year)
     ts = F.try_make_timestamp_ntz(
         years=year_col,
-        months=F.substring(text, 1, 2).cast("int"),
-        days=F.substring(text, 3, 2).cast("int"),
-        hours=F.substring(text, 5, 2).cast("int"),
-        mins=F.substring(text, 7, 2).cast("int"),
+        months=F.substring(text, 1, 2).try_cast("int"),
+        days=F.substring(text, 3, 2).try_cast("int"),
+        hours=F.substring(text, 5, 2).try_cast("int"),
+        mins=F.substring(text, 7, 2).try_cast("int"),
         secs=F.lit(0),
     )
     return F.when(digits, ts)

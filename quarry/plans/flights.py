@@ -42,7 +42,7 @@ def _sql_text(value: str) -> str:
 
 def _two_digit(text: Column, lo: int, hi: int) -> Column:
     """The integer of a two-character slice when it is two digits within [lo, hi], else NULL."""
-    value = text.cast("int")
+    value = text.try_cast("int")
     return F.when(text.rlike(r"^[0-9]{2}$") & value.between(lo, hi), value)
 
 
