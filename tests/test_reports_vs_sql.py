@@ -109,3 +109,17 @@ def test_sql_and_dataframe_forms_agree(spark, request, tables):
     assert flights.long_haul(table).collect() == flights.long_haul_sql(table).collect()
     assert flights.route_delays(table).collect() == flights.route_delays_sql(table).collect()
     assert flights.long_haul(table, above=500, k=None).count() == flights.long_haul_sql(table, above=500, k=None).count()
+
+
+@pytest.fixture
+def ansi_off(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_without_ansi(spark, odd, ansi_off, name):
+    job, sql, ordered = CASES[name]
+    assert_same(job(spark, odd), odd, sql, ordered=ordered)
