@@ -47,11 +47,12 @@ class CatalogStore(TableStore):
         return self.spark.table(self.qualified(name))
 
     def query(self, sql: str) -> DataFrame:
+        previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
             return self.spark.sql(sql)
         finally:
-            self.spark.catalog.setCurrentDatabase("default")
+            self.spark.catalog.setCurrentDatabase(previous)
 
 
 class JdbcStore(TableStore):

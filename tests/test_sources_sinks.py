@@ -143,3 +143,13 @@ def test_title_query_quotes_its_literal():
 
     assert title_rows_query("Senior Engineer").endswith("WHERE title = 'Senior Engineer'")
     assert title_rows_query("O'Brien's").endswith("WHERE title = 'O''Brien''s'")
+
+
+def test_catalog_store_round_trip_keeps_current_database(spark, tiny, fresh):
+    from quarry.sources.table_store import CatalogStore
+
+    store = CatalogStore(spark, location=f"{fresh}/db")
+    store.write(load(spark, tiny, "employees"), "staff_copy")
+    before = spark.catalog.currentDatabase()
+    assert store.query("SELECT count(*) AS n FROM staff_copy").first().n == load(spark, tiny, "employees").count()
+    assert spark.catalog.currentDatabase() == before
