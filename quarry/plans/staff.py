@@ -32,6 +32,11 @@ LEAVER_VIEW = "senior_engineers_left_tempview"
 TOP_SALARIES_TABLE = "aces"
 
 
+def salary_order() -> list[Column]:
+    """Ranking of salary rows: highest salary first, ties by employee and period."""
+    return [F.col("salary").desc(), F.col("emp_no").asc(), F.col("from_date").asc(), F.col("to_date").asc()]
+
+
 def _is_open(c: str = "to_date") -> Column:
     return F.col(c) == F.lit(OPEN_END)
 
@@ -41,8 +46,7 @@ def _is_open(c: str = "to_date") -> Column:
 
 def top_salaries(salaries: DataFrame, k: int | None = 10000) -> DataFrame:
     """The ``k`` highest salary rows (an employee may repeat), ties by emp_no, from_date, to_date."""
-    order = [F.col("salary").desc(), F.col("emp_no").asc(), F.col("from_date").asc(), F.col("to_date").asc()]
-    return top_k(salaries.select("emp_no", "salary", "from_date", "to_date"), order, k)
+    return top_k(salaries.select("emp_no", "salary", "from_date", "to_date"), salary_order(), k)
 
 
 def title_status(titles: DataFrame, title: str = "Senior Engineer") -> DataFrame:
@@ -119,7 +123,8 @@ def publish_top_salaries(
     store.write(top_salaries(salaries, k), TOP_SALARIES_TABLE, mode="overwrite")
     published = store.read(TOP_SALARIES_TABLE)
     files.sink_csv_snappy(published, csv_path)
-    return published
+    # A table keeps no row order; the (at most k) rows read back are put in ranking order again.
+    return top_k(published, salary_order(), None)
 
 
 def publish_leavers(status: DataFrame, store: TableStore) -> DataFrame:

@@ -196,13 +196,15 @@ def weather_monthly_avg_valid(
 def weather_first_months(spark: SparkSession, root: str, n: int = 12, out: str | None = None) -> DataFrame:
     """The first ``n`` monthly means, written as CSV with a header and read back."""
     report = first_months(monthly_means(weather_decode(spark, root)), n)
-    return files.sink_csv(report, out or fresh_dir(spark, "weather-first-months"))
+    back = files.sink_csv(report, out or fresh_dir(spark, "weather-first-months"))
+    return first_months(back, n)
 
 
 def weather_year_report(spark: SparkSession, root: str, year: int = 1950, out: str | None = None) -> DataFrame:
     """One year's monthly means by month, written as CSV with a header and read back."""
     report = year_report(monthly_means(weather_decode(spark, root)), year)
-    return files.sink_csv(report, out or fresh_dir(spark, "weather-year"))
+    back = files.sink_csv(report, out or fresh_dir(spark, "weather-year"))
+    return year_report(back, year)
 
 
 def _spread_job(spark: SparkSession, monthly: DataFrame, out: str | None, purpose: str) -> DataFrame:
