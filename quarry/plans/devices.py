@@ -137,30 +137,39 @@ def anomaly_clusters(readings: DataFrame, k: int = 5, quantile: float = 0.99, fa
 
 
 def devices_low_battery(spark: SparkSession, root: str, below: int = 20) -> DataFrame:
+    """Readings with a battery level strictly under ``below``; NULL levels never qualify."""
     return low_battery(load(spark, root, TABLE), below)
 
 
 def devices_co2_offenders(spark: SparkSession, root: str, above: int = 1000) -> DataFrame:
+    """Countries (cca3) whose summed CO2 readings exceed ``above``, largest first, then cca3."""
     return co2_offenders(load(spark, root, TABLE), above)
 
 
 def devices_sensor_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """One row: minimum and maximum of temperature, battery level, CO2 and humidity."""
     return sensor_ranges(load(spark, root, TABLE))
 
 
 def devices_country_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temp, CO2 and humidity per country name, rounded half up to 2 places, sorted on the rounded
+    values descending, then cn.
+    """
     return country_averages(load(spark, root, TABLE))
 
 
 def devices_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Any ``n`` readings, for a look at the feed (reads only as many splits as it needs)."""
     return preview(load(spark, root, TABLE), n)
 
 
 def devices_anomaly_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Flag devices whose readings sit unusually far from the fleet's typical sensor patterns."""
     return anomaly_clusters(load(spark, root, TABLE))
 
 
 def devices_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct devices per country (cca3)."""
     return distinct_devices(load(spark, root, TABLE))
 
 

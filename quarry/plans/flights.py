@@ -214,18 +214,21 @@ def flights_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flights_long_haul(spark: SparkSession, root: str, above: int = 1000, k: int = 10) -> DataFrame:
+    """``long_haul`` written as SQL over a session view."""
     return long_haul_sql(flights_table(spark, root), above, k)
 
 
 def flights_route_delays(
     spark: SparkSession, root: str, origin: str = "SFO", destination: str = "ORD", above: int = 120, k: int = 10
 ) -> DataFrame:
+    """``route_delays`` written as SQL over a session view."""
     return route_delays_sql(flights_table(spark, root), origin, destination, above, k)
 
 
 def flights_in_window(
     spark: SparkSession, root: str, origin: str = "ORD", start: str = "0301", end: str = "0315"
 ) -> DataFrame:
+    """Departures from ``origin`` whose month-day (first four characters) lies in [start, end]."""
     return in_window(flights_table(spark, root), origin, start, end)
 
 
@@ -257,10 +260,12 @@ def flights_export(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def flights_from_origin(spark: SparkSession, root: str, origin: str = "ORD") -> DataFrame:
+    """One origin's departures with ``date`` shown as ``MM-dd HH:mm`` (a time in 1970; invalid is NULL)."""
     return from_origin(flights_table(spark, root), origin)
 
 
 def flights_typed_dates(spark: SparkSession, root: str, year: int = 2000) -> DataFrame:
+    """``date`` as a ``timestamp_ntz`` in the given year; impossible dates are NULL."""
     return typed_dates(flights_table(spark, root), year)
 
 
@@ -275,22 +280,27 @@ def read_flights_as_text(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def flights_delay_by_origin_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per (origin, month of date): departures and mean delay."""
     return delay_by_origin_month(flights_table(spark, root))
 
 
 def flights_route_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per route: departures, mean delay, and departures delayed more than 15 minutes."""
     return route_counts(flights_table(spark, root))
 
 
 def flights_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin: non-NULL delays and their approximate median and 90th percentile."""
     return delay_quantiles(flights_table(spark, root))
 
 
 def flights_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct row (NULLs equal). Repeats are merged on the map side first."""
     return distinct_rows(flights_table(spark, root))
 
 
 def flights_busiest_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per (origin, hour of day from the date text)."""
     return busiest_hours(flights_table(spark, root))
 
 
@@ -302,10 +312,17 @@ def flights_airport_pagerank(spark: SparkSession, root: str, damping: float = 0.
 
 
 def flights_route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and month: departures, mean delay, and the change from the route's previous month with
+    departures. The window runs over the (at most twelve) monthly rows of each route, after the
+    aggregation, never over raw departures.
+    """
     return route_delay_trend(flights_table(spark, root))
 
 
 def flights_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a departure leaves more than 15 minutes late, from its route, distance, hour
+    and month. Every departure with a known delay is scored; ``split`` marks held-out rows.
+    """
     return delay_classifier(flights_table(spark, root))
 
 

@@ -213,12 +213,14 @@ def staff_top_salaries(
 def staff_title_status(
     spark: SparkSession, root: str, title: str = "Senior Engineer", conn: JdbcConnection | None = None
 ) -> DataFrame:
+    """Rows of one title with ``employment_status``: ``current`` while the title is open, else ``left``."""
     return title_status(titles_of(spark, root, title, conn), title)
 
 
 def staff_status_counts(
     spark: SparkSession, root: str, title: str = "Senior Engineer", conn: JdbcConnection | None = None
 ) -> DataFrame:
+    """Rows per employment_status."""
     return status_counts(title_status(titles_of(spark, root, title, conn), title))
 
 
@@ -229,6 +231,9 @@ def staff_publish_leavers(
     store: TableStore | None = None,
     conn: JdbcConnection | None = None,
 ) -> DataFrame:
+    """Publish the ``left`` status rows: a session view and four replaced tables, then a create-only
+    write that must fail because its table exists. Returns table ``left_df`` read back.
+    """
     store = store or CatalogStore(spark, location=fresh_dir(spark, "staff-leavers"))
     return publish_leavers(title_status(titles_of(spark, root, title, conn), title), store)
 
@@ -246,18 +251,22 @@ def staff_writeback_describe(
 
 
 def staff_current_salary_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per current title: holders with a current salary, and the mean over (title, salary) pairs."""
     return current_salary_by_title(load(spark, root, "titles"), load(spark, root, "salaries"))
 
 
 def staff_salary_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar year of from_date: salary rows started, their mean and maximum."""
     return salary_by_year(load(spark, root, "salaries"))
 
 
 def staff_headcount_by_hire_year(spark: SparkSession, root: str) -> DataFrame:
+    """Employees per (hire year, gender)."""
     return headcount_by_hire_year(load(spark, root, "employees"))
 
 
 def staff_leaver_last_salary(spark: SparkSession, root: str) -> DataFrame:
+    """Employees with no open salary row: their last end date and the salary of their latest start."""
     return leaver_last_salary(load(spark, root, "salaries"))
 
 

@@ -133,30 +133,39 @@ def station_flows(trips: DataFrame) -> DataFrame:
 
 
 def trips_top_destinations(spark: SparkSession, root: str, gender: str = "Female") -> DataFrame:
+    """End stations by trips of one gender, most first, then by name; through a SQL view."""
     return top_destinations(load(spark, root, TABLE), gender)
 
 
 def trips_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and summed duration per start date (unreadable start times form the NULL group)."""
     return daily_counts(load(spark, root, TABLE))
 
 
 def trips_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean duration per user type and hour of day of the start time (unreadable start times
+    form the NULL hour).
+    """
     return hourly_profile(load(spark, root, TABLE))
 
 
 def trips_duration_by_usertype(spark: SparkSession, root: str) -> DataFrame:
+    """Per user type: trips, mean and longest duration in seconds."""
     return duration_by_usertype(load(spark, root, TABLE))
 
 
 def trips_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct trip row."""
     return dedup(load(spark, root, TABLE))
 
 
 def trips_distinct_bikes_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct bikes leaving each station (HyperLogLog++, about 2 % error)."""
     return distinct_bikes(load(spark, root, TABLE))
 
 
 def trips_station_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per (from, to) station pair, flagged when the trip returns to its start."""
     return station_flows(load(spark, root, TABLE))
 
 

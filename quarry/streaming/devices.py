@@ -235,25 +235,37 @@ FEED_GLOB = f"{TABLE}.parquet"
 
 
 def devices_stream_low_battery(spark: SparkSession, root: str, below: int = 20) -> DataFrame:
+    """Append every reading with battery level under ``below`` to Parquet ``sink``; return the sink."""
     sink, ckpt = _job_dirs(spark, "devices-alerts")
     return low_battery_alerts(spark, root, sink, ckpt, below, name_glob=FEED_GLOB)
 
 
 def devices_stream_country_co2(spark: SparkSession, root: str) -> DataFrame:
+    """Running readings and CO2 totals per cca3 over the whole stream, in checkpointed state."""
     sink, ckpt = _job_dirs(spark, "devices-co2")
     return country_co2_totals(spark, root, sink, ckpt, name_glob=FEED_GLOB)
 
 
 def devices_stream_minute_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and mean CO2 per cca3 in tumbling one-minute event-time windows (UTC), late rows
+    included: every window stays open in the checkpointed state.
+    """
     sink, ckpt = _job_dirs(spark, "devices-windows")
     return minute_windows(spark, root, sink, ckpt, name_glob=FEED_GLOB)
 
 
 def devices_stream_watermarked_windows(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute windows per cca3 that are emitted once the watermark (latest event time minus
+    ``delay``) passes their end; readings arriving after that are dropped. State for closed windows
+    is released, so it stays bounded however long the stream runs.
+    """
     sink, ckpt = _job_dirs(spark, "devices-watermarked")
     return watermarked_windows(spark, root, sink, ckpt, name_glob=FEED_GLOB)
 
 
 def devices_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each micro-batch of readings into the per-device state table (latest timestamp wins);
+    return the newest state version.
+    """
     state, ckpt = _job_dirs(spark, "devices-state")
     return latest_state(spark, root, state, ckpt, name_glob=FEED_GLOB)
