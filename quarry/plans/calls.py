@@ -229,6 +229,7 @@ def distinct_calls(raw: DataFrame) -> DataFrame:
 
 
 def raw_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The dispatch table under ``root`` under the declared 28-column schema, dates still text."""
     return files.bind_by_position(load(spark, root, TABLE), CALLS_SCHEMA)
 
 

@@ -210,6 +210,7 @@ def routes(flights: DataFrame) -> DataFrame:
 
 
 def flights_table(spark: SparkSession, root: str) -> DataFrame:
+    """The departures table under ``root``, as stored."""
     return load(spark, root, TABLE)
 
 
