@@ -74,7 +74,7 @@ def scan_jdbc_table(
     if partition_column is None:
         return base.option("dbtable", table).load()
     bounds = (
-        base.option("query", f'SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi FROM {table}')
+        base.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
         .load()
         .first()
     )
@@ -90,24 +90,37 @@ def scan_jdbc_query(spark: SparkSession, conn: JdbcConnection, sql: str) -> Data
     return spark.read.format("jdbc").options(**conn.options()).option("query", sql).load()
 
 
-def sink_jdbc(
+def write_jdbc(
     df: DataFrame,
     conn: JdbcConnection,
     table: str,
     mode: str = "overwrite",
     batch_size: int = 10000,
     column_types: str | None = None,
-) -> DataFrame:
-    """Write ``df`` to ``table`` and return the table read back.
+) -> None:
+    """Write ``df`` to database table ``table``.
 
-    ``mode="overwrite"`` creates or replaces; ``mode="errorifexists"`` raises when the table exists and
-    leaves it unchanged. Inserts run from the executors in batches of ``batch_size``.
+    ``mode="overwrite"`` creates or replaces; ``mode="errorifexists"`` raises ``AnalysisException``
+    when the table exists and leaves it unchanged. Inserts run from the executors, one connection
+    per partition, in batches of ``batch_size``. ``column_types`` (DDL) sets column types on create.
     """
     w = df.write.format("jdbc").mode(mode).options(**conn.options()).option("dbtable", table)
     w = w.option("batchsize", str(batch_size))
     if column_types:
         w = w.option("createTableColumnTypes", column_types)
     w.save()
+
+
+def sink_jdbc(
+    df: DataFrame,
+    conn: JdbcConnection,
+    table: str,
+    mode: str = "overwrite",
+    batch_size: int = 10000,
+    column_types: str | None = None,
+) -> DataFrame:
+    """``write_jdbc``, then the table read back."""
+    write_jdbc(df, conn, table, mode, batch_size, column_types)
     return scan_jdbc_table(df.sparkSession, conn, table)
 
 

@@ -64,7 +64,7 @@ class JdbcStore(TableStore):
         self.partition_column = partition_column
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
-        df.write.format("jdbc").mode(mode).options(**self.conn.options()).option("dbtable", name).save()
+        jdbc.write_jdbc(df, self.conn, name, mode)
 
     def read(self, name: str) -> DataFrame:
         return jdbc.scan_jdbc_table(self.spark, self.conn, name, self.partition_column)
