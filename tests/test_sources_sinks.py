@@ -153,3 +153,32 @@ def test_catalog_store_round_trip_keeps_current_database(spark, tiny, fresh):
     before = spark.catalog.currentDatabase()
     assert store.query("SELECT count(*) AS n FROM staff_copy").first().n == load(spark, tiny, "employees").count()
     assert spark.catalog.currentDatabase() == before
+
+
+def test_writeback_describes_every_written_table(spark, tiny):
+    from quarry.plans import staff
+
+    rows = staff.staff_writeback_describe(spark, tiny).collect()
+    salaries = load(spark, tiny, "salaries").count()
+    left = staff.title_status(load(spark, tiny, "titles")).where("employment_status = 'left'").count()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append((r.column, r.type, r.n_rows))
+    assert set(by_table) == {"aces", "senior_engineers_left_table", "left_table", "left_tempview", "left_df"}
+    assert by_table["aces"] == [
+        ("emp_no", "bigint", min(10000, salaries)),
+        ("salary", "int", min(10000, salaries)),
+        ("from_date", "date", min(10000, salaries)),
+        ("to_date", "date", min(10000, salaries)),
+    ]
+    for name in ("senior_engineers_left_table", "left_table", "left_tempview", "left_df"):
+        assert [c for c, _, _ in by_table[name]] == ["emp_no", "title", "from_date", "to_date", "employment_status"]
+        assert {n for _, _, n in by_table[name]} == {left}
+
+
+def test_preview_returns_input_rows(spark, tiny):
+    table = load(spark, tiny, devices.TABLE)
+    rows = devices.devices_preview(spark, tiny).collect()
+    assert len(rows) == 5
+    everything = {tuple(r) for r in table.collect()}
+    assert all(tuple(r) in everything for r in rows)

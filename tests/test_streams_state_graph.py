@@ -222,3 +222,49 @@ def test_temperature_quantiles_within_rank_bounds(spark, sf001):
             lo = values.index(v)
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def _within_rank(values, v, p, n):
+    lo = values.index(v)
+    hi = n - values[::-1].index(v)
+    return lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_call_delay_quantiles_within_rank_bounds(spark, odd):
+    raw = calls.raw_calls(spark, odd)
+    got = {r.CallType: r for r in calls.delay_quantiles(raw).collect()}
+    delays = collections.defaultdict(list)
+    for r in raw.select("CallType", "Delay").collect():
+        bucket = delays[r.CallType]  # every call type gets a row, even without a delay
+        if r.Delay is not None:
+            bucket.append(r.Delay)
+    assert set(got) == set(delays)
+    for call_type, values in delays.items():
+        values.sort()
+        row = got[call_type]
+        assert row.n_delays == len(values)
+        if not values:
+            assert row.p50_delay is None and row.p90_delay is None
+            continue
+        assert _within_rank(values, row.p50_delay, 0.5, len(values))
+        assert _within_rank(values, row.p90_delay, 0.9, len(values))
+
+
+@pytest.mark.parametrize(
+    "job, table, key, value",
+    [
+        (calls.calls_distinct_calls_approx, calls.TABLE, "Neighborhood", "CallNumber"),
+        (devices.devices_distinct_approx, devices.TABLE, "cca3", "device_id"),
+    ],
+)
+def test_distinct_estimates_within_fifteen_percent(spark, odd, job, table, key, value):
+    out = job(spark, odd)
+    estimate_col = [c for c in out.columns if c != key][0]
+    approx = {r[key]: r[estimate_col] for r in out.collect()}
+    exact = {
+        r[key]: r["n"]
+        for r in load(spark, odd, table).groupBy(key).agg(F.countDistinct(value).alias("n")).collect()
+    }
+    assert set(approx) == set(exact)
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.15 * n
