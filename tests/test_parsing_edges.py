@@ -225,3 +225,13 @@ def test_epoch_round_trip_and_top_key(spark):
     assert rows[1].e is None and rows[1].t is None
     counts = spark.createDataFrame([(1, 5), (2, 9), (3, 9)], "Month int, count long")
     assert top_key(counts, "Month", "count").collect() == [(2, 9)]
+
+
+def test_ties_at_rank_k_give_the_same_rows_under_any_partitioning(spark):
+    rows = [("0301000" + str(i % 10), i % 3, 2000, o, d) for i, (o, d) in enumerate(
+        [("SFO", "ORD"), ("JFK", "LAX"), ("ORD", "SEA"), ("LAX", "JFK"), ("SEA", "SFO")] * 6)]
+    df = spark.createDataFrame(rows, "date string, delay int, distance int, origin string, destination string")
+    one = flights.long_haul(df.repartition(1), above=1000, k=7).collect()
+    many = flights.long_haul(df.repartition(7), above=1000, k=7).collect()
+    assert one == many
+    assert [(r.origin, r.destination) for r in one] == [("JFK", "LAX")] * 6 + [("LAX", "JFK")]
