@@ -6,7 +6,7 @@ delivered unless they say otherwise, and ``dedup`` removes the copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -85,9 +85,24 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _valid_start() -> Column:
+    return parse_timestamp("starttime", TRIP_TIME_FORMAT).isNotNull()
+
+
+def start_date() -> Column:
+    """Calendar date of ``starttime`` taken from its text once the whole text reads as a time
+    (so no session time zone or daylight-saving gap can move it); NULL otherwise."""
+    return F.when(_valid_start(), F.try_to_date(F.substring("starttime", 1, 10), "MM/dd/yyyy"))
+
+
+def start_hour() -> Column:
+    """Hour 0-23 of ``starttime`` taken from its text once the whole text reads as a time."""
+    return F.when(_valid_start(), F.substring("starttime", 12, 2).try_cast("int"))
+
+
 def daily_counts(trips: DataFrame) -> DataFrame:
     """Trips and summed duration per start date (unreadable start times form the NULL group)."""
-    day = F.to_date(parse_timestamp("starttime", TRIP_TIME_FORMAT)).alias("trip_date")
+    day = start_date().alias("trip_date")
     return trips.groupBy(day).agg(
         F.count(F.lit(1)).alias("n_trips"), F.sum("tripduration").alias("total_duration")
     )
@@ -96,7 +111,7 @@ def daily_counts(trips: DataFrame) -> DataFrame:
 def hourly_profile(trips: DataFrame) -> DataFrame:
     """Trips and mean duration per user type and hour of day of the start time (unreadable start
     times form the NULL hour)."""
-    hour = F.hour(parse_timestamp("starttime", TRIP_TIME_FORMAT)).alias("hour")
+    hour = start_hour().alias("hour")
     return trips.groupBy("usertype", hour).agg(
         F.count(F.lit(1)).alias("n_trips"), F.avg("tripduration").alias("avg_duration")
     )

@@ -235,3 +235,21 @@ def test_ties_at_rank_k_give_the_same_rows_under_any_partitioning(spark):
     many = flights.long_haul(df.repartition(7), above=1000, k=7).collect()
     assert one == many
     assert [(r.origin, r.destination) for r in one] == [("JFK", "LAX")] * 6 + [("LAX", "JFK")]
+
+
+def test_trip_start_parts_ignore_the_session_time_zone(spark):
+    from quarry.plans import trips
+
+    df = spark.createDataFrame([("03/10/2019 02:30",), ("12/31/2019 23:59",), ("13/01/2019 00:00",)], "starttime string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Chicago", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows = df.select(trips.start_date().alias("d"), trips.start_hour().alias("h")).collect()
+            assert [(r.d, r.h) for r in rows] == [
+                (dt.date(2019, 3, 10), 2),
+                (dt.date(2019, 12, 31), 23),
+                (None, None),
+            ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
