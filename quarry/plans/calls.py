@@ -190,6 +190,17 @@ def delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def response_by_unit_type(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UnitType and Year (rows with a readable date): dispatches with a known Delay and their
+    approximate median and 90th-percentile Delay, to compare unit types over the years."""
+    p50, p90 = approx_quantiles("Delay", [0.5, 0.9], accuracy)
+    return (
+        prepared.where(F.col("Year").isNotNull())
+        .groupBy("UnitType", "Year")
+        .agg(F.count("Delay").alias("n_delays"), p50.alias("p50_delay"), p90.alias("p90_delay"))
+    )
+
+
 def response_model(raw: DataFrame) -> DataFrame:
     """Predict each dispatch's Delay from call type, unit type, neighbourhood, hour and weekday.
 
@@ -330,6 +341,11 @@ def calls_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return delay_quantiles(raw_calls(spark, root))
 
 
+def calls_response_by_unit_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit type and year: approximate median and 90th-percentile response delay."""
+    return response_by_unit_type(calls_prepare(spark, root))
+
+
 def calls_response_model(spark: SparkSession, root: str) -> DataFrame:
     """Predict each dispatch's Delay from call type, unit type, neighbourhood, hour and weekday."""
     return response_model(raw_calls(spark, root))

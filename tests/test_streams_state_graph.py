@@ -268,3 +268,21 @@ def test_distinct_estimates_within_fifteen_percent(spark, odd, job, table, key,
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.15 * n
+
+
+def test_unit_type_delay_quantiles_within_rank_bounds(spark, odd):
+    prepared = calls.calls_prepare(spark, odd)
+    got = {(r.UnitType, r.Year): r for r in calls.response_by_unit_type(prepared).collect()}
+    delays = collections.defaultdict(list)
+    for r in prepared.where(F.col("Year").isNotNull()).select("UnitType", "Year", "Delay").collect():
+        bucket = delays[(r.UnitType, r.Year)]
+        if r.Delay is not None:
+            bucket.append(r.Delay)
+    assert set(got) == set(delays)
+    for key, values in delays.items():
+        values.sort()
+        row = got[key]
+        assert row.n_delays == len(values)
+        if values:
+            assert _within_rank(values, row.p50_delay, 0.5, len(values))
+            assert _within_rank(values, row.p90_delay, 0.9, len(values))
