@@ -245,14 +245,17 @@ def flights_catalog_columns(spark: SparkSession, root: str, view: str = "flights
 
 
 def flights_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the typed table as JSON Lines, LZ4 JSON Lines and Parquet; count each read-back."""
+    """Write the typed table as JSON Lines, LZ4 JSON Lines and Parquet (three concurrent jobs); count
+    each read-back."""
     base = out or fresh_dir(spark, "flights-export")
     typed = files.bind_by_position(flights_table(spark, root), FLIGHTS_SCHEMA)
-    read_backs = {
-        "json": files.sink_json(typed, f"{base}/json"),
-        "json_lz4": files.sink_json_lz4(typed, f"{base}/json_lz4"),
-        "parquet": files.sink_parquet(typed, f"{base}/parquet"),
-    }
+    read_backs = files.write_all(
+        {
+            "json": lambda: files.sink_json(typed, f"{base}/json"),
+            "json_lz4": lambda: files.sink_json_lz4(typed, f"{base}/json_lz4"),
+            "parquet": lambda: files.sink_parquet(typed, f"{base}/parquet"),
+        }
+    )
     counts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(fmt).alias("format"), "n_rows")
         for fmt, df in read_backs.items()

@@ -230,17 +230,19 @@ def weather_monthly_stddev_valid(
 def weather_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write decoded weather as CSV, LZ4 CSV, single-file CSV and Parquet; count each read-back.
 
-    The lines are decoded once, into the Parquet folder; the three CSV folders are written from that
-    Parquet copy rather than by decoding the raw text three more times.
+    The lines are decoded once, into the Parquet folder; the three CSV folders are then written
+    concurrently from that Parquet copy rather than by decoding the raw text three more times.
     """
     base = out or fresh_dir(spark, "weather-export")
     parquet = files.sink_parquet(weather_decode(spark, root), f"{base}/parquet")
-    read_backs = {
-        "csv": files.sink_csv(parquet, f"{base}/csv"),
-        "csv_lz4": files.sink_csv_lz4(parquet, f"{base}/csv_lz4"),
-        "csv_single": files.sink_csv_single(parquet, f"{base}/csv_single"),
-        "parquet": parquet,
-    }
+    read_backs = files.write_all(
+        {
+            "csv": lambda: files.sink_csv(parquet, f"{base}/csv"),
+            "csv_lz4": lambda: files.sink_csv_lz4(parquet, f"{base}/csv_lz4"),
+            "csv_single": lambda: files.sink_csv_single(parquet, f"{base}/csv_single"),
+        }
+    )
+    read_backs["parquet"] = parquet
     counts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(fmt).alias("format"), "n_rows")
         for fmt, df in read_backs.items()

@@ -7,6 +7,9 @@ holding the data. Compression codecs are the writer's options, not code of ours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -147,3 +150,17 @@ def sink_text(df: DataFrame, path: str) -> DataFrame:
     """One line per row of a single string column."""
     _writer(df).text(path)
     return df.sparkSession.read.text(path)
+
+
+def write_all(writes: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent writes as concurrent Spark jobs; returns each write's read-back by name.
+
+    Each write is its own job reading the same input; submitted together, their tasks share the
+    executors, so a write whose input has few splits does not leave the rest of the cluster idle.
+    A failure in any write is raised after all have finished.
+    """
+    if not writes:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
