@@ -286,3 +286,31 @@ def test_unit_type_delay_quantiles_within_rank_bounds(spark, odd):
         if values:
             assert _within_rank(values, row.p50_delay, 0.5, len(values))
             assert _within_rank(values, row.p90_delay, 0.9, len(values))
+
+
+def test_watermark_drops_readings_older_than_ten_minutes(spark, fresh):
+    schema = devices.DEVICE_SCHEMA
+    base = {f.name: None for f in schema.fields}
+    minute = 60_000
+    start = 1_772_323_200_000  # made-up readings from 2026-03-01 00:00 UTC
+
+    def reading(device, offset_minutes):
+        row = {**base, "device_id": device, "cca3": "AAA", "c02_level": 1000, "timestamp": start + offset_minutes * minute}
+        return tuple(row[f.name] for f in schema.fields)
+
+    on_time = [reading(i, m) for i, m in enumerate(range(0, 31))]
+    later = [reading(50, 31)]
+    late = [reading(100, 1), reading(101, 25)]
+    # three files, one micro-batch each: the late readings come two batches after minute 30
+    spark.createDataFrame(on_time, schema).coalesce(1).write.parquet(f"{fresh}/in/a")
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(f"{fresh}/in/b")
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{fresh}/in/c")
+    got = device_streams.watermarked_windows(
+        spark, f"{fresh}/in/*", f"{fresh}/out", f"{fresh}/ckpt", max_files_per_trigger=1
+    )
+    counts = {r.window_start.minute: r.n_readings for r in got.collect()}
+    # minute 1 had closed (watermark 20) when its late reading came: that reading is dropped
+    assert counts[1] == 1
+    # only windows ending at or before the final watermark (minute 21) are emitted
+    assert sorted(counts) == list(range(0, 21))
+    assert all(n == 1 for n in counts.values())
