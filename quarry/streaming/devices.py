@@ -164,8 +164,9 @@ def watermarked_windows(
     name_glob: str | None = None,
 ) -> DataFrame:
     """One-minute windows per cca3 that are emitted once the watermark (latest event time minus
-    ``delay``) passes their end; readings arriving after that are dropped. State for closed windows
-    is released, so it stays bounded however long the stream runs."""
+    ``delay``) passes their end; readings arriving after that are dropped. As in every Spark
+    stream, a micro-batch judges lateness by the watermark reached at the end of the batch before
+    it. State for closed windows is released, so it stays bounded however long the stream runs."""
     feed = read_feed(spark, source, fmt, max_files_per_trigger, name_glob).withColumn("event_time", event_time())
     agg = (
         feed.withWatermark("event_time", delay)
