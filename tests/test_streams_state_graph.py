@@ -314,3 +314,10 @@ def test_watermark_drops_readings_older_than_ten_minutes(spark, fresh):
     # only windows ending at or before the final watermark (minute 21) are emitted
     assert sorted(counts) == list(range(0, 21))
     assert all(n == 1 for n in counts.values())
+
+
+def test_alert_stream_over_json_lines(spark, tiny, fresh):
+    table = load(spark, tiny, devices.TABLE)
+    table.repartition(2).write.json(f"{fresh}/in")
+    got = device_streams.low_battery_alerts(spark, f"{fresh}/in", f"{fresh}/out", f"{fresh}/ckpt", below=4, fmt="json")
+    assert _counter(got) == _counter(devices.low_battery(table, 4))
