@@ -29,6 +29,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path`` (any shared store Spark can write to). PySpark has no
+    public folder-listing API, so this goes through the JVM gateway, as Spark's own helpers do."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
