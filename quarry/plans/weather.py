@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.fixed_width import WEATHER_LAYOUT, WEATHER_RECORD_LENGTH, decode_fixed_width
@@ -116,6 +116,32 @@ def station_extremes(decoded: DataFrame) -> DataFrame:
     )
 
 
+def station_gaps(decoded: DataFrame) -> DataFrame:
+    """Per station: days with a record, and the longest run of missing days between two recorded
+    days with its first missing day (earliest run on ties; 0 and NULL when there is none).
+
+    Dates are first reduced to one row per (station, day), so the window that compares each day with
+    the previous one runs over at most one row per calendar day of a station, never over raw lines.
+    """
+    days = decoded.where(F.col("ObservationDate").isNotNull()).select("WeatherStation", "ObservationDate").distinct()
+    previous = F.lag("ObservationDate").over(Window.partitionBy("WeatherStation").orderBy("ObservationDate"))
+    gaps = days.withColumn("prev_date", previous).withColumn(
+        "missing", F.coalesce(F.datediff("ObservationDate", "prev_date") - 1, F.lit(0))
+    )
+    # the recorded day before the longest run (largest gap, earliest on ties)
+    before_longest = F.min_by("prev_date", F.struct(-F.col("missing"), F.col("prev_date")))
+    return gaps.groupBy("WeatherStation").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("missing").alias("longest_gap_days"),
+        before_longest.alias("before_gap"),
+    ).select(
+        "WeatherStation",
+        "n_days",
+        F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+        F.when(F.col("longest_gap_days") > 0, F.date_add("before_gap", 1)).alias("gap_start"),
+    )
+
+
 def temperature_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per calendar month seen: count of valid temperatures and their approximate 10th/50th/90th
     percentiles (NULL for a month without a valid reading)."""
@@ -278,6 +304,11 @@ def weather_station_extremes(spark: SparkSession, root: str) -> DataFrame:
     return station_extremes(weather_decode(spark, root))
 
 
+def weather_station_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: recorded days and the longest run of missing days between recorded days."""
+    return station_gaps(weather_decode(spark, root))
+
+
 def weather_temperature_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month: approximate temperature percentiles."""
     return temperature_quantiles(weather_decode(spark, root))
@@ -412,3 +443,18 @@ FROM (
   WHERE AirTemperature BETWEEN -90 AND 60 AND ObservationDate IS NOT NULL) v
 GROUP BY 1, 2
 """
+
+WEATHER_STATION_GAPS_SQL = f"""
+WITH days AS (SELECT DISTINCT WeatherStation, ObservationDate FROM ({WEATHER_DECODE_SQL}) d
+              WHERE ObservationDate IS NOT NULL),
+g AS (SELECT WeatherStation, ObservationDate,
+             coalesce(date_diff('day', lag(ObservationDate) OVER (PARTITION BY WeatherStation ORDER BY ObservationDate),
+                                ObservationDate) - 1, 0) AS missing
+      FROM days),
+r AS (SELECT WeatherStation, count(*) AS n_days, CAST(max(missing) AS INTEGER) AS longest_gap_days FROM g GROUP BY 1)
+SELECT r.WeatherStation, r.n_days, r.longest_gap_days,
+       CASE WHEN r.longest_gap_days > 0 THEN
+         (SELECT min(CAST(g.ObservationDate - INTERVAL (g.missing) DAY AS DATE)) FROM g
+          WHERE g.WeatherStation = r.WeatherStation AND g.missing = r.longest_gap_days) END AS gap_start
+FROM r
+"""

@@ -92,6 +92,7 @@ CASES = {
     "flights_route_delay_trend": (flights.flights_route_delay_trend, flights.FLIGHTS_ROUTE_DELAY_TREND_SQL, False),
     "weather_station_extremes": (weather.weather_station_extremes, weather.WEATHER_STATION_EXTREMES_SQL, False),
     "trips_hourly_profile": (trips.trips_hourly_profile, trips.TRIPS_HOURLY_PROFILE_SQL, False),
+    "weather_station_gaps": (weather.weather_station_gaps, weather.WEATHER_STATION_GAPS_SQL, False),
 }
 
 
