@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions.parsing import parse_timestamp
-from quarry.operators.summaries import approx_distinct, distinct_rows, top_k
+from quarry.operators.summaries import approx_distinct, distinct_rows
 from quarry.sources import files
 from quarry.sources.catalog import sql_over_view
 from quarry.sources.tables import load
