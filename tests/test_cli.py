@@ -19,3 +19,18 @@ def test_run_writes_the_result(spark, tiny, fresh):
     written = spark.read.parquet(out)
     assert written.columns == ["CallType", "count"]
     assert written.count() > 0
+
+
+def test_list_prints_every_runner_with_its_description(capsys):
+    cli.main(["list"])
+    out = capsys.readouterr().out.splitlines()
+    assert len(out) == len(cli.runners())
+    line = next(line for line in out if line.startswith("weather_first_months"))
+    assert "first" in line.split(None, 1)[1]
+
+
+def test_run_writes_csv_with_a_header(spark, tiny, fresh):
+    out = f"{fresh}/months"
+    cli.main(["run", "weather_year_report", tiny, "--out", out, "--format", "csv"])
+    back = spark.read.option("header", "true").csv(out)
+    assert back.columns == ["Year", "Month", "AvgTemperature"]
