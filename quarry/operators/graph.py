@@ -39,17 +39,16 @@ def pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    # The distinct pairs are computed once (one pass over the input, however large) and written;
+    # nodes, links and out-degrees below all read that small copy.
+    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint(eager=True)
     nodes = (
-        edges.select(F.col(src).alias("node"))
-        .union(edges.select(F.col(dst).alias("node")))
+        pairs.select(F.col("src").alias("node"))
+        .union(pairs.select(F.col("dst").alias("node")))
         .where(F.col("node").isNotNull())
         .distinct()
     )
-    links = (
-        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-        .select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .distinct()
-    )
+    links = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     # Each link with its weight 1 / outdeg(src): computed once, reused by every iteration.
     weighted = links.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
