@@ -83,6 +83,7 @@ def test_monthly_means_keep_placeholders_and_spread_needs_two_years(spark):
 
 
 def test_strict_dates_and_iso_weeks(spark):
+    # made-up dates, the malformed ones deliberately so
     df = spark.createDataFrame(
         [("01/01/2018",), ("12/31/2018",), ("2018-03-04",), ("13/45/2018",), ("02/30/2017",), ("N/A",), ("",), ("2/3/2018",)],
         "CallDate string",
@@ -99,6 +100,7 @@ def test_parse_int_takes_signs_and_zeros_only(spark):
 
 
 def test_twelve_hour_clock(spark):
+    # made-up availability times, one deliberately unreadable
     df = spark.createDataFrame(
         [("01/05/2018 12:15:00 AM",), ("01/05/2018 12:15:00 PM",), ("01/05/2018 01:40:21 PM",), ("bad",), (None,)],
         "t string",

@@ -122,7 +122,7 @@ def test_bind_by_position_renames_and_casts(spark):
 
 
 def test_object_store_settings_carry_no_credentials():
-    conf = s3a_settings("http://store.example:9000")
+    conf = s3a_settings("http://store.example:9000")  # a made-up endpoint
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert "EnvironmentVariableCredentialsProvider" in conf["spark.hadoop.fs.s3a.aws.credentials.provider"]
@@ -134,6 +134,7 @@ def test_jdbc_options():
     opts = partitioned_read_options("employees", "emp_no", 10, 99, 4)
     assert opts["partitionColumn"] == "emp_no" and opts["numPartitions"] == "4"
     assert opts["lowerBound"] == "10" and opts["upperBound"] == "100"
+    # made-up connection settings; nothing connects
     conn = JdbcConnection("jdbc:postgresql://db/x", user="u", password="p", properties={"fetchsize": "500"})
     assert conn.options() == {"url": "jdbc:postgresql://db/x", "fetchsize": "500", "user": "u", "password": "p"}
 
