@@ -174,6 +174,7 @@ def test_country_averages_round_half_up_on_decimal_text(spark):
 
 
 def test_title_status_null_end_is_left_and_create_only_write_fails(spark, fresh):
+    # made-up title periods
     rows = [
         (1, "Senior Engineer", dt.date(2000, 1, 1), dt.date(9999, 1, 1)),
         (2, "Senior Engineer", dt.date(2000, 1, 1), None),
@@ -193,6 +194,7 @@ def test_title_status_null_end_is_left_and_create_only_write_fails(spark, fresh)
 
 
 def test_current_salary_pairs_without_building_them(spark):
+    # made-up employees, titles and salaries
     open_end = dt.date(9999, 1, 1)
     titles = spark.createDataFrame(
         [(1, "A", dt.date(2000, 1, 1), open_end), (1, "B", dt.date(2001, 1, 1), open_end), (2, "A", dt.date(2000, 1, 1), open_end)],
