@@ -97,6 +97,21 @@ def distinct_devices(readings: DataFrame) -> DataFrame:
     return readings.groupBy("cca3").agg(approx_distinct("device_id").alias("approx_devices"))
 
 
+def battery_trend(readings: DataFrame) -> DataFrame:
+    """Per device, over readings with a battery level: their count, the first and last reading time,
+    the battery level at each (ties at one time go to the fuller level first, the emptier last) and
+    the drop between them. One aggregation: ``min_by``/``max_by`` over (time, level) pairs."""
+    with_level = readings.where(F.col("battery_level").isNotNull())
+    order = F.struct(F.col("timestamp"), -F.col("battery_level"))
+    return with_level.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.min_by("battery_level", order).alias("first_battery"),
+        F.max_by("battery_level", order).alias("last_battery"),
+    ).withColumn("battery_drop", F.col("first_battery") - F.col("last_battery"))
+
+
 def anomaly_clusters(readings: DataFrame, k: int = 5, quantile: float = 0.99, factor: float = 3.0) -> DataFrame:
     """Flag devices whose readings sit unusually far from the fleet's typical sensor patterns.
 
@@ -163,6 +178,11 @@ def devices_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return preview(load(spark, root, TABLE), n)
 
 
+def devices_battery_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: battery level at its first and last reading and the drop between them."""
+    return battery_trend(load(spark, root, TABLE))
+
+
 def devices_anomaly_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Flag devices whose readings sit unusually far from the fleet's typical sensor patterns."""
     return anomaly_clusters(load(spark, root, TABLE))
@@ -198,3 +218,16 @@ FROM device_readings GROUP BY cn
 ORDER BY avg_temperature DESC NULLS LAST, avg_c02_level DESC NULLS LAST, avg_humidity DESC NULLS LAST,
          cn NULLS LAST
 """
+
+DEVICES_BATTERY_TREND_SQL = """
+WITH r AS (
+  SELECT device_id, timestamp, battery_level,
+         row_number() OVER (PARTITION BY device_id ORDER BY timestamp, battery_level DESC) AS from_first,
+         row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, battery_level) AS from_last
+  FROM device_readings WHERE battery_level IS NOT NULL)
+SELECT device_id, count(*) AS n_readings, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+       max(battery_level) FILTER (WHERE from_first = 1) AS first_battery,
+       max(battery_level) FILTER (WHERE from_last = 1) AS last_battery,
+       max(battery_level) FILTER (WHERE from_first = 1) - max(battery_level) FILTER (WHERE from_last = 1) AS battery_drop
+FROM r GROUP BY device_id
+"""

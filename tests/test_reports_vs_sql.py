@@ -93,6 +93,7 @@ CASES = {
     "weather_station_extremes": (weather.weather_station_extremes, weather.WEATHER_STATION_EXTREMES_SQL, False),
     "trips_hourly_profile": (trips.trips_hourly_profile, trips.TRIPS_HOURLY_PROFILE_SQL, False),
     "weather_station_gaps": (weather.weather_station_gaps, weather.WEATHER_STATION_GAPS_SQL, False),
+    "devices_battery_trend": (devices.devices_battery_trend, devices.DEVICES_BATTERY_TREND_SQL, False),
 }
 
 
