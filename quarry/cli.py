@@ -54,11 +54,15 @@ def runners() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _value(text: str):
+    """A number when the text is one in canonical form (``2017``, ``0.5``); otherwise the text itself,
+    so codes with leading zeros such as ``0301`` stay text."""
     for convert in (int, float):
         try:
-            return convert(text)
+            value = convert(text)
         except ValueError:
-            pass
+            continue
+        if str(value) == text:
+            return value
     return text
 
 

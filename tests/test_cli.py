@@ -34,3 +34,10 @@ def test_run_writes_csv_with_a_header(spark, tiny, fresh):
     cli.main(["run", "weather_year_report", tiny, "--out", out, "--format", "csv"])
     back = spark.read.option("header", "true").csv(out)
     assert back.columns == ["Year", "Month", "AvgTemperature"]
+
+
+def test_arguments_keep_codes_with_leading_zeros_as_text():
+    assert cli._value("2017") == 2017
+    assert cli._value("0.5") == 0.5
+    assert cli._value("0301") == "0301"
+    assert cli._value("ORD") == "ORD"
