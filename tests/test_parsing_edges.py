@@ -257,3 +257,15 @@ def test_trip_start_parts_ignore_the_session_time_zone(spark):
             ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_station_gaps_take_the_earliest_longest_run(spark):
+    days = [
+        ("A", "19500101"), ("A", "19500104"), ("A", "19500105"), ("A", "19500108"),  # two 2-day runs
+        ("B", "19500101"), ("B", "19500101"),  # one recorded day, repeated
+    ]
+    lines = spark.createDataFrame([(weather_line(date=d)[:4] + s.rjust(6, "0") + weather_line(date=d)[10:],) for s, d in days], "value string")
+    out = {r.WeatherStation: r for r in weather.station_gaps(weather.decode(lines)).collect()}
+    a, b = out["00000A"], out["00000B"]
+    assert (a.n_days, a.longest_gap_days, a.gap_start) == (4, 2, dt.date(1950, 1, 2))
+    assert (b.n_days, b.longest_gap_days, b.gap_start) == (1, 0, None)
