@@ -269,3 +269,17 @@ def test_station_gaps_take_the_earliest_longest_run(spark):
     a, b = out["00000A"], out["00000B"]
     assert (a.n_days, a.longest_gap_days, a.gap_start) == (4, 2, dt.date(1950, 1, 2))
     assert (b.n_days, b.longest_gap_days, b.gap_start) == (1, 0, None)
+
+
+def test_battery_trend_breaks_ties_towards_the_fuller_start_and_emptier_end(spark):
+    schema = devices.DEVICE_SCHEMA
+    base = {f.name: None for f in schema.fields}
+    # made-up readings: device 1 has two readings at its first and at its last time
+    readings = [(1, 100, 9), (1, 100, 7), (1, 200, 5), (1, 300, 4), (1, 300, 2), (1, 400, None), (2, 50, 3)]
+    rows = [tuple({**base, "device_id": d, "timestamp": t, "battery_level": b}[f.name] for f in schema.fields) for d, t, b in readings]
+    out = {r.device_id: r for r in devices.battery_trend(spark.createDataFrame(rows, schema)).collect()}
+    one = out[1]
+    assert (one.n_readings, one.first_timestamp, one.last_timestamp) == (5, 100, 300)
+    assert (one.first_battery, one.last_battery, one.battery_drop) == (9, 2, 7)
+    two = out[2]
+    assert (two.first_battery, two.last_battery, two.battery_drop) == (3, 3, 0)
