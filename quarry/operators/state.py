@@ -28,7 +28,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for ``path`` (any shared store Spark can write to). PySpark has no
     public folder-listing API, so this goes through the JVM gateway, as Spark's own helpers do."""
     jvm = spark.sparkContext._jvm
@@ -38,7 +38,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write completed (their folder holds ``_SUCCESS``)."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     versions = []

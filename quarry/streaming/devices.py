@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.state import merge_latest, read_state
+from quarry.operators.state import file_system, merge_latest, read_state
 from quarry.plans.devices import DEVICE_SCHEMA
 from quarry.session import fresh_dir
+from quarry.sources.tables import table_path
 
 TABLE = "device_readings"
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -231,20 +232,31 @@ def _job_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-# The jobs below treat the table folder as the watched folder and take the device table's file(s).
+# The jobs below watch the device table: its own folder when the table is a folder of files, else
+# the folder of tables, taking only the table's file.
 FEED_GLOB = f"{TABLE}.parquet"
 
 
+def feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Where the device table's files are: ``(folder, name filter)`` for a stream over them."""
+    fs, path = file_system(spark, table_path(root, TABLE))
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return table_path(root, TABLE), None
+    return root, FEED_GLOB
+
+
 def devices_stream_low_battery(spark: SparkSession, root: str, below: int = 20) -> DataFrame:
     """Append every reading with battery level under ``below`` to Parquet ``sink``; return the sink."""
     sink, ckpt = _job_dirs(spark, "devices-alerts")
-    return low_battery_alerts(spark, root, sink, ckpt, below, name_glob=FEED_GLOB)
+    source, glob = feed_source(spark, root)
+    return low_battery_alerts(spark, source, sink, ckpt, below, name_glob=glob)
 
 
 def devices_stream_country_co2(spark: SparkSession, root: str) -> DataFrame:
     """Running readings and CO2 totals per cca3 over the whole stream, in checkpointed state."""
     sink, ckpt = _job_dirs(spark, "devices-co2")
-    return country_co2_totals(spark, root, sink, ckpt, name_glob=FEED_GLOB)
+    source, glob = feed_source(spark, root)
+    return country_co2_totals(spark, source, sink, ckpt, name_glob=glob)
 
 
 def devices_stream_minute_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +264,8 @@ def devices_stream_minute_windows(spark: SparkSession, root: str) -> DataFrame:
     included: every window stays open in the checkpointed state.
     """
     sink, ckpt = _job_dirs(spark, "devices-windows")
-    return minute_windows(spark, root, sink, ckpt, name_glob=FEED_GLOB)
+    source, glob = feed_source(spark, root)
+    return minute_windows(spark, source, sink, ckpt, name_glob=glob)
 
 
 def devices_stream_watermarked_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +274,8 @@ def devices_stream_watermarked_windows(spark: SparkSession, root: str) -> DataFr
     is released, so it stays bounded however long the stream runs.
     """
     sink, ckpt = _job_dirs(spark, "devices-watermarked")
-    return watermarked_windows(spark, root, sink, ckpt, name_glob=FEED_GLOB)
+    source, glob = feed_source(spark, root)
+    return watermarked_windows(spark, source, sink, ckpt, name_glob=glob)
 
 
 def devices_latest_state(spark: SparkSession, root: str) -> DataFrame:
@@ -269,4 +283,5 @@ def devices_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return the newest state version.
     """
     state, ckpt = _job_dirs(spark, "devices-state")
-    return latest_state(spark, root, state, ckpt, name_glob=FEED_GLOB)
+    source, glob = feed_source(spark, root)
+    return latest_state(spark, source, state, ckpt, name_glob=glob)

@@ -321,3 +321,12 @@ def test_alert_stream_over_json_lines(spark, tiny, fresh):
     table.repartition(2).write.json(f"{fresh}/in")
     got = device_streams.low_battery_alerts(spark, f"{fresh}/in", f"{fresh}/out", f"{fresh}/ckpt", below=4, fmt="json")
     assert _counter(got) == _counter(devices.low_battery(table, 4))
+
+
+def test_device_streams_read_a_table_stored_as_a_folder(spark, tiny, fresh):
+    table = load(spark, tiny, devices.TABLE)
+    table.repartition(3).write.parquet(f"{fresh}/tables/{devices.TABLE}.parquet")
+    got = device_streams.devices_stream_low_battery(spark, f"{fresh}/tables", below=5)
+    assert _counter(got) == _counter(devices.low_battery(table, 5))
+    state = device_streams.devices_latest_state(spark, f"{fresh}/tables")
+    assert state.count() == table.select("device_id").distinct().count()
