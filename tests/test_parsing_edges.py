@@ -85,7 +85,10 @@ def test_monthly_means_keep_placeholders_and_spread_needs_two_years(spark):
 def test_strict_dates_and_iso_weeks(spark):
     # made-up dates, the malformed ones deliberately so
     df = spark.createDataFrame(
-        [("01/01/2018",), ("12/31/2018",), ("2018-03-04",), ("13/45/2018",), ("02/30/2017",), ("N/A",), ("",), ("2/3/2018",)],
+        [
+            ("01/01/2018",), ("12/31/2018",), ("2018-03-04",), ("13/45/2018",),
+            ("02/30/2017",), ("N/A",), ("",), ("2/3/2018",),
+        ],
         "CallDate string",
     )
     rows = df.select(parse_date("CallDate").alias("d"), F.weekofyear(parse_date("CallDate")).alias("w")).collect()
@@ -156,7 +159,10 @@ def test_corr_drops_undefined_groups(spark):
 def test_threshold_is_strict_and_nulls_never_qualify(spark):
     schema = devices.DEVICE_SCHEMA
     base = {f.name: None for f in schema.fields}
-    rows = [tuple({**base, "device_id": i, "battery_level": lvl}[f.name] for f in schema.fields) for i, lvl in enumerate([2, 3, None])]
+    rows = [
+        tuple({**base, "device_id": i, "battery_level": lvl}[f.name] for f in schema.fields)
+        for i, lvl in enumerate([2, 3, None])
+    ]
     df = spark.createDataFrame(rows, schema)
     assert [r.battery_level for r in devices.low_battery(df, below=3).collect()] == [2]
 
@@ -197,7 +203,11 @@ def test_current_salary_pairs_without_building_them(spark):
     # made-up employees, titles and salaries
     open_end = dt.date(9999, 1, 1)
     titles = spark.createDataFrame(
-        [(1, "A", dt.date(2000, 1, 1), open_end), (1, "B", dt.date(2001, 1, 1), open_end), (2, "A", dt.date(2000, 1, 1), open_end)],
+        [
+            (1, "A", dt.date(2000, 1, 1), open_end),
+            (1, "B", dt.date(2001, 1, 1), open_end),
+            (2, "A", dt.date(2000, 1, 1), open_end),
+        ],
         "emp_no bigint, title string, from_date date, to_date date",
     )
     salaries = spark.createDataFrame(
@@ -244,7 +254,9 @@ def test_ties_at_rank_k_give_the_same_rows_under_any_partitioning(spark):
 def test_trip_start_parts_ignore_the_session_time_zone(spark):
     from quarry.plans import trips
 
-    df = spark.createDataFrame([("03/10/2019 02:30",), ("12/31/2019 23:59",), ("13/01/2019 00:00",)], "starttime string")
+    df = spark.createDataFrame(
+        [("03/10/2019 02:30",), ("12/31/2019 23:59",), ("13/01/2019 00:00",)], "starttime string"
+    )
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for tz in ("UTC", "America/Chicago", "Asia/Kolkata"):
@@ -264,7 +276,8 @@ def test_station_gaps_take_the_earliest_longest_run(spark):
         ("A", "19500101"), ("A", "19500104"), ("A", "19500105"), ("A", "19500108"),  # two 2-day runs
         ("B", "19500101"), ("B", "19500101"),  # one recorded day, repeated
     ]
-    lines = spark.createDataFrame([(weather_line(date=d)[:4] + s.rjust(6, "0") + weather_line(date=d)[10:],) for s, d in days], "value string")
+    records = [(weather_line(date=d)[:4] + s.rjust(6, "0") + weather_line(date=d)[10:],) for s, d in days]
+    lines = spark.createDataFrame(records, "value string")
     out = {r.WeatherStation: r for r in weather.station_gaps(weather.decode(lines)).collect()}
     a, b = out["00000A"], out["00000B"]
     assert (a.n_days, a.longest_gap_days, a.gap_start) == (4, 2, dt.date(1950, 1, 2))
@@ -276,7 +289,10 @@ def test_battery_trend_breaks_ties_towards_the_fuller_start_and_emptier_end(spar
     base = {f.name: None for f in schema.fields}
     # made-up readings: device 1 has two readings at its first and at its last time
     readings = [(1, 100, 9), (1, 100, 7), (1, 200, 5), (1, 300, 4), (1, 300, 2), (1, 400, None), (2, 50, 3)]
-    rows = [tuple({**base, "device_id": d, "timestamp": t, "battery_level": b}[f.name] for f in schema.fields) for d, t, b in readings]
+    rows = [
+        tuple({**base, "device_id": d, "timestamp": t, "battery_level": b}[f.name] for f in schema.fields)
+        for d, t, b in readings
+    ]
     out = {r.device_id: r for r in devices.battery_trend(spark.createDataFrame(rows, schema)).collect()}
     one = out[1]
     assert (one.n_readings, one.first_timestamp, one.last_timestamp) == (5, 100, 300)
