@@ -275,7 +275,8 @@ def flights_typed_dates(spark: SparkSession, root: str, year: int = 2000) -> Dat
 
 def flights_origin_extract(spark: SparkSession, root: str, origin: str = "ORD", out: str | None = None) -> DataFrame:
     """One origin's departures with readable dates, saved as Parquet and read back."""
-    return files.sink_parquet(from_origin(flights_table(spark, root), origin), out or fresh_dir(spark, "flights-origin"))
+    rows = from_origin(flights_table(spark, root), origin)
+    return files.sink_parquet(rows, out or fresh_dir(spark, "flights-origin"))
 
 
 def read_flights_as_text(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
+# Credential provider that reads AWS_ACCESS_KEY_ID / AWS_SECRET_ACCESS_KEY from the environment.
+ENVIRONMENT_CREDENTIALS = "software.amazon.awssdk.auth.credentials.EnvironmentVariableCredentialsProvider"
+
 
 def s3a_settings(
     endpoint: str,
@@ -30,7 +33,7 @@ def s3a_settings(
         prefix + "path.style.access": str(path_style).lower(),
         prefix + "connection.ssl.enabled": str(use_ssl).lower(),
         prefix + "impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
-        prefix + "aws.credentials.provider": "software.amazon.awssdk.auth.credentials.EnvironmentVariableCredentialsProvider",
+        prefix + "aws.credentials.provider": ENVIRONMENT_CREDENTIALS,
         prefix + "committer.name": committer,
         prefix + "committer.magic.enabled": str(committer == "magic").lower(),
         "spark.sql.sources.commitProtocolClass": "org.apache.spark.internal.io.cloud.PathOutputCommitProtocol",
