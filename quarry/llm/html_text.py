@@ -136,7 +136,8 @@ def subtree_hashes(html: Column) -> Column:
     def hashes(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: list(Page(h or "").repeatable()))
 
-    return hashes(html)
+    # Called nondeterministic so that the optimiser doesn't parse every page again to filter out empty arrays.
+    return hashes.asNondeterministic()(html)
 
 
 def text_without(html: Column, template: Column) -> Column:
