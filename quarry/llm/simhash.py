@@ -134,9 +134,12 @@ def fingerprint_links(prints: DataFrame, most_bits: int) -> DataFrame:
             out.append([{"u": int(u), "v": int(v)} for u, v in zip(members, label, strict=True) if u != v])
         return pd.Series(out)
 
-    placed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array_distinct(near_anchors("fingerprint"))).alias("anchor"))
+    # Called nondeterministic so that the optimiser doesn't run them again to filter out empty arrays.
+    near_anchors, links = near_anchors.asNondeterministic(), links.asNondeterministic()
+    placed = prints.select("fingerprint").distinct().select("fingerprint", near_anchors("fingerprint").alias("anchors"))
+    placed = placed.select("fingerprint", F.explode(F.array_distinct("anchors")).alias("anchor"))
     cells = placed.groupBy("anchor").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    return cells.select(F.inline(links("members"))).distinct()
+    return cells.select(links("members").alias("links")).select(F.inline("links")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
