@@ -11,6 +11,8 @@ adaptive execution, which broadcasts a side only when its measured size is under
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
     src: str = "src",
     dst: str = "dst",
 ) -> DataFrame:
@@ -35,8 +36,11 @@ def pagerank(
     Nodes are all endpoints of ``edges``; links are the distinct pairs with ``src != dst``,
     unweighted. A node without outgoing links spreads its rank evenly over all nodes. Iterates
     ``PR = (1 - d) / N + d * (sum of PR(u) / outdeg(u) over in-links + dangling mass / N)`` from the
-    uniform vector until the L1 change is below ``tol`` (or ``max_iter`` iterations).
+    uniform vector until the L1 change is below ``tol``. The change shrinks by ``damping`` each time, which
+    bounds the number of iterations; a ``tol`` too small for double precision raises ``RuntimeError``.
     """
+    if not 0 <= damping < 1 or tol <= 0:
+        raise ValueError("damping must be at least 0 and below 1, and tol above 0")
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     # The distinct pairs are computed once (one pass over the input, however large) and written;
@@ -64,7 +68,9 @@ def pagerank(
     dangling_mass = ranks.where("dangling").agg(F.sum("pagerank")).first()[0] or 0.0
 
     previous = ranks
-    for i in range(1, max_iter + 1):
+    # The first change is at most 2 and each is at most damping times the last.
+    most = 2 + math.ceil(math.log(tol / 2) / math.log(damping)) if damping and tol < 2 else 2
+    for _ in range(most):
         incoming = (
             weighted.join(previous.select(F.col("node").alias("src"), "pagerank"), "src")
             .groupBy("dst")
@@ -90,8 +96,8 @@ def pagerank(
         previous = current.drop("old")
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
-            break
-    return previous.select("node", "pagerank")
+            return previous.select("node", "pagerank")
+    raise RuntimeError(f"rounding keeps PageRank from settling to within {tol}")
 
 
 def hops_from(

@@ -9,7 +9,6 @@ exact year test on the parsed date, so the parse runs only on that year's rows.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ from quarry.operators.summaries import (
 )
 from quarry.session import fresh_dir
 from quarry.sources import files
-from quarry.sources.catalog import create_database, save_table
+from quarry.sources.catalog import save_table
 from quarry.sources.tables import load
 
 TABLE = "fire_calls"
@@ -211,7 +210,7 @@ def response_model(raw: DataFrame) -> DataFrame:
     gets ``predicted_delay``; ``split`` marks the held-out rows that the model never saw.
     """
     unknown = F.lit("unknown")
-    rows = distinct_rows(raw).where(F.col("Delay").isNotNull()).select(
+    rows = raw.where(F.col("Delay").isNotNull()).select(
         "RowID",
         F.coalesce("CallType", unknown).alias("CallType"),
         F.coalesce("UnitType", unknown).alias("UnitType"),
@@ -220,7 +219,7 @@ def response_model(raw: DataFrame) -> DataFrame:
         F.coalesce(F.dayofweek(parse_date("CallDate", CALL_DATE_FORMAT)).cast("string"), unknown).alias("weekday"),
         F.col("Delay").cast("double").alias("Delay"),
         F.log1p(F.greatest(F.col("Delay").cast("double"), F.lit(0.0))).alias("log_delay"),
-    )
+    ).distinct()
     split = models.materialize(models.with_split(rows, ["RowID"]))
     model = models.fit_regression(
         split, "log_delay", ["CallType", "UnitType", "Neighborhood", "hour", "weekday"], [], reg_param=0.1
@@ -294,17 +293,12 @@ def calls_archive(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return files.sink_parquet(calls_prepare(spark, root), out or fresh_dir(spark, "calls-archive"))
 
 
-def calls_catalog_table(
-    spark: SparkSession, root: str, name: str = "fire_calls_prepared", database: str | None = None
-) -> DataFrame:
-    """Prepared calls saved as a managed catalog table (replaced if present) and read by name.
+def calls_catalog_table(spark: SparkSession, root: str, name: str = "fire_calls_prepared") -> DataFrame:
+    """Prepared calls saved as catalog table ``name`` (replaced if present) and read by name.
 
-    Without ``database`` the table goes to a new catalog database whose folder is fresh, so a
-    rerun in another session never meets the files of an earlier run's table.
+    The files go to a new folder, so that a run never meets those of a table another session left.
     """
-    if database is None:
-        database = create_database(spark, f"quarry_calls_{uuid.uuid4().hex[:12]}", fresh_dir(spark, "calls-catalog"))
-    return save_table(calls_prepare(spark, root), f"`{database}`.`{name}`", mode="overwrite")
+    return save_table(calls_prepare(spark, root), name, mode="overwrite", path=fresh_dir(spark, "calls-catalog"))
 
 
 def calls_date_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -233,9 +233,16 @@ def flights_in_window(
     return in_window(flights_table(spark, root), origin, start, end)
 
 
-def flights_window_view(spark: SparkSession, root: str, name: str = "ord_march_window") -> DataFrame:
-    """The ORD March 1-15 departures registered as session view ``name``, read back by name."""
-    return publish_view(in_window(flights_table(spark, root)), name)
+def flights_window_view(
+    spark: SparkSession,
+    root: str,
+    name: str = "ord_march_window",
+    origin: str = "ORD",
+    start: str = "0301",
+    end: str = "0315",
+) -> DataFrame:
+    """``flights_in_window`` registered as session view ``name``, read back by name."""
+    return publish_view(flights_in_window(spark, root, origin, start, end), name)
 
 
 def flights_catalog_columns(spark: SparkSession, root: str, view: str = "flights") -> DataFrame:

@@ -167,6 +167,10 @@ def temperature_model(decoded: DataFrame) -> DataFrame:
             & F.col("Latitude").isNotNull()
             & F.col("Longitude").isNotNull()
             & F.col("Elevation").isNotNull()
+            # All nines stand for an unknown position.
+            & F.col("Latitude").between(-90, 90)
+            & F.col("Longitude").between(-180, 180)
+            & (F.col("Elevation") != 9999)
         )
         .select(
             "WeatherStation",

@@ -47,11 +47,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder for written intermediates: the checkpoint folder, else the SQL warehouse folder."""
+    """Folder for written intermediates: the checkpoint folder, else the SQL warehouse folder.
+
+    On a cluster a ``file:`` warehouse is another folder on each machine, so there it is an error.
+    """
     root = checkpoint_root(spark)
     if root:
         return root
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+    return warehouse
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -46,12 +46,14 @@ def table_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.inline(columns), "n_rows")
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Save ``df`` as a managed catalog table (``mode`` as for ``DataFrameWriter``); read it back by name.
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | None = None) -> DataFrame:
+    """Save ``df`` as a catalog table (``mode`` as for ``DataFrameWriter``); read it back by name.
+
+    The catalog manages the files unless ``path`` says where they go.
 
     ``mode="errorifexists"`` raises ``AnalysisException`` and leaves an existing table untouched.
     """
-    df.write.mode(mode).saveAsTable(name)
+    df.write.mode(mode).saveAsTable(name, **({"path": path} if path else {}))
     return df.sparkSession.table(name)
 
 

@@ -110,6 +110,14 @@ def sink_json_lz4(df: DataFrame, path: str) -> DataFrame:
     return sink_json(df, path, compression="lz4")
 
 
+#: Keeps padded and empty text, and tells null from empty text, on writing and reading alike.
+FAITHFUL_CSV = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0001null",
+}
+
+
 def sink_csv(
     df: DataFrame,
     path: str,
@@ -119,16 +127,18 @@ def sink_csv(
 ) -> DataFrame:
     """Replace ``path`` with CSV; return it read back with the frame's schema.
 
+    Nulls are written as ``FAITHFUL_CSV`` says; line breaks within text are quoted.
+
     ``single_file`` writes exactly one part file. The rows are first shuffled into one partition
     rather than coalesced, so the work above the write keeps its parallelism and only the write
     itself runs in one task.
     """
     out = df.repartition(1) if single_file else df
-    w = _writer(out).option("header", header)
+    w = _writer(out).option("header", header).options(**FAITHFUL_CSV)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
-    return df.sparkSession.read.schema(df.schema).csv(path, header=header)
+    return df.sparkSession.read.schema(df.schema).options(**FAITHFUL_CSV).csv(path, header=header, multiLine=True)
 
 
 def sink_csv_lz4(df: DataFrame, path: str) -> DataFrame:

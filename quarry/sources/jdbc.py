@@ -70,19 +70,14 @@ def scan_jdbc_table(
 ) -> DataFrame:
     """A whole database table. With ``partition_column``, its bounds are read first (one small query)
     and the table is fetched by ``num_partitions`` parallel range reads."""
-    base = spark.read.format("jdbc").options(**conn.options())
-    if partition_column is None:
-        return base.option("dbtable", table).load()
-    bounds = (
-        base.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
-        .load()
-        .first()
-    )
-    lo, hi = bounds[0], bounds[1]
-    if lo is None:
-        return base.option("dbtable", table).load()
-    opts = partitioned_read_options(table, partition_column, int(lo), int(hi), num_partitions)
-    return base.options(**opts).load()
+    options = {"dbtable": table}
+    if partition_column is not None:
+        bounds = f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}"
+        lo, hi = scan_jdbc_query(spark, conn, bounds).first()
+        if lo is not None:
+            options = partitioned_read_options(table, partition_column, int(lo), int(hi), num_partitions)
+    # A reader keeps all options it was ever given, so each read starts from a new one.
+    return spark.read.format("jdbc").options(**conn.options()).options(**options).load()
 
 
 def scan_jdbc_query(spark: SparkSession, conn: JdbcConnection, sql: str) -> DataFrame:

@@ -33,8 +33,9 @@ def test_temperature_model_beats_the_mean(spark, sf001):
     out = weather.weather_temperature_model(spark, sf001)
     decoded = weather.weather_decode(spark, sf001)
     eligible = weather.valid_temperatures(decoded).where(
-        F.col("ObservationDate").isNotNull() & F.col("Latitude").isNotNull() & F.col("Elevation").isNotNull()
+        F.col("ObservationDate").isNotNull() & F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180)
     )
+    eligible = eligible.where("Elevation != 9999")  # nines stand for an unknown height
     assert out.count() == eligible.count()
     train_mean = out.where(F.col("split") == "train").agg(F.avg("AirTemperature")).first()[0]
     test = [r.asDict() for r in out.where(F.col("split") == "test").collect()]
