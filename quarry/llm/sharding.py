@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.ordering import if_small, running_totals
+from quarry.llm.ordering import running_totals
 from quarry.session import ensure_checkpoint_dir
 
 #: A line of at least so many characters links the documents that hold it.
