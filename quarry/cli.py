@@ -31,6 +31,7 @@ RUNNER_MODULES = (
     "quarry.plans.staff",
     "quarry.plans.weather",
     "quarry.streaming.devices",
+    "quarry.streaming.ingest",
 )
 
 

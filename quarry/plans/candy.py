@@ -50,9 +50,9 @@ def color_share(candy: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def read_candy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The candy file as delivered: CSV with a header, types inferred."""
-    return files.scan_csv_inferred(spark, path)
+def read_candy_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The candy file as delivered: CSV with a header, types inferred; ``options`` are those it was written with."""
+    return files.scan_csv(spark, path, infer=True, **options)
 
 
 def candy_totals(spark: SparkSession, root: str) -> DataFrame:

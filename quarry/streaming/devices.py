@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.state import file_system, merge_latest, read_state
+from quarry.operators.state import StateTable, file_system
 from quarry.plans.devices import DEVICE_SCHEMA
 from quarry.session import fresh_dir
 from quarry.sources.tables import table_path
@@ -88,21 +88,18 @@ def low_battery_alerts(
 # ---------------------------------------------------------------- aggregations
 
 
-def _snapshot_writer(sink: str):
-    """foreachBatch writer for complete-mode results: micro-batch ``n`` writes its full result to
-    ``<sink>/v=n``. Nothing is deleted; a replayed batch rewrites only its own version, and readers
-    take the newest committed version (``quarry.operators.state.read_state``)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/v={batch_id}")
-
-    return write
-
-
-def latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The newest committed snapshot under ``sink`` (empty, with ``schema``, before the first batch)."""
-    state = read_state(spark, sink)
-    return state if state is not None else spark.createDataFrame([], schema)
+def _keep_results(results: DataFrame, table: StateTable, checkpoint: str, schema: str) -> DataFrame:
+    """Run an aggregation, merging the groups that each micro-batch changed into ``table``; return the table."""
+    q = (
+        results.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: table.replace(batch))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(q)
+    state = table.read()
+    return state if state is not None else table.spark.createDataFrame([], schema)
 
 
 def country_co2_totals(
@@ -112,15 +109,9 @@ def country_co2_totals(
     totals = read_feed(spark, source, fmt, name_glob=name_glob).groupBy("cca3").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("c02_level").alias("total_co2_emissions")
     )
-    q = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(sink))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    return latest_snapshot(spark, sink, "cca3 string, n_readings bigint, total_co2_emissions bigint")
+    # One part: there are no more rows than countries.
+    table = StateTable(spark, sink, ["cca3"], part=F.lit(0))
+    return _keep_results(totals, table, checkpoint, "cca3 string, n_readings bigint, total_co2_emissions bigint")
 
 
 def minute_windows(
@@ -139,19 +130,9 @@ def minute_windows(
         "n_readings",
         "avg_c02_level",
     )
-    q = (
-        out.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(sink))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    return latest_snapshot(
-        spark,
-        sink,
-        "window_start timestamp_ntz, window_end timestamp_ntz, cca3 string, n_readings bigint, avg_c02_level double",
-    )
+    table = StateTable(spark, sink, ["window_start", "cca3"], part=F.to_date("window_start"))
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, cca3 string, n_readings bigint, avg_c02_level double"
+    return _keep_results(out, table, checkpoint, schema)
 
 
 def watermarked_windows(
@@ -205,29 +186,29 @@ def latest_state(
     name_glob: str | None = None,
 ) -> DataFrame:
     """Merge each micro-batch of readings into the per-device state table (latest timestamp wins);
-    return the newest state version."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, state_root, batch, batch_id, ["device_id"], "timestamp")
-
+    return the table."""
+    table = StateTable(spark, state_root, ["device_id"])
     q = (
         read_feed(spark, source, fmt, max_files_per_trigger, name_glob)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, _: table.keep_latest(batch, "timestamp"))
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    state = read_state(spark, state_root)
-    if state is None:
-        return spark.createDataFrame([], DEVICE_SCHEMA)
-    return state
+    state = table.read()
+    return state if state is not None else spark.createDataFrame([], DEVICE_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
-def _job_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+def job_dirs(spark: SparkSession, purpose: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The sink and checkpoint given, with which a job goes on where it stopped, or new ones for a first run."""
+    if (sink is None) != (checkpoint is None):
+        raise ValueError("give both sink and checkpoint, or neither: they belong together")
+    if sink and checkpoint:
+        return sink, checkpoint
     base = fresh_dir(spark, purpose)
     return f"{base}/sink", f"{base}/checkpoint"
 
@@ -245,43 +226,53 @@ def feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
     return root, FEED_GLOB
 
 
-def devices_stream_low_battery(spark: SparkSession, root: str, below: int = 20) -> DataFrame:
+def devices_stream_low_battery(
+    spark: SparkSession, root: str, below: int = 20, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Append every reading with battery level under ``below`` to Parquet ``sink``; return the sink."""
-    sink, ckpt = _job_dirs(spark, "devices-alerts")
+    sink, checkpoint = job_dirs(spark, "devices-alerts", sink, checkpoint)
     source, glob = feed_source(spark, root)
-    return low_battery_alerts(spark, source, sink, ckpt, below, name_glob=glob)
+    return low_battery_alerts(spark, source, sink, checkpoint, below, name_glob=glob)
 
 
-def devices_stream_country_co2(spark: SparkSession, root: str) -> DataFrame:
+def devices_stream_country_co2(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Running readings and CO2 totals per cca3 over the whole stream, in checkpointed state."""
-    sink, ckpt = _job_dirs(spark, "devices-co2")
+    sink, checkpoint = job_dirs(spark, "devices-co2", sink, checkpoint)
     source, glob = feed_source(spark, root)
-    return country_co2_totals(spark, source, sink, ckpt, name_glob=glob)
+    return country_co2_totals(spark, source, sink, checkpoint, name_glob=glob)
 
 
-def devices_stream_minute_windows(spark: SparkSession, root: str) -> DataFrame:
+def devices_stream_minute_windows(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Readings and mean CO2 per cca3 in tumbling one-minute event-time windows (UTC), late rows
     included: every window stays open in the checkpointed state.
     """
-    sink, ckpt = _job_dirs(spark, "devices-windows")
+    sink, checkpoint = job_dirs(spark, "devices-windows", sink, checkpoint)
     source, glob = feed_source(spark, root)
-    return minute_windows(spark, source, sink, ckpt, name_glob=glob)
+    return minute_windows(spark, source, sink, checkpoint, name_glob=glob)
 
 
-def devices_stream_watermarked_windows(spark: SparkSession, root: str) -> DataFrame:
+def devices_stream_watermarked_windows(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """One-minute windows per cca3 that are emitted once the watermark (latest event time minus
     ``delay``) passes their end; readings arriving after that are dropped. State for closed windows
     is released, so it stays bounded however long the stream runs.
     """
-    sink, ckpt = _job_dirs(spark, "devices-watermarked")
+    sink, checkpoint = job_dirs(spark, "devices-watermarked", sink, checkpoint)
     source, glob = feed_source(spark, root)
-    return watermarked_windows(spark, source, sink, ckpt, name_glob=glob)
+    return watermarked_windows(spark, source, sink, checkpoint, name_glob=glob)
 
 
-def devices_latest_state(spark: SparkSession, root: str) -> DataFrame:
+def devices_latest_state(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Merge each micro-batch of readings into the per-device state table (latest timestamp wins);
-    return the newest state version.
+    return the table.
     """
-    state, ckpt = _job_dirs(spark, "devices-state")
+    sink, checkpoint = job_dirs(spark, "devices-state", sink, checkpoint)
     source, glob = feed_source(spark, root)
-    return latest_state(spark, source, state, ckpt, name_glob=glob)
+    return latest_state(spark, source, sink, checkpoint, name_glob=glob)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import calls, weather
-from quarry.streaming.devices import run_available
+from quarry.streaming.devices import job_dirs, run_available
 
 
 def _append(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -25,12 +25,15 @@ def _append(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def ingest_calls_csv(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1000
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1000, **csv_options: str
 ) -> DataFrame:
-    """Header CSV exports of fire calls (declared schema, by position) appended as prepared calls."""
+    """Header CSV exports of fire calls (declared schema, by position) appended as prepared calls.
+
+    ``csv_options`` are those the files were written with, e.g. ``quarry.sources.files.FAITHFUL_CSV``.
+    """
     raw = (
         spark.readStream.schema(calls.CALLS_SCHEMA)
-        .option("header", "true")
+        .options(header="true", multiLine="true", **csv_options)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .csv(source)
     )
@@ -45,3 +48,16 @@ def ingest_weather_text(
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(source)
     _append(weather.decode(lines), sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+# ---------------------------------------------------------------- jobs over a watched folder
+
+
+def ingest_calls(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Append the dispatch exports that arrived in folder ``root`` since the last run with this checkpoint."""
+    return ingest_calls_csv(spark, root, *job_dirs(spark, "ingest-calls", sink, checkpoint))
+
+
+def ingest_weather(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Append the weather record files that arrived in folder ``root`` since the last run with this checkpoint."""
+    return ingest_weather_text(spark, root, *job_dirs(spark, "ingest-weather", sink, checkpoint))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.state import latest_per_key, merge_latest, read_state
+from quarry.operators.state import StateTable, latest_per_key
 from quarry.plans import calls, devices, flights, trips, weather
 from quarry.sources.tables import load
 from quarry.streaming import devices as device_streams
@@ -84,17 +84,56 @@ def test_watermarked_windows_are_subset_of_complete_windows(spark, tiny, fresh):
 
 def test_latest_state_is_idempotent(spark, tiny, fresh):
     table = load(spark, tiny, devices.TABLE)
-    root = f"{fresh}/state"
+    state = StateTable(spark, f"{fresh}/state", ["device_id"])
     parts = table.randomSplit([0.5, 0.5], seed=7)
-    merge_latest(spark, root, parts[0], 0, ["device_id"], "timestamp")
-    merge_latest(spark, root, parts[1], 1, ["device_id"], "timestamp")
-    first = _counter(read_state(spark, root))
-    merge_latest(spark, root, parts[0], 2, ["device_id"], "timestamp")
-    assert _counter(read_state(spark, root)) == first
+    state.keep_latest(parts[0], "timestamp")
+    state.keep_latest(parts[1], "timestamp")
+    first = _counter(state.read())
+    state.keep_latest(parts[0], "timestamp")
+    assert _counter(state.read()) == first
     want = latest_per_key(table, ["device_id"], "timestamp")
     assert first == _counter(want)
     latest_ts = table.groupBy("device_id").agg(F.max("timestamp").alias("t"))
-    assert read_state(spark, root).join(latest_ts, "device_id").where(F.col("t") != F.col("timestamp")).count() == 0
+    assert state.read().join(latest_ts, "device_id").where(F.col("t") != F.col("timestamp")).count() == 0
+
+
+def test_small_batch_leaves_other_parts_alone_and_old_ones_go(spark, fresh):
+    state = StateTable(spark, f"{fresh}/state", ["k"])
+    state.keep_latest(spark.range(200).select(F.col("id").alias("k"), F.lit(0).alias("t")), "t")
+    before = state.parts()
+    for t in range(1, 4):
+        state.keep_latest(spark.createDataFrame([(7, t)], "k long, t int"), "t")
+    after = state.parts()
+    changed = [p for p in before if before[p] != after[p]]
+    assert len(before) > 32 and len(changed) == 1
+    assert not os.path.exists(before[changed[0]])
+    versions = [v for v in os.listdir(f"{fresh}/state") if os.path.exists(f"{fresh}/state/{v}/{changed[0]}")]
+    assert len(versions) == 2  # the newest and the one before, for readers that started earlier
+    assert {r.k: r.t for r in state.read().collect()} == {k: 3 if k == 7 else 0 for k in range(200)}
+
+
+def test_new_checkpoint_on_an_old_state_table_loses_nothing(spark, tiny, fresh):
+    table = load(spark, tiny, devices.TABLE)
+    newest = table.agg(F.max("timestamp")).first()[0]
+    for i in range(2):
+        table.write.mode("append").parquet(f"{fresh}/first")
+        device_streams.latest_state(spark, f"{fresh}/first", f"{fresh}/state", f"{fresh}/one")
+    table.limit(1).withColumn("timestamp", F.lit(newest + 1)).write.parquet(f"{fresh}/second")
+    got = device_streams.latest_state(spark, f"{fresh}/second", f"{fresh}/state", f"{fresh}/two")
+    assert got.where(F.col("timestamp") == newest + 1).count() == 1
+    assert got.count() == table.select("device_id").distinct().count()
+
+
+def test_jobs_go_on_from_their_checkpoint(spark, tiny, fresh):
+    table = load(spark, tiny, devices.TABLE)
+    folder, where = f"{fresh}/tables", {"sink": f"{fresh}/sink", "checkpoint": f"{fresh}/ckpt"}
+    for parity in (0, 1):
+        table.where(F.col("device_id") % 2 == parity).write.mode("append").parquet(f"{folder}/{devices.TABLE}.parquet")
+        got = device_streams.devices_stream_country_co2(spark, folder, **where)
+    want = table.groupBy("cca3").agg(F.count(F.lit(1)), F.sum("c02_level"))
+    assert _counter(got) == _counter(want)
+    with pytest.raises(ValueError, match="both sink and checkpoint"):
+        device_streams.devices_stream_low_battery(spark, folder, sink=f"{fresh}/other")
 
 
 def test_latest_state_stream(spark, tiny, fresh):
