@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 from quarry.functions.parsing import hour_of_12h_clock, parse_date
 from quarry.operators import models
+from quarry.operators.sequences import last_before
 from quarry.operators.summaries import (
     approx_distinct,
     approx_quantiles,
@@ -168,6 +169,25 @@ def units_per_call(raw: DataFrame) -> DataFrame:
     return per_call.groupBy("n_units").agg(F.count(F.lit(1)).alias("n_calls"))
 
 
+def repeat_addresses(prepared: DataFrame, days: int = 30) -> DataFrame:
+    """Addresses with a call at most ``days`` after the one before it: all their calls, the repeats among them
+    and the latest repeat.
+
+    The units sent to a call count once, at its earliest readable date. Of several calls on one date, all but
+    the first are repeats.
+    """
+    calls = prepared.where("Address is not null and CallDate is not null").groupBy("Address", "CallNumber").agg(F.min("CallDate").alias("date"))
+    by_date = calls.groupBy("Address", "date").agg(F.count(F.lit(1)).alias("n"))
+    by_date = last_before(by_date, ["Address"], ["date"], F.col("date"), "before")
+    soon = F.coalesce(F.datediff("date", "before") <= days, F.lit(False)).cast("long")
+    repeats = by_date.withColumn("repeats", F.col("n") - 1 + soon)
+    return repeats.groupBy("Address").agg(
+        F.sum("n").alias("n_calls"),
+        F.sum("repeats").alias("n_repeats"),
+        F.max(F.when(F.col("repeats") > 0, F.col("date"))).alias("last_repeat"),
+    ).where("n_repeats > 0")
+
+
 def hourly_by_type(raw: DataFrame) -> DataFrame:
     """Rows per (CallType, hour of AvailableDtTm on a 12-hour clock with AM/PM)."""
     return raw.groupBy("CallType", hour_of_12h_clock("AvailableDtTm").alias("hour")).agg(
@@ -320,6 +340,11 @@ def calls_units_per_call(spark: SparkSession, root: str) -> DataFrame:
     return units_per_call(raw_calls(spark, root))
 
 
+def calls_repeat_addresses(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Addresses that call again within ``days``, for prevention visits."""
+    return repeat_addresses(calls_prepare(spark, root), days)
+
+
 def calls_hourly_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (CallType, hour of AvailableDtTm on a 12-hour clock with AM/PM)."""
     return hourly_by_type(raw_calls(spark, root))
@@ -437,3 +462,11 @@ SELECT UnitType, count(*) FILTER (WHERE Delay IS NOT NULL AND NumAlarms IS NOT N
             ELSE avg(CAST(Delay AS DOUBLE)) FILTER (WHERE NumAlarms IS NOT NULL) END AS intercept
 FROM fire_calls GROUP BY UnitType
 """
+
+CALLS_REPEAT_ADDRESSES_SQL = f"""
+WITH c AS (SELECT Address, CallNumber, min(CallDate) AS d FROM ({CALLS_PREPARE_SQL}) p
+           WHERE Address IS NOT NULL GROUP BY Address, CallNumber HAVING min(CallDate) IS NOT NULL),
+o AS (SELECT Address, d, d - lag(d) OVER (PARTITION BY Address ORDER BY d) <= 30 AS again FROM c)
+SELECT Address, count(*) AS n_calls, count(*) FILTER (WHERE again) AS n_repeats, max(d) FILTER (WHERE again) AS last_repeat
+FROM o GROUP BY Address HAVING count(*) FILTER (WHERE again) > 0
+"""

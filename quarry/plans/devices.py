@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from quarry.functions.parsing import round_half_up
 from quarry.operators import models
+from quarry.operators.sequences import last_before
 from quarry.operators.summaries import approx_distinct, column_ranges, top_k
 from quarry.sources import files
 from quarry.sources.tables import load
@@ -100,9 +101,9 @@ def distinct_devices(readings: DataFrame) -> DataFrame:
 def battery_trend(readings: DataFrame) -> DataFrame:
     """Per device, over readings with a battery level: their count, the first and last reading time,
     the battery level at each (ties at one time go to the fuller level first, the emptier last) and
-    the drop between them. One aggregation: ``min_by``/``max_by`` over (time, level) pairs."""
+    the drop between them. Time and level are ordered as one number, which Spark aggregates without sorting."""
     with_level = readings.where(F.col("battery_level").isNotNull())
-    order = F.struct(F.col("timestamp"), -F.col("battery_level"))
+    order = F.col("timestamp").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") - F.col("battery_level")
     return with_level.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min("timestamp").alias("first_timestamp"),
@@ -112,6 +113,27 @@ def battery_trend(readings: DataFrame) -> DataFrame:
     ).withColumn("battery_drop", F.col("first_battery") - F.col("last_battery"))
 
 
+def alert_episodes(readings: DataFrame) -> DataFrame:
+    """The unbroken runs of moments in which a device showed red: when each started and ended, its moments,
+    peak CO2 level, and the device's next moment, at which the alert had cleared.
+
+    Readings of a device with the same timestamp are one moment, red if any of them is. A run is told by the
+    last moment that wasn't red before it; the moment that clears the run has the same one before it.
+    """
+    moments = readings.groupBy("device_id", "timestamp").agg(
+        F.bool_or(F.col("lcd") == "red").alias("red"), F.max("c02_level").alias("peak")
+    ).withColumn("red", F.coalesce("red", F.lit(False)))
+    red, time = F.col("red"), F.col("timestamp")
+    runs = last_before(moments, ["device_id"], ["timestamp"], F.when(~red, time), "calm_at")
+    return runs.groupBy("device_id", "calm_at").agg(
+        F.min(F.when(red, time)).alias("started"),
+        F.max(F.when(red, time)).alias("ended"),
+        F.count_if(red).alias("n_moments"),
+        F.max(F.when(red, F.col("peak"))).alias("peak_c02_level"),
+        F.max(F.when(~red, time)).alias("cleared"),
+    ).where("n_moments > 0").drop("calm_at")
+
+
 def anomaly_clusters(readings: DataFrame, k: int = 5, quantile: float = 0.99, factor: float = 3.0) -> DataFrame:
     """Flag devices whose readings sit unusually far from the fleet's typical sensor patterns.
 
@@ -183,6 +205,11 @@ def devices_battery_trend(spark: SparkSession, root: str) -> DataFrame:
     return battery_trend(load(spark, root, TABLE))
 
 
+def devices_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """The periods during which each device kept showing red."""
+    return alert_episodes(load(spark, root, TABLE))
+
+
 def devices_anomaly_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Flag devices whose readings sit unusually far from the fleet's typical sensor patterns."""
     return anomaly_clusters(load(spark, root, TABLE))
@@ -231,3 +258,17 @@ SELECT device_id, count(*) AS n_readings, min(timestamp) AS first_timestamp, max
        max(battery_level) FILTER (WHERE from_first = 1) - max(battery_level) FILTER (WHERE from_last = 1) AS battery_drop
 FROM r GROUP BY device_id
 """
+
+DEVICES_ALERT_EPISODES_SQL = """
+WITH moments AS (
+  SELECT device_id, timestamp, coalesce(bool_or(lcd = 'red'), false) AS red, max(c02_level) AS peak
+  FROM device_readings GROUP BY device_id, timestamp),
+numbered AS (
+  SELECT *, lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp) AS following,
+         row_number() OVER (PARTITION BY device_id ORDER BY timestamp)
+         - row_number() OVER (PARTITION BY device_id, red ORDER BY timestamp) AS run
+  FROM moments)
+SELECT device_id, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS n_moments, max(peak) AS peak_c02_level,
+       CASE WHEN count(following) = count(*) THEN max(following) END AS cleared
+FROM numbered WHERE red GROUP BY device_id, run
+"""

@@ -88,6 +88,21 @@ def current_salary_by_title(titles: DataFrame, salaries: DataFrame) -> DataFrame
     )
 
 
+def pay_title_history(salaries: DataFrame, titles: DataFrame) -> DataFrame:
+    """What each employee earned under which title, and when: every salary with every title in force on a common day.
+
+    Periods run up to, not including, their end. A title without an end is in force from its start on.
+    """
+    pay, held = salaries.alias("pay"), titles.alias("held")
+    return pay.join(held, "emp_no").select(
+        "emp_no",
+        "title",
+        "salary",
+        F.greatest("pay.from_date", "held.from_date").alias("valid_from"),
+        F.least("pay.to_date", "held.to_date").alias("valid_to"),  # skips a missing end
+    ).where("valid_from < valid_to")
+
+
 def salary_by_year(salaries: DataFrame) -> DataFrame:
     """Per calendar year of from_date: salary rows started, their mean and maximum."""
     return salaries.groupBy(F.year("from_date").alias("year")).agg(
@@ -143,8 +158,9 @@ def publish_leavers(status: DataFrame, store: TableStore) -> DataFrame:
         store.write(first, name, mode="overwrite")
     try:
         store.write(first, LEAVER_TABLES[-1], mode="errorifexists")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if "already exists" not in str(error):
+            raise
     else:
         raise RuntimeError(f"create-only write to existing table {LEAVER_TABLES[-1]} did not fail")
     return store.read(LEAVER_TABLES[-1])
@@ -255,6 +271,11 @@ def staff_current_salary_by_title(spark: SparkSession, root: str) -> DataFrame:
     return current_salary_by_title(load(spark, root, "titles"), load(spark, root, "salaries"))
 
 
+def staff_pay_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """One timeline of every employee's salaries and titles."""
+    return pay_title_history(load(spark, root, "salaries"), load(spark, root, "titles"))
+
+
 def staff_salary_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar year of from_date: salary rows started, their mean and maximum."""
     return salary_by_year(load(spark, root, "salaries"))
@@ -322,3 +343,11 @@ FROM (VALUES (1, 'emp_no', 'bigint'), (2, 'birth_date', 'date'), (3, 'first_name
      (SELECT count(*) AS n_rows FROM employees) AS n
 ORDER BY c.pos
 """
+
+STAFF_PAY_TITLE_HISTORY_SQL = """
+SELECT s.emp_no, t.title, s.salary, greatest(s.from_date, t.from_date) AS valid_from,
+       CASE WHEN t.to_date IS NULL OR s.to_date < t.to_date THEN s.to_date ELSE t.to_date END AS valid_to
+FROM salaries s JOIN titles t ON s.emp_no = t.emp_no
+WHERE s.from_date < s.to_date AND (t.to_date IS NULL OR t.from_date < t.to_date)
+  AND t.from_date < s.to_date AND (t.to_date IS NULL OR s.from_date < t.to_date)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions.parsing import parse_timestamp
+from quarry.operators.sequences import last_before
 from quarry.operators.summaries import approx_distinct, distinct_rows
 from quarry.sources import files
 from quarry.sources.catalog import sql_over_view
@@ -131,6 +132,21 @@ def dedup(trips: DataFrame) -> DataFrame:
     return distinct_rows(trips)
 
 
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Station pairs between which bikes were moved: a bike starts a trip elsewhere than its last one ended.
+
+    Copies of a trip count once; trips without a readable start time are left out.
+    """
+    # Year first, so that the text sorts by time whatever the session's time zone.
+    started = F.concat(*(F.substring("starttime", start, length) for start, length in ((7, 4), (1, 2), (4, 2), (12, 5))))
+    ridden = trips.where(_valid_start()).select("trip_id", "bikeid", started.alias("started"), "from_station_id", "to_station_id")
+    ridden = ridden.dropDuplicates(["trip_id"])
+    moves = last_before(ridden, ["bikeid"], ["started", "trip_id"], F.col("to_station_id"), "left_at")
+    moves = moves.where("left_at != from_station_id").withColumnRenamed("from_station_id", "found_at")
+    per_bike = moves.groupBy("left_at", "found_at", "bikeid").agg(F.count(F.lit(1)).alias("n"))
+    return per_bike.groupBy("left_at", "found_at").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_bikes"))
+
+
 def distinct_bikes(trips: DataFrame) -> DataFrame:
     """Approximate distinct bikes leaving each station (HyperLogLog++, about 2 % error)."""
     return trips.groupBy("from_station_id").agg(approx_distinct("bikeid").alias("approx_bikes"))
@@ -174,6 +190,11 @@ def trips_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup(load(spark, root, TABLE))
 
 
+def trips_bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Between which stations the operator moves bikes."""
+    return bike_relocations(load(spark, root, TABLE))
+
+
 def trips_distinct_bikes_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct bikes leaving each station (HyperLogLog++, about 2 % error)."""
     return distinct_bikes(load(spark, root, TABLE))
@@ -213,3 +234,13 @@ SELECT usertype, CAST(hour(try_strptime(starttime, '%m/%d/%Y %H:%M')) AS INTEGER
        count(*) AS n_trips, avg(tripduration) AS avg_duration
 FROM bike_trips GROUP BY 1, 2
 """
+
+TRIPS_BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, bikeid, try_strptime(starttime, '%m/%d/%Y %H:%M') AS started, from_station_id, to_station_id
+           FROM bike_trips),
+m AS (SELECT bikeid, from_station_id AS found_at,
+             lag(to_station_id) OVER (PARTITION BY bikeid ORDER BY started, trip_id) AS left_at
+      FROM t WHERE started IS NOT NULL)
+SELECT left_at, found_at, count(*) AS n_moves, count(DISTINCT bikeid) AS n_bikes
+FROM m WHERE left_at <> found_at GROUP BY left_at, found_at
+"""

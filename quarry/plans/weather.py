@@ -9,9 +9,7 @@ skew a task.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.fixed_width import WEATHER_LAYOUT, WEATHER_RECORD_LENGTH, decode_fixed_width
@@ -19,7 +17,7 @@ from quarry.operators import models
 from quarry.operators.summaries import approx_quantiles, top_k
 from quarry.session import fresh_dir
 from quarry.sources import files
-from quarry.sources.object_store import is_object_store
+from quarry.sources.object_store import require_store_settings
 from quarry.sources.tables import load, table_path
 
 TABLE = "weather_lines"
@@ -103,19 +101,44 @@ def station_monthly_means(decoded: DataFrame) -> DataFrame:
 
 def station_extremes(decoded: DataFrame) -> DataFrame:
     """Per station and year: valid readings, the highest and lowest valid temperature, and the
-    earliest date each was reached. One aggregation; ``min_by`` over (temperature, date) pairs picks
-    the date without a join back to the readings."""
+    earliest date each was reached. Readings are first reduced to one row a day, so the dates are picked from
+    few rows and without a join back to the readings."""
     valid = valid_temperatures(decoded).where(F.col("ObservationDate").isNotNull())
     temp, date = F.col("AirTemperature"), F.col("ObservationDate")
-    return valid.groupBy("WeatherStation", F.year(date).alias("Year")).agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.max(temp).alias("max_temperature"),
-        F.min_by(date, F.struct(-temp, date)).alias("max_date"),
-        F.min(temp).alias("min_temperature"),
-        F.min_by(date, F.struct(temp, date)).alias("min_date"),
+    days = valid.groupBy("WeatherStation", date).agg(F.count(F.lit(1)).alias("n"), F.max(temp).alias("high"), F.min(temp).alias("low"))
+    return days.groupBy("WeatherStation", F.year(date).alias("Year")).agg(
+        F.sum("n").alias("n_obs"),
+        F.max("high").alias("max_temperature"),
+        F.min_by(date, F.struct(-F.col("high"), date)).alias("max_date"),
+        F.min("low").alias("min_temperature"),
+        F.min_by(date, F.struct(F.col("low"), date)).alias("min_date"),
     )
 
 
+def daily_summary(lines: DataFrame) -> DataFrame:
+    """Per station and day: records, temperature range and mean, mean dew point, pressure and visibility.
+
+    Repeated lines count once; lines cut short or without a date are left out. Readings that are placeholders
+    or implausible don't count, and a measure without any is NULL.
+    """
+    whole = dedup_lines(lines.where(F.length("value") >= WEATHER_RECORD_LENGTH))
+    temp = F.when(F.col("AirTemperature").between(VALID_LOW, VALID_HIGH), F.col("AirTemperature"))
+
+    def known(name: str, placeholder: float) -> Column:
+        value = F.col(name).cast("double")
+        return F.when(value != placeholder, value)
+
+    return decode(whole).where("ObservationDate is not null").groupBy("WeatherStation", "WBAN", "ObservationDate").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.min(temp).alias("min_temperature"),
+        F.max(temp).alias("max_temperature"),
+        F.avg(temp).alias("mean_temperature"),
+        F.avg(known("DewPoint", 9999) / 10).alias("mean_dew_point"),
+        F.avg(known("AtmosphericPressure", 9999.9)).alias("mean_pressure"),
+        F.avg(known("VisibilityDistance", 999999)).alias("mean_visibility"),
+    ).withColumn("Year", F.year("ObservationDate"))
+
+
 def station_gaps(decoded: DataFrame) -> DataFrame:
     """Per station: days with a record, and the longest run of missing days between two recorded
     days with its first missing day (earliest run on ties; 0 and NULL when there is none).
@@ -308,6 +331,12 @@ def weather_station_extremes(spark: SparkSession, root: str) -> DataFrame:
     return station_extremes(weather_decode(spark, root))
 
 
+def weather_daily_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The daily climate table of all stations, stored by year in ``out`` (replaced) and read back."""
+    daily = daily_summary(load(spark, root, TABLE)).repartition("Year", "WeatherStation")
+    return files.sink_parquet(daily, out or fresh_dir(spark, "weather-daily"), partition_by=("Year",))
+
+
 def weather_station_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station: recorded days and the longest run of missing days between recorded days."""
     return station_gaps(weather_decode(spark, root))
@@ -336,6 +365,7 @@ def object_store_roundtrip(spark: SparkSession, lines_uri: str, out_uri: str, li
 
     For ``s3a://`` locations the session must carry ``quarry.sources.object_store.s3a_settings``.
     """
+    require_store_settings(spark, lines_uri, out_uri)
     if lines_format == "text":
         lines = files.scan_text(spark, lines_uri)
     else:
@@ -345,11 +375,7 @@ def object_store_roundtrip(spark: SparkSession, lines_uri: str, out_uri: str, li
 
 def weather_object_store_io(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode the record lines at ``root`` and round-trip them through a store location."""
-    src = table_path(root, TABLE)
-    if not is_object_store(src) and "://" not in src and not src.startswith("file:"):
-        src = "file://" + os.path.abspath(src)
-    dst = out or fresh_dir(spark, "weather-store")
-    return object_store_roundtrip(spark, src, dst, lines_format="parquet")
+    return object_store_roundtrip(spark, table_path(root, TABLE), out or fresh_dir(spark, "weather-store"), lines_format="parquet")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
@@ -462,3 +488,16 @@ SELECT r.WeatherStation, r.n_days, r.longest_gap_days,
           WHERE g.WeatherStation = r.WeatherStation AND g.missing = r.longest_gap_days) END AS gap_start
 FROM r
 """
+
+WEATHER_DAILY_SUMMARY_SQL = f"""
+SELECT WeatherStation, WBAN, ObservationDate, count(*) AS n_records,
+       min(AirTemperature) FILTER (WHERE AirTemperature BETWEEN -90 AND 60) AS min_temperature,
+       max(AirTemperature) FILTER (WHERE AirTemperature BETWEEN -90 AND 60) AS max_temperature,
+       avg(AirTemperature) FILTER (WHERE AirTemperature BETWEEN -90 AND 60) AS mean_temperature,
+       avg(CAST(DewPoint AS DOUBLE) / 10) FILTER (WHERE DewPoint <> 9999) AS mean_dew_point,
+       avg(AtmosphericPressure) FILTER (WHERE AtmosphericPressure <> 9999.9) AS mean_pressure,
+       avg(VisibilityDistance) FILTER (WHERE VisibilityDistance <> 999999) AS mean_visibility,
+       CAST(year(ObservationDate) AS INTEGER) AS Year
+FROM ({WEATHER_DECODE_SQL.replace("FROM weather_lines", "FROM (SELECT DISTINCT value FROM weather_lines WHERE length(value) >= 105) w")}) d
+WHERE ObservationDate IS NOT NULL GROUP BY WeatherStation, WBAN, ObservationDate
+"""

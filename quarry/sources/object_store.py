@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
+from pyspark.sql import SparkSession
+
 # Credential provider that reads AWS_ACCESS_KEY_ID / AWS_SECRET_ACCESS_KEY from the environment.
 ENVIRONMENT_CREDENTIALS = "software.amazon.awssdk.auth.credentials.EnvironmentVariableCredentialsProvider"
 
@@ -44,3 +46,11 @@ def s3a_settings(
 def is_object_store(uri: str) -> bool:
     """True for ``s3a://`` (and ``s3://``) locations."""
     return urlparse(uri).scheme in ("s3a", "s3")
+
+
+def require_store_settings(spark: SparkSession, *uris: str) -> None:
+    """Raise when one of ``uris`` is in an object store and the session lacks a setting of ``s3a_settings``."""
+    if any(is_object_store(uri) for uri in uris):
+        missing = [key for key in s3a_settings("") if spark.conf.get(key, None) is None]
+        if missing:
+            raise RuntimeError(f"start the session with s3a_settings(endpoint); missing: {', '.join(missing)}")

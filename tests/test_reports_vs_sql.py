@@ -93,6 +93,11 @@ CASES = {
     "weather_station_extremes": (weather.weather_station_extremes, weather.WEATHER_STATION_EXTREMES_SQL, False),
     "trips_hourly_profile": (trips.trips_hourly_profile, trips.TRIPS_HOURLY_PROFILE_SQL, False),
     "weather_station_gaps": (weather.weather_station_gaps, weather.WEATHER_STATION_GAPS_SQL, False),
+    "devices_alert_episodes": (devices.devices_alert_episodes, devices.DEVICES_ALERT_EPISODES_SQL, False),
+    "calls_repeat_addresses": (calls.calls_repeat_addresses, calls.CALLS_REPEAT_ADDRESSES_SQL, False),
+    "trips_bike_relocations": (trips.trips_bike_relocations, trips.TRIPS_BIKE_RELOCATIONS_SQL, False),
+    "weather_daily_summary": (weather.weather_daily_summary, weather.WEATHER_DAILY_SUMMARY_SQL, False),
+    "staff_pay_title_history": (staff.staff_pay_title_history, staff.STAFF_PAY_TITLE_HISTORY_SQL, False),
     "devices_battery_trend": (devices.devices_battery_trend, devices.DEVICES_BATTERY_TREND_SQL, False),
 }
 
