@@ -19,26 +19,6 @@ def _c(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``n_rows``: the rows of ``df`` (for a grouped frame, its groups)."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def group_count(df: DataFrame, keys: Sequence[ColumnOrName], name: str = "count") -> DataFrame:
-    """Rows per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def group_sum(df: DataFrame, keys: Sequence[ColumnOrName], col: str, name: str | None = None) -> DataFrame:
-    """Sum per key (integers widen to bigint); NULL values skipped, NULL when all are NULL."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(name or f"sum({col})"))
-
-
-def group_avg(df: DataFrame, keys: Sequence[ColumnOrName], col: str, name: str | None = None) -> DataFrame:
-    """Mean per key as a double; NULL values skipped."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(name or f"avg({col})"))
-
-
 def column_ranges(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """One row: ``min_<label>`` and ``max_<label>`` for each ``label -> column`` in ``cols``."""
     exprs = []

@@ -79,13 +79,6 @@ CALLS_SCHEMA = StructType(
 # ---------------------------------------------------------------- transforms
 
 
-def read_calls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw calls under the declared schema, bound by position: a header CSV export or Parquet."""
-    if fmt == "csv":
-        return files.scan_csv(spark, path, schema=CALLS_SCHEMA)
-    return files.bind_by_position(spark.read.format(fmt).load(path), CALLS_SCHEMA)
-
-
 def prepare(raw: DataFrame) -> DataFrame:
     """``CallDate`` as a date (strict ``MM/dd/yyyy``, else NULL) and ``Year`` appended last."""
     parsed = parse_date("CallDate", CALL_DATE_FORMAT)

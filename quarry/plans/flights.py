@@ -16,7 +16,7 @@ from quarry.operators import graph, models
 from quarry.operators.summaries import approx_quantiles, distinct_rows, top_k
 from quarry.session import fresh_dir
 from quarry.sources import files
-from quarry.sources.catalog import catalog_columns, publish_view, sql_over_view
+from quarry.sources.catalog import catalog_columns, publish_view, sql_over_view, sql_text
 from quarry.sources.tables import load
 
 TABLE = "flight_delays"
@@ -36,10 +36,6 @@ FLIGHTS_SCHEMA = StructType(
 DELAYED_MINUTES = 15
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _two_digit(text: Column, lo: int, hi: int) -> Column:
     """The integer of a two-character slice when it is two digits within [lo, hi], else NULL."""
     value = text.try_cast("int")
@@ -90,7 +86,7 @@ def route_delays_sql(
         flights,
         view,
         f"SELECT date, delay, origin, destination FROM {view} "
-        f"WHERE origin = {_sql_text(origin)} AND destination = {_sql_text(destination)} AND delay > {int(above)} "
+        f"WHERE origin = {sql_text(origin)} AND destination = {sql_text(destination)} AND delay > {int(above)} "
         f"ORDER BY delay DESC, date{limit}",
     )
 
@@ -206,6 +202,21 @@ def routes(flights: DataFrame) -> DataFrame:
     return flights.select(F.col("origin").alias("src"), F.col("destination").alias("dst")).distinct()
 
 
+def airport_delay_propagation(departures: DataFrame, arrivals: DataFrame, year: int = 2000) -> DataFrame:
+    """Per airport and hour with departures: their number and mean delay, beside those of the flights that
+    arrived there in the hour before. Times are ``MMddHHmm`` of ``year``; rows without a real one are left out."""
+
+    def by_hour(flights: DataFrame, airport: str, number: str, mean: str) -> DataFrame:
+        hour = month_day_time(F.concat(F.substring("date", 1, 6), F.lit("00")), year)
+        timed = flights.where(month_day_time("date", year).isNotNull())
+        return timed.groupBy(F.col(airport).alias("airport"), hour.alias("hour_start")).agg(F.count(F.lit(1)).alias(number), F.avg("delay").alias(mean))
+
+    left = by_hour(departures, "origin", "n_departures", "avg_departure_delay")
+    came = by_hour(arrivals, "destination", "n_arrivals", "avg_arrival_delay")
+    came = came.withColumn("hour_start", F.col("hour_start") + F.expr("INTERVAL 1 HOUR"))
+    return left.join(came, ["airport", "hour_start"], "left").fillna(0, ["n_arrivals"])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -311,6 +322,11 @@ def flights_dedup(spark: SparkSession, root: str) -> DataFrame:
     return distinct_rows(flights_table(spark, root))
 
 
+def flights_airport_delay_propagation(spark: SparkSession, root: str, year: int = 2000) -> DataFrame:
+    """Whether an airport's departures run late after late arrivals, by hour."""
+    return airport_delay_propagation(load(spark, root, "flight_delays"), load(spark, root, "flight_arrivals"), year)
+
+
 def flights_busiest_hours(spark: SparkSession, root: str) -> DataFrame:
     """Departures per (origin, hour of day from the date text)."""
     return busiest_hours(flights_table(spark, root))
@@ -429,3 +445,16 @@ SELECT *, lag(avg_delay) OVER (PARTITION BY origin, destination ORDER BY month)
        avg_delay - lag(avg_delay) OVER (PARTITION BY origin, destination ORDER BY month) AS delay_change
 FROM m
 """
+
+FLIGHTS_AIRPORT_DELAY_PROPAGATION_SQL = """
+WITH d AS (SELECT origin AS airport, delay, CASE WHEN regexp_matches(date, '^[0-9]{8}$') THEN try_strptime('2000' || date, '%Y%m%d%H%M') END AS clock
+           FROM flight_delays),
+a AS (SELECT destination AS airport, delay, CASE WHEN regexp_matches(date, '^[0-9]{8}$') THEN try_strptime('2000' || date, '%Y%m%d%H%M') END AS clock
+      FROM flight_arrivals),
+dh AS (SELECT airport, date_trunc('hour', clock) AS hour_start, count(*) AS n, avg(delay) AS mean FROM d WHERE clock IS NOT NULL GROUP BY ALL),
+ah AS (SELECT airport, date_trunc('hour', clock) + INTERVAL 1 HOUR AS hour_start, count(*) AS n, avg(delay) AS mean
+       FROM a WHERE clock IS NOT NULL GROUP BY ALL)
+SELECT dh.airport, dh.hour_start, dh.n AS n_departures, dh.mean AS avg_departure_delay, coalesce(ah.n, 0) AS n_arrivals,
+       ah.mean AS avg_arrival_delay
+FROM dh LEFT JOIN ah ON dh.airport = ah.airport AND dh.hour_start = ah.hour_start
+"""

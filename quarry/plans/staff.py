@@ -191,9 +191,13 @@ def staff_table(
     return load(spark, root, name)
 
 
-def title_rows_query(title: str) -> str:
-    """SQL that selects one title's rows inside the database (the title as a quoted literal)."""
-    quoted = title.replace("'", "''")
+def title_rows_query(title: str, backslash_escapes: bool = False) -> str:
+    """SQL that selects one title's rows inside the database (the title as a quoted literal).
+
+    ``backslash_escapes`` is for databases such as MySQL that read a backslash in a literal as an escape.
+    """
+    quoted = title.replace("\\", "\\\\") if backslash_escapes else title
+    quoted = quoted.replace("'", "''")
     return f"SELECT emp_no, title, from_date, to_date FROM titles WHERE title = '{quoted}'"
 
 
@@ -201,7 +205,7 @@ def titles_of(spark: SparkSession, root: str, title: str, conn: JdbcConnection |
     """The titles rows of one title; with ``conn`` the database evaluates the title filter, otherwise
     the filter is pushed into the Parquet scan."""
     if conn is not None:
-        return scan_jdbc_query(spark, conn, title_rows_query(title))
+        return scan_jdbc_query(spark, conn, title_rows_query(title, conn.url.startswith(("jdbc:mysql", "jdbc:mariadb"))))
     return load(spark, root, "titles").where(F.col("title") == title)
 
 

@@ -6,7 +6,7 @@ delivered unless they say otherwise, and ``dedup`` removes the copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -14,7 +14,7 @@ from quarry.functions.parsing import parse_timestamp
 from quarry.operators.sequences import last_before
 from quarry.operators.summaries import approx_distinct, distinct_rows
 from quarry.sources import files
-from quarry.sources.catalog import sql_over_view
+from quarry.sources.catalog import sql_over_view, sql_text
 from quarry.sources.tables import load
 
 TABLE = "bike_trips"
@@ -77,15 +77,11 @@ def top_destinations(trips: DataFrame, gender: str = "Female", k: int | None = N
         trips.select("gender", "to_station_name"),
         "trips_by_gender",
         "SELECT gender, to_station_name, count(*) AS count FROM trips_by_gender "
-        f"WHERE gender = {_sql_text(gender)} GROUP BY gender, to_station_name "
+        f"WHERE gender = {sql_text(gender)} GROUP BY gender, to_station_name "
         f"ORDER BY count DESC, to_station_name ASC{limit}",
     )
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _valid_start() -> Column:
     return parse_timestamp("starttime", TRIP_TIME_FORMAT).isNotNull()
 
@@ -132,15 +128,37 @@ def dedup(trips: DataFrame) -> DataFrame:
     return distinct_rows(trips)
 
 
+def _sortable(time: str) -> Column:
+    """Trip time text with the year first, which sorts by time in any session time zone; NULL if it isn't a time."""
+    parts = (F.substring(time, start, length) for start, length in ((7, 4), (1, 2), (4, 2), (12, 5)))
+    return F.when(parse_timestamp(time, TRIP_TIME_FORMAT).isNotNull(), F.concat(*parts))
+
+
+def station_stock(trips: DataFrame) -> DataFrame:
+    """Per station and day: bikes taken and brought, and the bikes needed at midnight so that none taken is missing.
+
+    Copies of a trip count once. Within a minute bikes are taken before any is brought. Bikes are first counted
+    by minute, so the running counts see at most 1,440 rows for a station's day.
+    """
+    once = trips.dropDuplicates(["trip_id"])
+    taken = once.select(F.col("from_station_id").alias("station_id"), _sortable("starttime").alias("at"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+    brought = once.select(F.col("to_station_id").alias("station_id"), _sortable("stoptime").alias("at"), F.lit(0).alias("out"), F.lit(1).alias("in"))
+    minutes = taken.union(brought).where("at is not null").groupBy("station_id", "at").agg(F.sum("out").alias("out"), F.sum("in").alias("in"))
+    day = F.to_date(F.substring("at", 1, 8), "yyyyMMdd")
+    so_far = Window.partitionBy("station_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    missing = F.sum("out").over(so_far) - F.sum("in").over(so_far) + F.col("in")
+    return minutes.withColumn("day", day).withColumn("missing", missing).groupBy("station_id", "day").agg(
+        F.sum("out").alias("n_out"), F.sum("in").alias("n_in"), F.greatest(F.max("missing"), F.lit(0)).alias("bikes_needed")
+    )
+
+
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Station pairs between which bikes were moved: a bike starts a trip elsewhere than its last one ended.
 
     Copies of a trip count once; trips without a readable start time are left out.
     """
-    # Year first, so that the text sorts by time whatever the session's time zone.
-    started = F.concat(*(F.substring("starttime", start, length) for start, length in ((7, 4), (1, 2), (4, 2), (12, 5))))
-    ridden = trips.where(_valid_start()).select("trip_id", "bikeid", started.alias("started"), "from_station_id", "to_station_id")
-    ridden = ridden.dropDuplicates(["trip_id"])
+    ridden = trips.select("trip_id", "bikeid", _sortable("starttime").alias("started"), "from_station_id", "to_station_id")
+    ridden = ridden.where("started is not null").dropDuplicates(["trip_id"])
     moves = last_before(ridden, ["bikeid"], ["started", "trip_id"], F.col("to_station_id"), "left_at")
     moves = moves.where("left_at != from_station_id").withColumnRenamed("from_station_id", "found_at")
     per_bike = moves.groupBy("left_at", "found_at", "bikeid").agg(F.count(F.lit(1)).alias("n"))
@@ -190,6 +208,11 @@ def trips_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup(load(spark, root, TABLE))
 
 
+def trips_station_stock(spark: SparkSession, root: str) -> DataFrame:
+    """How many bikes each station must hold at the start of each day so that no rider finds it empty."""
+    return station_stock(load(spark, root, TABLE))
+
+
 def trips_bike_relocations(spark: SparkSession, root: str) -> DataFrame:
     """Between which stations the operator moves bikes."""
     return bike_relocations(load(spark, root, TABLE))
@@ -244,3 +267,15 @@ m AS (SELECT bikeid, from_station_id AS found_at,
 SELECT left_at, found_at, count(*) AS n_moves, count(DISTINCT bikeid) AS n_bikes
 FROM m WHERE left_at <> found_at GROUP BY left_at, found_at
 """
+
+TRIPS_STATION_STOCK_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, from_station_id, to_station_id, try_strptime(starttime, '%m/%d/%Y %H:%M') AS started,
+                  try_strptime(stoptime, '%m/%d/%Y %H:%M') AS stopped FROM bike_trips),
+e AS (SELECT from_station_id AS station_id, started AS clock, 0 AS brought FROM t WHERE started IS NOT NULL
+      UNION ALL SELECT to_station_id, stopped, 1 FROM t WHERE stopped IS NOT NULL),
+r AS (SELECT *, sum(1 - 2 * brought) OVER (PARTITION BY station_id, CAST(clock AS DATE) ORDER BY clock, brought
+                                          ROWS UNBOUNDED PRECEDING) AS missing FROM e)
+SELECT station_id, CAST(clock AS DATE) AS day, count(*) FILTER (WHERE brought = 0) AS n_out,
+       count(*) FILTER (WHERE brought = 1) AS n_in, CAST(greatest(max(missing), 0) AS BIGINT) AS bikes_needed
+FROM r GROUP BY 1, 2
+"""

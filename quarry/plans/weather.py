@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.fixed_width import WEATHER_LAYOUT, WEATHER_RECORD_LENGTH, decode_fixed_width
 from quarry.operators import models
 from quarry.operators.summaries import approx_quantiles, top_k
-from quarry.session import fresh_dir
+from quarry.session import ensure_checkpoint_dir, fresh_dir
 from quarry.sources import files
 from quarry.sources.object_store import require_store_settings
 from quarry.sources.tables import load, table_path
@@ -26,6 +26,7 @@ TABLE = "weather_lines"
 # are treated as invalid by the "valid" reports.
 VALID_LOW = -90.0
 VALID_HIGH = 60.0
+EARTH_KM = 6371.0
 
 # ---------------------------------------------------------------- transforms
 
@@ -139,6 +140,41 @@ def daily_summary(lines: DataFrame) -> DataFrame:
     ).withColumn("Year", F.year("ObservationDate"))
 
 
+def neighbor_check(lines: DataFrame, km: float = 300) -> DataFrame:
+    """Each station's daily mean temperature beside the mean of the stations within ``km``, to find faulty sensors.
+
+    Stations are placed in space in cubes with edges of ``km`` and compared with those in the 27 cubes around
+    them, so neither the poles nor the date line are special and no station meets all others.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    station = ["WeatherStation", "WBAN"]
+    used = valid_temperatures(decode(dedup_lines(lines.where(F.length("value") >= WEATHER_RECORD_LENGTH)))).where(
+        F.col("ObservationDate").isNotNull() & F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180)
+    )
+    sums = [F.sum(c).alias(c) for c in ("AirTemperature", "Latitude", "Longitude")]
+    daily = used.groupBy(*station, "ObservationDate").agg(F.count(F.lit(1)).alias("n"), *sums)
+    daily = daily.withColumn("mean_temperature", F.col("AirTemperature") / F.col("n")).checkpoint()
+
+    where = daily.groupBy(*station).agg(*(F.radians(F.sum(c) / F.sum("n")).alias(c) for c in ("Latitude", "Longitude")))
+    lat, lon = F.col("Latitude"), F.col("Longitude")
+    xyz = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    placed = where.select(F.struct(*station).alias("id"), lat, lon, *(F.floor(EARTH_KM * v / km).alias(c) for c, v in zip("xyz", xyz)))
+    around = placed.select(F.col("id").alias("other"), lat.alias("lat"), lon.alias("lon"), *"xyz")
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
+    half_chord = F.sin((lat - F.col("lat")) / 2) ** 2 + F.cos(lat) * F.cos("lat") * F.sin((lon - F.col("lon")) / 2) ** 2
+    near = 2 * EARTH_KM * F.asin(F.least(F.sqrt(half_chord), F.lit(1.0))) <= km
+    pairs = placed.join(around, list("xyz")).where(near & (F.col("id") != F.col("other"))).select("id", "other")
+
+    means = daily.select(F.struct(*station).alias("id"), "ObservationDate", "mean_temperature")
+    theirs = pairs.join(means.withColumnRenamed("id", "other"), "other").groupBy("id", "ObservationDate").agg(
+        F.count(F.lit(1)).alias("n_neighbors"), F.avg("mean_temperature").alias("neighbor_temperature")
+    )
+    return means.join(theirs, ["id", "ObservationDate"]).select(
+        "id.*", "ObservationDate", "mean_temperature", "n_neighbors", "neighbor_temperature"
+    )
+
+
 def station_gaps(decoded: DataFrame) -> DataFrame:
     """Per station: days with a record, and the longest run of missing days between two recorded
     days with its first missing day (earliest run on ties; 0 and NULL when there is none).
@@ -337,6 +373,11 @@ def weather_daily_summary(spark: SparkSession, root: str, out: str | None = None
     return files.sink_parquet(daily, out or fresh_dir(spark, "weather-daily"), partition_by=("Year",))
 
 
+def weather_neighbor_check(spark: SparkSession, root: str, km: float = 300) -> DataFrame:
+    """Each station's daily mean temperature beside that of the stations around it."""
+    return neighbor_check(load(spark, root, TABLE), km)
+
+
 def weather_station_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station: recorded days and the longest run of missing days between recorded days."""
     return station_gaps(weather_decode(spark, root))
@@ -501,3 +542,21 @@ SELECT WeatherStation, WBAN, ObservationDate, count(*) AS n_records,
 FROM ({WEATHER_DECODE_SQL.replace("FROM weather_lines", "FROM (SELECT DISTINCT value FROM weather_lines WHERE length(value) >= 105) w")}) d
 WHERE ObservationDate IS NOT NULL GROUP BY WeatherStation, WBAN, ObservationDate
 """
+
+WEATHER_NEIGHBOR_CHECK_SQL = f"""
+WITH used AS (
+  SELECT * FROM ({WEATHER_DECODE_SQL.replace("FROM weather_lines", "FROM (SELECT DISTINCT value FROM weather_lines WHERE length(value) >= 105) w")}) d
+  WHERE ObservationDate IS NOT NULL AND AirTemperature BETWEEN -90 AND 60
+    AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180),
+station AS (SELECT WeatherStation, WBAN, radians(avg(Latitude)) AS lat, radians(avg(Longitude)) AS lon FROM used GROUP BY ALL),
+daily AS (SELECT WeatherStation, WBAN, ObservationDate, avg(AirTemperature) AS mean_temperature FROM used GROUP BY ALL),
+near AS (
+  SELECT a.WeatherStation, a.WBAN, b.WeatherStation AS other, b.WBAN AS other_wban FROM station a JOIN station b
+  ON (a.WeatherStation <> b.WeatherStation OR a.WBAN <> b.WBAN)
+  AND 2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 300)
+SELECT d.WeatherStation, d.WBAN, d.ObservationDate, d.mean_temperature, count(*) AS n_neighbors,
+       avg(o.mean_temperature) AS neighbor_temperature
+FROM daily d JOIN near n USING (WeatherStation, WBAN)
+JOIN daily o ON o.WeatherStation = n.other AND o.WBAN = n.other_wban AND o.ObservationDate = d.ObservationDate
+GROUP BY ALL
+"""

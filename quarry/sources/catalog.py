@@ -61,3 +61,8 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
     """Create (if absent) a catalog database whose managed tables live under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def sql_text(value: str) -> str:
+    """A text value as a literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

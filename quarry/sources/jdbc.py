@@ -11,7 +11,6 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -117,8 +116,3 @@ def sink_jdbc(
     """``write_jdbc``, then the table read back."""
     write_jdbc(df, conn, table, mode, batch_size, column_types)
     return scan_jdbc_table(df.sparkSession, conn, table)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """Rows of a table as a one-row DataFrame ``n_rows``."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))

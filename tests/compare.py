@@ -15,6 +15,7 @@ TABLES = (
     "fire_calls",
     "device_readings",
     "flight_delays",
+    "flight_arrivals",
     "employees",
     "salaries",
     "titles",

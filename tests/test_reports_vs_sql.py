@@ -98,6 +98,9 @@ CASES = {
     "trips_bike_relocations": (trips.trips_bike_relocations, trips.TRIPS_BIKE_RELOCATIONS_SQL, False),
     "weather_daily_summary": (weather.weather_daily_summary, weather.WEATHER_DAILY_SUMMARY_SQL, False),
     "staff_pay_title_history": (staff.staff_pay_title_history, staff.STAFF_PAY_TITLE_HISTORY_SQL, False),
+    "trips_station_stock": (trips.trips_station_stock, trips.TRIPS_STATION_STOCK_SQL, False),
+    "weather_neighbor_check": (weather.weather_neighbor_check, weather.WEATHER_NEIGHBOR_CHECK_SQL, False),
+    "flights_airport_delay_propagation": (flights.flights_airport_delay_propagation, flights.FLIGHTS_AIRPORT_DELAY_PROPAGATION_SQL, False),
     "devices_battery_trend": (devices.devices_battery_trend, devices.DEVICES_BATTERY_TREND_SQL, False),
 }
 

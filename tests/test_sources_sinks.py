@@ -144,6 +144,8 @@ def test_title_query_quotes_its_literal():
 
     assert title_rows_query("Senior Engineer").endswith("WHERE title = 'Senior Engineer'")
     assert title_rows_query("O'Brien's").endswith("WHERE title = 'O''Brien''s'")
+    assert title_rows_query("a\\b").endswith("WHERE title = 'a\\b'")
+    assert title_rows_query("a\\b", backslash_escapes=True).endswith("WHERE title = 'a\\\\b'")
 
 
 def test_catalog_store_round_trip_keeps_current_database(spark, tiny, fresh):
