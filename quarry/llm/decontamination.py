@@ -22,9 +22,9 @@ UNITS = (
     "min minutes h hours days weeks months years percent dollars cents euros degrees mph kmh kb mb gb tb w kw v hz"
 ).split()
 NUMBER = r"\d+(?:[.,:/]\d+)*"
-MEASURE = rf"{NUMBER}\s?(?:{'|'.join(UNITS)})(?!\p{{L}})"
-#: A capitalised word that doesn't begin a sentence.
-NAME = r"(?<=[^\s.!?:]\s)\p{Lu}\p{L}*"
+MEASURE = rf"{NUMBER}\s?(?i:{'|'.join(UNITS)})(?!\p{{L}})"
+#: A capitalised word that doesn't begin a sentence. In a text all in capitals nothing tells the names.
+NAME = r"(?<=[^\s.!?:]\s)\p{Lu}\p{Ll}\p{L}*"
 #: Placeholders: letters of a script no longer written, so that each is a word of its own.
 A_NUMBER, A_NAME, A_UNIT = "ᚁ", "ᚂ", "ᚃ"
 
@@ -63,33 +63,38 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.8, ag
     ``coverage`` is the share of the item's distinct windows in the document, ``agreement`` the share of its
     slot values that always got the same replacement (1 without slots), and ``changed`` tells whether any
     value differs. Null and empty texts and items match nothing. Windows of placeholders alone don't count.
+    An item with names is also looked for with its names as plain words, as in texts all in capitals or small
+    letters; the better match is returned.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col("text")
-    parts = items.select("item_id", tokens(text).alias("item_words"), template(text).alias("item_template"), windows(template(text)).alias("item_windows"))
-    parts = parts.where("item_windows is not null").dropDuplicates().checkpoint()
-    telling = parts.select("item_id", "item_template", F.posexplode("item_windows").alias("pos", "window"))
+    without_names = F.when(template(text) != template(F.lower(text)), F.array(text, F.lower(text))).otherwise(F.array(text))
+    forms = items.select("item_id", F.explode(without_names).alias("text")).select("item_id", F.xxhash64("item_id", "text").alias("form"), "text")
+    parts = forms.select("item_id", "form", tokens(text).alias("item_words"), template(text).alias("item_template"), windows(template(text)).alias("item_windows"))
+    parts = parts.where("item_windows is not null").dropDuplicates(["form"]).checkpoint()
+    telling = parts.select("form", "item_template", F.posexplode("item_windows").alias("pos", "window"))
     window_words = F.slice("item_template", F.col("pos") + 1, WINDOW)
-    telling = telling.where(F.exists(window_words, lambda w: ~w.isin(A_NUMBER, A_NAME, A_UNIT))).select("item_id", "window").distinct()
-    needed = telling.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_size"))
+    telling = telling.where(F.exists(window_words, lambda w: ~w.isin(A_NUMBER, A_NAME, A_UNIT))).select("form", "window").distinct()
+    needed = telling.groupBy("form").agg(F.count(F.lit(1)).alias("item_size"))
 
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     held = docs.select(*key, F.explode(F.array_distinct(windows(template(text)))).alias("window"))
-    found = held.join(if_small(telling), "window").groupBy("doc_id", "text_hash", "item_id").agg(F.count_distinct("window").alias("shared"))
-    candidates = found.join(if_small(needed), "item_id").withColumn("coverage", F.col("shared") / F.col("item_size"))
+    found = held.join(if_small(telling), "window").groupBy("doc_id", "text_hash", "form").agg(F.count_distinct("window").alias("shared"))
+    candidates = found.join(if_small(needed), "form").withColumn("coverage", F.col("shared") / F.col("item_size"))
     candidates = candidates.where(F.col("coverage") >= coverage)
-    candidates = candidates.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id", "coverage").checkpoint()
+    candidates = candidates.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "form", "coverage").checkpoint()
 
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    pairs = docs.select(*key, "text").join(if_small(candidates), same).join(if_small(parts, 10_000), "item_id")
+    pairs = docs.select(*key, "text").join(if_small(candidates), same).join(if_small(parts, 10_000), "form")
     slots = with_value(tokens(text), lambda words: with_value(_start(windows(template(text))), lambda start: _slots(words, start)))
     values = F.size(F.array_distinct(F.col("slots.item")))
     agreed = F.when(F.size("slots") == 0, 1.0).otherwise(values / F.size("slots"))
     changed = F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"]))
     # Written first: a filter on the agreement would be computed from the texts once more.
     compared = pairs.select("doc_id", "item_id", "coverage", slots.alias("slots"), "text_hash").distinct().checkpoint()
-    checked = compared.select("doc_id", "item_id", "coverage", agreed.alias("agreement"), changed.alias("changed"), "text_hash")
-    return checked.where(F.col("agreement") >= agreement)
+    checked = compared.select("doc_id", "item_id", "text_hash", F.struct("coverage", agreed.alias("agreement"), (~changed).alias("same")).alias("match"))
+    best = checked.where(F.col("match.agreement") >= agreement).groupBy("doc_id", "item_id", "text_hash").agg(F.max("match").alias("match"))
+    return best.select("doc_id", "item_id", "match.coverage", "match.agreement", (~F.col("match.same")).alias("changed"), "text_hash")
 
 
 def _start(held: Column) -> Column:
@@ -103,8 +108,8 @@ def _start(held: Column) -> Column:
 
 
 def _slots(words: Column, start: Column) -> Column:
-    """The distinct pairs of values that the item and the document have in the item's slots."""
-    pairs = F.transform("item_words", lambda w, i: F.struct(w.alias("item"), F.get(words, (start + i).cast("int")).alias("doc"), F.get("item_template", i).alias("type")))
+    """The distinct pairs of values, in lower case, that the item and the document have in the item's slots."""
+    pairs = F.transform("item_words", lambda w, i: F.struct(F.lower(w).alias("item"), F.lower(F.get(words, (start + i).cast("int"))).alias("doc"), F.get("item_template", i).alias("type")))
     typed = F.filter(pairs, lambda p: p["type"].isin(A_NUMBER, A_NAME, A_UNIT))
     return F.array_distinct(F.transform(typed, lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
 

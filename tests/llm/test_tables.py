@@ -126,10 +126,11 @@ def test_other_values_in_a_question_are_caught(spark):
     item = "If a train leaves Boston at 30 km per hour and 30 km later meets Anna, how long does Anna wait in Boston?"
     copy = "x y. If a train leaves Paris at 45 km per hour and 45 km later meets Bob, how long does Bob wait in Paris? Yes"
     other = "If a train leaves Paris at 45 km per hour and 12 km later meets Tim, how long does Bob wait in Rome?"
-    docs = spark.createDataFrame([(1, copy), (2, other), (3, item), (None, None), (5, "")], "doc_id long, text string")
+    rows = [(1, copy), (2, other), (3, item), (None, None), (5, ""), (6, f"LOUD {item.upper()} LOUD"), (7, item.lower())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
     got = {r["doc_id"]: r["changed"] for r in decontamination.benchmark_leaks(docs, items).collect()}
-    assert got == {1: True, 3: False}
+    assert got == {1: True, 3: False, 6: False, 7: False}
 
 
 def test_site_template_is_cut_and_the_article_is_not(spark):
