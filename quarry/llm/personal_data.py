@@ -22,6 +22,7 @@ MORE_KINDS = ("account", "login_url")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+NUMBER = re.compile(r"[0-9]+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -71,8 +72,11 @@ def find(text: str) -> list[tuple[str, int, int]]:
             if at >= done["card"] and (m := DIGITS.match(text, at)):
                 digits = only_digits(m[0])
                 take("card", at, m.end(), 13 <= len(digits) <= 19 and luhn(digits))
-            if at >= done["ip"] and (m := IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split(".")))
+            if at >= done["ip"]:
+                if m := IP.match(text, at):
+                    take("ip", at, m.end(), all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split(".")))
+                else:
+                    done["ip"] = NUMBER.match(text, at).end()  # nor does an address start at its other digits
         elif anchor == "@":
             start = at
             while start > done["email"] and text[start - 1] in LOCAL_PART:

@@ -22,7 +22,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Wider contexts, and values with any characters: whatever is hard to guess there is a secret.
 CONTEXT = re.compile(
-    r"""(?:password|passwd|passwort|passphrase|pwd|secret|token|api[_-]?key|credentials?|bearer|private[_-]?key)["']?\x20*(?:[:=]|\bis\b)\x20*["']?([^\s"',;]{8,200})""",
+    r"""(?:password|passwd|passwort|passphrase|pwd|secret|token|api[_-]?key|credentials?|bearer|private[_-]?key)["']?\x20*(?:[:=]|\bis\b)\x20*["']?([^\s"',;]{8,})""",
     re.I | re.A,
 )
 CUES = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
@@ -37,6 +37,8 @@ WORDS = (
 ).split()
 WORD_COST = {word: math.log10(2 * (rank + 1)) for rank, word in enumerate(WORDS)}
 LONGEST_WORD = max(map(len, WORDS))
+#: Walks and repeats are tried at every length up to this one, and whole.
+TRIED_LENGTHS = 40
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 NEXT_KEYS = {a + b for row in KEYBOARD_ROWS for a, b in zip(row, row[1:], strict=False)}
 NEXT_KEYS |= {pair[::-1] for pair in NEXT_KEYS} | {a + b for s in ("abcdefghijklmnopqrstuvwxyz", "0123456789") for a, b in zip(s, s[1:], strict=False)}
@@ -67,8 +69,8 @@ def guess_cost(value: str) -> float:
                     spans.append((n, cost + extra + 0.5 * (value[i : i + n] != lowered[i : i + n])))
         if m := DATE.match(value, i):
             spans.append((m.end() - i, math.log10(365 * 60 if m.end() - i > 4 else 60)))
-        spans += [(n, math.log10(60 * n)) for n in range(3, walk + 1)]
-        spans += [(n, _brute_force(value[i]) + math.log10(n)) for n in range(3, repeat + 1)]
+        spans += [(n, math.log10(60 * n)) for n in (*range(3, min(walk, TRIED_LENGTHS) + 1), walk) if n >= 3]
+        spans += [(n, _brute_force(value[i]) + math.log10(n)) for n in (*range(3, min(repeat, TRIED_LENGTHS) + 1), repeat) if n >= 3]
         for n, cost in spans:
             best[i + n] = min(best[i + n], best[i] + cost)
     return best[-1]
