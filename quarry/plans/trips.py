@@ -6,11 +6,14 @@ delivered unless they say otherwise, and ``dedup`` removes the copies.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions.parsing import parse_timestamp
+from quarry.operators.models import materialize
 from quarry.operators.sequences import last_before
 from quarry.operators.summaries import approx_distinct, distinct_rows
 from quarry.sources import files
@@ -165,6 +168,44 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     return per_bike.groupBy("left_at", "found_at").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_bikes"))
 
 
+def next_days_trips(per_day: dict[dt.date, int], days: int = 7) -> list[tuple[dt.date, float]]:
+    """Trips to expect on each of the ``days`` after the last date of ``per_day``.
+
+    The level is that of the last two weeks, carried on by half of their growth over the two before (in
+    logarithms, which keeps a short spurt from running away), and each weekday gets its share of a year's trips.
+    """
+    if not per_day:
+        return []
+    last = max(per_day)
+    ago = {(last - day).days: n for day, n in per_day.items()}
+    recent, before = (sum(n for age, n in ago.items() if first <= age < first + 14) for first in (0, 14))
+    growth = (recent / before) ** 0.5 if before else 1.0
+    level = recent / min(14, max(ago) + 1) * growth
+    whole_weeks = min(52, (max(ago) + 1) // 7)
+    if not whole_weeks:
+        return [(last + dt.timedelta(i), level) for i in range(1, days + 1)]
+    weekdays = [sum(n for age, n in ago.items() if age % 7 == w and age < 7 * whole_weeks) for w in range(7)]
+    return [(last + dt.timedelta(i), level * 7 * weekdays[-i % 7] / sum(weekdays)) for i in range(1, days + 1)]
+
+
+def demand_forecast(trips: DataFrame, days: int = 7) -> DataFrame:
+    """``station_id, day, expected_trips``: trips to start at each station on each day after the last one in the table.
+
+    What all stations together can expect is shared out by each one's part in the last year's trips, as most
+    stations have too few to show a trend of their own. Copies of a trip count once; trips without a station or
+    a readable start time are left out, and so are stations without a trip in the last year.
+    """
+    started = trips.select("trip_id", F.col("from_station_id").alias("station_id"), start_date().alias("day")).where("station_id is not null and day is not null")
+    daily = materialize(started.distinct().groupBy("station_id", "day").agg(F.count(F.lit(1)).alias("n")))
+    per_day = {r["day"]: r["n"] for r in daily.groupBy("day").agg(F.sum("n").alias("n")).collect()}  # one row a date
+    expected = next_days_trips(per_day, days)
+    year_ago = max(per_day, default=dt.date(1970, 1, 1)) - dt.timedelta(364)
+    year = sum(n for day, n in per_day.items() if day > year_ago)
+    stations = daily.where(F.col("day") > F.lit(year_ago)).groupBy("station_id").agg((F.sum("n") / F.lit(max(1, year))).alias("share"))
+    coming = F.array(*(F.struct(F.lit(day).alias("day"), F.lit(n).alias("n")) for day, n in expected)).cast("array<struct<day:date,n:double>>")
+    return stations.select("station_id", "share", F.inline(coming)).select("station_id", "day", (F.col("share") * F.col("n")).alias("expected_trips"))
+
+
 def distinct_bikes(trips: DataFrame) -> DataFrame:
     """Approximate distinct bikes leaving each station (HyperLogLog++, about 2 % error)."""
     return trips.groupBy("from_station_id").agg(approx_distinct("bikeid").alias("approx_bikes"))
@@ -218,6 +259,11 @@ def trips_bike_relocations(spark: SparkSession, root: str) -> DataFrame:
     return bike_relocations(load(spark, root, TABLE))
 
 
+def trips_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How many trips will start at each station on each of the next seven days, to plan staff and bikes."""
+    return demand_forecast(load(spark, root, TABLE))
+
+
 def trips_distinct_bikes_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct bikes leaving each station (HyperLogLog++, about 2 % error)."""
     return distinct_bikes(load(spark, root, TABLE))
