@@ -23,8 +23,12 @@ UNITS = (
 ).split()
 NUMBER = r"\d+(?:[.,:/]\d+)*"
 MEASURE = rf"{NUMBER}\s?(?i:{'|'.join(UNITS)})(?!\p{{L}})"
-#: A capitalised word that doesn't begin a sentence. In a text all in capitals nothing tells the names.
-NAME = r"(?<=[^\s.!?:]\s)\p{Lu}\p{Ll}\p{L}*"
+CAPITALISED = r"\p{Lu}\p{Ll}\p{L}*+"
+#: Capitalised words in a row are one name, however many they are. The first word of a sentence counts too: nothing
+#: tells whether it is a name, and it has to look the same whichever name is put there.
+NAME = rf"{CAPITALISED}(?:[\s-]++{CAPITALISED})*+"
+#: A single capitalised word that begins a sentence, most often no name.
+OPENER = rf"(?<![^\s.!?:]\s)(?<!\p{{L}}){CAPITALISED}(?![\s-]++{CAPITALISED})"
 #: Placeholders: letters of a script no longer written, so that each is a word of its own.
 A_NUMBER, A_NAME, A_UNIT = "ᚁ", "ᚂ", "ᚃ"
 
@@ -35,13 +39,13 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """The words and numbers of a text as written; none for null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(rf"\p{{L}}+|{NUMBER}"), F.lit(0)), F.array().cast("array<string>"))
+    """The names, other words and numbers of a text as written; none for null."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(rf"{NAME}|\p{{L}}+|{NUMBER}"), F.lit(0)), F.array().cast("array<string>"))
 
 
 def template(text: Column) -> Column:
     """The same tokens in lower case, with placeholders for numbers, names and the units of numbers."""
-    typed = F.regexp_replace(text, NAME, A_NAME)
+    typed = F.regexp_replace(text, rf"(?<!\p{{L}}){NAME}", A_NAME)
     typed = F.regexp_replace(typed, MEASURE, f" {A_NUMBER} {A_UNIT} ")
     return tokens(F.lower(F.regexp_replace(typed, NUMBER, f" {A_NUMBER} ")))
 
@@ -63,14 +67,15 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.8, ag
     ``coverage`` is the share of the item's distinct windows in the document, ``agreement`` the share of its
     slot values that always got the same replacement (1 without slots), and ``changed`` tells whether any
     value differs. Null and empty texts and items match nothing. Windows of placeholders alone don't count.
-    An item with names is also looked for with its names as plain words, as in texts all in capitals or small
-    letters; the better match is returned.
+    An item is also looked for with its names as plain words, as in texts all in capitals or small letters, and
+    with a small first letter, as in the middle of a sentence; the best match is returned.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col("text")
-    without_names = F.when(template(text) != template(F.lower(text)), F.array(text, F.lower(text))).otherwise(F.array(text))
-    forms = items.select("item_id", F.explode(without_names).alias("text")).select("item_id", F.xxhash64("item_id", "text").alias("form"), "text")
-    parts = forms.select("item_id", "form", tokens(text).alias("item_words"), template(text).alias("item_template"), windows(template(text)).alias("item_windows"))
+    spelled = F.array_distinct(F.array(text, F.lower(text), F.concat(F.lower(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 30))))
+    forms = items.select("item_id", F.explode(spelled).alias("text")).select("item_id", F.xxhash64("item_id", "text").alias("form"), "text")
+    openers = F.transform(F.regexp_extract_all(text, F.lit(OPENER), F.lit(0)), F.lower)
+    parts = forms.select("item_id", "form", tokens(text).alias("item_words"), template(text).alias("item_template"), windows(template(text)).alias("item_windows"), openers.alias("openers"))
     parts = parts.where("item_windows is not null").dropDuplicates(["form"]).checkpoint()
     telling = parts.select("form", "item_template", F.posexplode("item_windows").alias("pos", "window"))
     window_words = F.slice("item_template", F.col("pos") + 1, WINDOW)
@@ -108,9 +113,24 @@ def _start(held: Column) -> Column:
 
 
 def _slots(words: Column, start: Column) -> Column:
-    """The distinct pairs of values, in lower case, that the item and the document have in the item's slots."""
-    pairs = F.transform("item_words", lambda w, i: F.struct(F.lower(w).alias("item"), F.lower(F.get(words, (start + i).cast("int"))).alias("doc"), F.get("item_template", i).alias("type")))
-    typed = F.filter(pairs, lambda p: p["type"].isin(A_NUMBER, A_NAME, A_UNIT))
+    """The distinct pairs of values, in lower case, that the item and the document have in the item's slots.
+
+    A sentence's first word counts only if it differs, since it is seldom a value. Where the document's words around
+    the item run into its first or last name, they are left out.
+    """
+
+    def plain(name: Column) -> Column:
+        return F.lower(F.regexp_replace(name, r"[\s-]+", " "))
+
+    def pair(word: Column, i: Column) -> Column:
+        item, doc = plain(word), plain(F.get(words, (start + i).cast("int")))
+        runs_in = (i == 0) & F.endswith(doc, F.concat(F.lit(" "), item)) | (i == F.size("item_words") - 1) & F.startswith(doc, F.concat(item, F.lit(" ")))
+        return F.struct(item.alias("item"), F.when(runs_in, item).otherwise(doc).alias("doc"), F.get("item_template", i).alias("type"))
+
+    def is_value(p: Column) -> Column:
+        return p["type"].isin(A_NUMBER, A_NAME, A_UNIT) & ~(p["item"].eqNullSafe(p["doc"]) & F.array_contains("openers", p["item"]))
+
+    typed = F.filter(F.transform("item_words", pair), is_value)
     return F.array_distinct(F.transform(typed, lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
 
 

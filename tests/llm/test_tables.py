@@ -133,6 +133,23 @@ def test_other_values_in_a_question_are_caught(spark):
     assert got == {1: True, 3: False, 6: False, 7: False}
 
 
+@pytest.mark.parametrize(
+    "copy",
+    [
+        "Anna has 7 apples. Anna buys 4 more. How many apples does Anna have in Rome?",
+        "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have in New York?",
+        "Mary Ann Lee has 7 apples. Mary Ann Lee buys 4 more. How many apples does Mary Ann Lee have in Rio?",
+    ],
+)
+def test_names_at_sentence_starts_and_of_several_words(spark, copy):
+    # Made-up benchmark item and copies with other names.
+    item = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have in Paris?"
+    docs = spark.createDataFrame([(1, f"Exercise\n{copy} Good luck"), (2, f"Exercise\n{item}"), (3, f"they asked: {item[0].lower()}{item[1:]}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r["doc_id"]: (r["coverage"], r["changed"]) for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert got == {1: (1.0, True), 2: (1.0, False), 3: (1.0, False)}
+
+
 def test_site_template_is_cut_and_the_article_is_not(spark):
     # Made-up site: a notice in a plain element on every page, one article without markup, one with a stock phrase.
     page = "<title>t</title><div>Welcome to our site</div>{}<footer>f</footer>"
