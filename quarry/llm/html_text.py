@@ -3,8 +3,11 @@
 What a site repeats around its articles (menus, notices, adverts, footers) shows up as element subtrees
 that recur on many of its pages. Their hashes are counted per host; a subtree on a large share of a host's
 pages is template and is cut from all of them. Elements that name their role (``nav``, ``footer``,
-``aside``...) are cut as well, since a page may be the only one of its site. Inside an element marked as
-the article nothing counts as template: syndicated articles and stock phrases recur too.
+``aside``...) are cut as well, since a page may be the only one of its site.
+
+An element marked as the article is a hint only: boxes inside it can be template, and text outside it stays
+unless it is mostly links. Plain paragraphs and headings of an article are never template, as stock phrases
+recur too, and a box in it counts once for all copies of what surrounds it, as a story may be on many pages.
 """
 
 from __future__ import annotations
@@ -34,38 +37,45 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that a new one of the same group ends, when their end tags are left out.
 CLOSED_BY = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "option": frozenset(["option"])}
+#: What can be template inside an article, too.
+CONTAINERS = frozenset("article aside details div dl fieldset figure footer header ol section table ul".split())
 BREAKS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
 class Element:
-    """An open element: whether its text is dropped, and whether it is, or holds, the article."""
+    """An open element: whether its text is dropped or a link, whether it is, or holds, the article, and its boxes there."""
 
-    __slots__ = ("tag", "dropped", "trusted", "holds_article", "parts", "start")
+    __slots__ = ("tag", "dropped", "trusted", "linked", "holds_article", "boxes", "parts", "start")
 
-    def __init__(self, tag: str, dropped: bool, trusted: bool, start: int):
-        self.tag, self.dropped, self.trusted, self.start = tag, dropped, trusted, start
+    def __init__(self, tag: str, dropped: bool, trusted: bool, linked: bool, start: int):
+        self.tag, self.dropped, self.trusted, self.linked, self.start = tag, dropped, trusted, linked, start
         self.holds_article = trusted
+        self.boxes: list[int] = []
         self.parts = xxhash.xxh64(tag)
 
 
 class Page(HTMLParser):
-    """A page's text blocks in order, and the hash and block range of every element outside the article."""
+    """A page's text blocks in order, and the hash and block range of every element that may be template."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = [""]
         self.in_article: list[bool] = [False]
+        self.link_chars: list[int] = [0]
         self.subtrees: list[tuple[int, int, int]] = []
-        self.open = [Element("", False, False, 0)]
+        self.parents: dict[int, int] = {}  # of the subtrees in the article, by their place in the list
+        self.open = [Element("", False, False, False, 0)]
         self.feed(html)
         self.close()
         while len(self.open) > 1:
             self.end_last()
+        self.note_parent(self.open[0])
 
     def new_block(self) -> None:
         if self.blocks[-1]:
             self.blocks.append("")
             self.in_article.append(False)
+            self.link_chars.append(0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -83,7 +93,7 @@ class Page(HTMLParser):
         boilerplate = boilerplate or (not main and bool(named.strip()) and BOILERPLATE_NAMES.search(named) is not None)
         if tag not in INLINE:
             self.new_block()
-        self.open.append(Element(tag, above.dropped or boilerplate and tag not in ("html", "body"), above.trusted or main, len(self.blocks) - 1))
+        self.open.append(Element(tag, above.dropped or boilerplate and tag not in ("html", "body"), above.trusted or main, above.linked or tag == "a", len(self.blocks) - 1))
         self.open[-1].parts.update(named)
 
     def handle_endtag(self, tag: str) -> None:
@@ -96,15 +106,24 @@ class Page(HTMLParser):
             while self.end_last() != tag:
                 pass
 
+    def note_parent(self, element: Element) -> int:
+        """The element's hash, noted for the boxes right inside it."""
+        digest = int.from_bytes(element.parts.digest(), "big", signed=True)
+        self.parents.update(dict.fromkeys(element.boxes, digest))
+        return digest
+
     def end_last(self) -> str:
         element = self.open.pop()
+        above = self.open[-1]
         if element.tag not in INLINE:
             self.new_block()
-        digest = element.parts.digest()
-        self.open[-1].parts.update(digest)
-        self.open[-1].holds_article |= element.holds_article
-        if not element.holds_article and element.tag not in INLINE:
-            self.subtrees.append((int.from_bytes(digest, "big", signed=True), element.start, len(self.blocks) - 1))
+        digest = self.note_parent(element)
+        above.parts.update(element.parts.digest())
+        above.holds_article |= element.holds_article
+        if element.tag in CONTAINERS or not element.holds_article and element.tag not in INLINE:
+            if element.holds_article:
+                above.boxes.append(len(self.subtrees))
+            self.subtrees.append((digest, element.start, len(self.blocks) - 1))
         return element.tag
 
     def handle_data(self, data: str) -> None:
@@ -113,30 +132,35 @@ class Page(HTMLParser):
         if not element.dropped:
             self.blocks[-1] += data
             self.in_article[-1] = self.in_article[-1] or element.trusted
+            self.link_chars[-1] += element.linked and len(data)
+
+    def repeatable(self) -> dict[int, int | None]:
+        """Hashes of the subtrees that may be template, as they hold at most half of the page's text.
 
-    def repeatable(self) -> set[int]:
-        """Hashes of the subtrees that may be template: outside the article and less than half of the page's text."""
+        Those in the article come with their parent's hash.
+        """
         ends = [0]
         for block in self.blocks:
             ends.append(ends[-1] + len(block))
-        return {digest for digest, start, end in self.subtrees if 2 * (ends[end] - ends[start]) <= ends[-1]}
+        return {digest: self.parents.get(i) for i, (digest, start, end) in enumerate(self.subtrees) if 2 * (ends[end] - ends[start]) <= ends[-1]}
 
     def text(self, template: frozenset[int]) -> str:
-        """The article's blocks, or all blocks if none is marked, without subtrees in ``template``."""
+        """The blocks without subtrees in ``template``; if an article is marked, also without lists of links elsewhere."""
         cut = {i for digest, start, end in self.subtrees if digest in template for i in range(start, end)}
         marked = any(self.in_article)
-        blocks = (b for i, b in enumerate(self.blocks) if i not in cut and (self.in_article[i] or not marked))
+        links = {i for i, b in enumerate(self.blocks) if marked and not self.in_article[i] and 2 * self.link_chars[i] > len(b.strip())}
+        blocks = (b for i, b in enumerate(self.blocks) if i not in cut and i not in links)
         return " ".join(" ".join(words) for b in blocks if (words := b.split()))
 
 
 def subtree_hashes(html: Column) -> Column:
-    """The subtrees of a page that may be template."""
+    """The subtrees of a page that may be template, each with its parent if it is in the article."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("map<long, long>")
     def hashes(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda h: list(Page(h or "").repeatable()))
+        return pages.map(lambda h: Page(h or "").repeatable())
 
-    # Called nondeterministic so that the optimiser doesn't parse every page again to filter out empty arrays.
+    # Called nondeterministic so that the optimiser doesn't parse every page again to filter out empty maps.
     return hashes.asNondeterministic()(html)
 
 
@@ -154,10 +178,11 @@ def text_without(html: Column, template: Column) -> Column:
 def site_templates(pages: DataFrame, least_share: float, least_pages: int) -> DataFrame:
     """``host, template``: hashes of the subtrees on at least that share, and number, of a host's pages.
 
-    A host has at most (elements in a page) / ``least_share`` of them, however many pages it has.
+    In articles different parents are counted instead of pages. A host has at most (elements in a page) / ``least_share`` of them, however many pages it has.
     """
     found = pages.where("host is not null").select("host", subtree_hashes(F.col("html")).alias("subtrees"))
-    counted = found.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+    placed = found.select("host", F.explode("subtrees").alias("subtree", "parent")).groupBy("host", "subtree", "parent").agg(F.count(F.lit(1)).alias("pages"))
+    counted = placed.groupBy("host", "subtree").agg(F.sum(F.when(F.col("parent").isNull(), F.col("pages")).otherwise(1)).alias("pages"))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     often = counted.where(F.col("pages") >= least_pages).join(if_small(sizes), "host").where(F.col("pages") >= least_share * F.col("all_pages"))
     return often.groupBy("host").agg(F.collect_list("subtree").alias("template"))

@@ -159,3 +159,16 @@ def test_site_template_is_cut_and_the_article_is_not(spark):
     assert got[3] == "Story 3 tells & ends here part 3 is long"
     assert got[9] == "Head Welcome to our site"
     assert got[10] == got[11] == ""
+
+
+def test_article_marks_are_hints(spark):
+    # Made-up sites: a box in every <main>, stories beside cards marked as articles, and one story with a list on many pages.
+    boxed = "<main><h1>Head</h1><div><ul><li>Call us<li>Write to us</ul></div><p>Story {0} is told at some length here</p><p>Stock phrase</p></main>"
+    cards = "<div><p>Story {0} is told at some length here</p><p>It ends {0}.</p></div><article>Card {0}</article><div><a href=x>More {0}</a></div>"
+    copied = "<main><div><p>The same story on all the pages</p><ul><li>First<li>Second</ul></div><p>{0}</p></main>"
+    sites = {"a": boxed, "b": cards, "c": copied}
+    rows = [(f"{site}{i}", f"http://{site}.example/{i}", page.format(i)) for site, page in sites.items() for i in range(8)]
+    got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert got["a3"] == "Head Story 3 is told at some length here Stock phrase"
+    assert got["b3"] == "Story 3 is told at some length here It ends 3. Card 3"
+    assert got["c3"] == "The same story on all the pages First Second 3"
