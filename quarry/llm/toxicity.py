@@ -29,6 +29,10 @@ QUOTED = tuple("\"'“”„«»‘’")
 MOST_KNOWN_WORDS = 500_000
 #: Share of a spelling's documents that must be toxic, and how many spellings are looked at.
 PRECISION, MOST_SPELLINGS = 0.8, 20_000
+#: A stem stands for words that are known if so many of them make up this share of its hits.
+FEW_WORDS, NEARLY_ALL = 5, 0.9
+#: With more harmless words than these around it, a stem's word is only looked for as it stands: others will follow.
+MOST_LOOKALIKES = 3
 
 
 @dataclass
@@ -167,7 +171,8 @@ def learn_terms(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
     """Terms and stems that tell the toxic documents of ``sample`` (``text``, ``toxic``) from the others.
 
     A spelling is taken if chance can't explain how many toxic documents use it, given how many spellings
-    were tried. Among nested ones the longest is taken that still covers (nearly) as many documents.
+    were tried. Among nested ones the longest is taken that still covers (nearly) as many documents. If a stem
+    stands for a few words, these are terms as well, so that their misspellings are found.
     """
     labelled = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not labelled[1] or labelled[1] == labelled[0]:
@@ -190,7 +195,25 @@ def learn_terms(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
             while longer := [s for s in extended.get(spelling, ()) if hits[s] >= 0.95 * hits[spelling]]:
                 spelling = max(longer, key=hits.__getitem__)
             chosen.add(spelling)
-    return frozenset(s.strip() for s in chosen if s.endswith(" ")), frozenset(s for s in chosen if not s.endswith(" "))
+    stems = frozenset(s for s in chosen if not s.endswith(" "))
+    words: dict[str, list[tuple[int, str]]] = {}
+    for r in useful.where(F.endswith("spelling", F.lit(" "))).orderBy(F.desc("hits"), "spelling").limit(MOST_SPELLINGS).collect():
+        for stem in {r["spelling"][:n] for n in STEM_LENGTHS} & stems:
+            words.setdefault(stem, []).append((r["hits"], r["spelling"]))
+    for stem, found in words.items():
+        if sum(n for n, _ in found[:FEW_WORDS]) >= NEARLY_ALL * hits[stem]:
+            chosen.update(word for _, word in found[:FEW_WORDS])
+    return frozenset(s.strip() for s in chosen if s.endswith(" ")), stems
+
+
+def without_crowded(terms: frozenset[str], stems: frozenset[str], harmless: frozenset[str]) -> frozenset[str]:
+    """``terms`` without those that a stem finds anyway and that many harmless words look like."""
+
+    def crowded(term: str) -> bool:
+        alone = Lexicon(frozenset([term]))
+        return sum(alone.match(word) is not None for word in harmless) > MOST_LOOKALIKES
+
+    return frozenset(t for t in terms if not (any(t[:n] in stems for n in STEM_LENGTHS) and crowded(t)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> Model:
@@ -216,7 +239,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> Model:
         return texts.map(lambda t: [w for w in trial.known_hits(WORD.findall(t.lower())) if trial.hits[w]])
 
     similar = sample.where("toxic = 0").select(F.explode(lookalikes("text")).alias("word")).distinct().collect()
-    model = Model(Lexicon(terms, stems, frozenset(r["word"] for r in similar)), (0.0, 0.0, 0.0))
+    harmless = frozenset(r["word"] for r in similar)
+    model = Model(Lexicon(without_crowded(terms, stems, harmless), stems, harmless), (0.0, 0.0, 0.0))
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
