@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, html_text, mixing, neighbours, personal_data, secrets, sharding, simhash, token_counts, toxicity
+from quarry.llm import decontamination, html_text, mixing, neighbours, packing, personal_data, secrets, sharding, simhash, token_counts, toxicity
 from quarry.sources.tables import load
 
 
@@ -49,6 +49,13 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
     return token_counts.with_token_counts(load(spark, root, "documents"), vocabulary, limit=512)
 
 
+def document_sequences(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack(load(spark, root, "documents"), vocabulary, sequence=2048, end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     groups = simhash.near_duplicates(load(spark, root, "documents"), shingle=3, most_bits=2)

@@ -7,7 +7,6 @@ as one; the others are merged once per distinct piece.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from functools import cache
 
@@ -15,54 +14,48 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.decoders import ByteLevel
+
+from quarry.llm.vocabulary import Encoder, encoder
 
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MOST_KNOWN_PIECES = 400_000
+MOST_KNOWN_PIECES, LONGEST_KNOWN_PIECE = 200_000, 100
 
 
 class TokenCounter:
-    """Counts as ``Tokenizer.from_str(vocabulary)`` gives them without added special tokens."""
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        settings = json.loads(vocabulary)
-        split = settings["pre_tokenizer"] or {}
-        if settings["normalizer"] or (split.get("type"), split.get("add_prefix_space"), split.get("use_regex")) != ("ByteLevel", False, True):
-            raise ValueError("the vocabulary must be byte-level BPE with its usual pattern and no normalizer")
-        # Added tokens are cut out of a text before anything else, the leftmost and longest first.
-        added = sorted((t["content"] for t in settings["added_tokens"]), key=len, reverse=True)
-        self.added = regex.compile("|".join(map(regex.escape, added))) if added else None
-        self.single = self._single_tokens()
-        self.known: dict[str, int] = dict(self.single)
-
-    def _single_tokens(self) -> dict[str, int]:
-        decoder = ByteLevel()
-        texts = [t for t in (decoder.decode([token]) for token in self.tokenizer.get_vocab(with_added_tokens=False)) if "�" not in t]
-        return {t: 1 for t, n in zip(texts, self._encoded(texts), strict=True) if n == 1}
-
-    def _encoded(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    """Counts as the encoder gives them, special strings inside a text included."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+        # Special strings are cut out of a text before anything else, the leftmost and longest first.
+        special = sorted(encoder.special, key=len, reverse=True)
+        self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        texts = (token.decode("utf-8", "ignore") for token in encoder.tokens)
+        self.single = {t: 1 for t in texts if t and len(encoder.ids(t)) == 1}
+        self.recent: dict[str, int] = dict(self.single)
+        self.older: dict[str, int] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Make sure that ``recent`` has all ``pieces``; those not met for long are forgotten."""
+        if len(self.recent) > len(self.single) + MOST_KNOWN_PIECES:
+            self.recent, self.older = dict(self.single), self.recent
+        for piece in pieces.difference(self.recent):
+            self.recent[piece] = self.older.get(piece) or len(self.encoder.ids(piece))
 
     def count(self, texts: Iterable[str | None]) -> list[int]:
         """Tokens of each text; 0 for null and empty ones."""
         out = []
         for text in texts:
-            parts = self.added.split(text or "") if self.added else [text or ""]
+            parts = self.special.split(text or "") if self.special else [text or ""]
             total = len(parts) - 1
             for part in parts:
                 pieces = PIECE.findall(part)
-                if unknown := set(pieces).difference(self.known):
-                    if len(self.known) + len(unknown) > MOST_KNOWN_PIECES:
-                        self.known = dict(self.single)
-                        unknown = set(pieces).difference(self.known)
-                    merged = list(unknown)
-                    self.known.update(zip(merged, self._encoded(merged), strict=True))
-                total += sum(map(self.known.__getitem__, pieces))
+                distinct = set(pieces)
+                self._learn(distinct)
+                total += sum(map(self.recent.__getitem__, pieces))
+                for piece in distinct.difference(self.single):
+                    if len(piece) > LONGEST_KNOWN_PIECE:
+                        del self.recent[piece]
             out.append(total)
         return out
 
@@ -70,7 +63,7 @@ class TokenCounter:
 @cache
 def counter(vocabulary: str) -> TokenCounter:
     """One counter for each Python worker and vocabulary."""
-    return TokenCounter(vocabulary)
+    return TokenCounter(encoder(vocabulary))
 
 
 def with_token_counts(docs: DataFrame, vocabulary_file: str, limit: int = 512) -> DataFrame:
