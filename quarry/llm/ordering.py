@@ -27,8 +27,8 @@ def running_totals(df: DataFrame, order: list[str | Column], amounts: list[str])
     tie in every column of ``order`` come in any order. An empty table stays empty.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    keyed = df.withColumns({f"_order{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(order)})
-    keys = [f"_order{i}" for i in range(len(order))]
+    keys = [c if isinstance(c, str) else f"_order{i}" for i, c in enumerate(order)]
+    keyed = df.withColumns({key: c for key, c in zip(keys, order, strict=True) if not isinstance(c, str)})
     # The slice number is stored with the rows, so a recomputed task can't deal them differently.
     sliced = keyed.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
     sums = {"position": F.count(F.lit(1)), **{f"before_{a}": F.sum(a) for a in amounts}}

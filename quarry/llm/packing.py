@@ -45,7 +45,7 @@ def token_table(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame
 
 
 def _turns(tokens: DataFrame, sequence: int, weights: Mapping[str, float] | None, least_piece: int) -> DataFrame:
-    """``row, start, length, turn, source`` of the pieces in which the queues are served."""
+    """``row, start, length`` of the pieces in which the queues are served, and ``turn, queue, place`` to sort them by."""
     shuffled = tokens.select("row", "tokens", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"), F.xxhash64("doc_id", "row").alias("_shuffled"))
     placed = running_totals(shuffled, ["source", "_shuffled", "row"], ["tokens"])
     queues = placed.groupBy("source").agg(F.min("before_tokens").alias("_first"), F.sum("tokens").alias("_weight")).checkpoint()
@@ -63,8 +63,8 @@ def _turns(tokens: DataFrame, sequence: int, weights: Mapping[str, float] | None
     low = F.greatest("_from", F.floor(F.col("_i") * F.col("_piece")))
     high = F.least("_to", F.floor((F.col("_i") + 1) * F.col("_piece")))
     turn = F.when(F.col("_share") > 0, (F.col("_i") + 1) * F.col("_piece") / F.col("_share")).otherwise(float("inf"))
-    pieces = served.select("row", "source", "_from", low.alias("_low"), high.alias("_high"), turn.alias("turn")).where("_low < _high")
-    return pieces.select("row", (F.col("_low") - F.col("_from")).alias("start"), (F.col("_high") - F.col("_low")).alias("length"), "turn", "source", "_low")
+    pieces = served.select("row", "_from", low.alias("place"), high.alias("_high"), turn.alias("turn"), F.col("_first").alias("queue")).where("place < _high")
+    return pieces.select("row", (F.col("place") - F.col("_from")).alias("start"), (F.col("_high") - F.col("place")).alias("length"), "turn", "queue", "place")
 
 
 def pack(
@@ -84,7 +84,7 @@ def pack(
     rows and null ids are packed like any other.
     """
     tokens = token_table(docs, vocabulary_file, end_id)
-    row = running_totals(_turns(tokens, sequence, weights, least_piece), ["turn", "source", "_low"], ["length"])
+    row = running_totals(_turns(tokens, sequence, weights, least_piece), ["turn", "queue", "place"], ["length"])
     first, last = F.col("before_length"), F.col("before_length") + F.col("length")
     cut = row.withColumn("sequence_id", F.explode(F.sequence(F.floor(first / sequence), F.floor((last - 1) / sequence))))
     low, high = F.greatest(first, F.col("sequence_id") * sequence), F.least(last, (F.col("sequence_id") + 1) * sequence)
