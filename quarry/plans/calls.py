@@ -10,6 +10,7 @@ exact year test on the parsed date, so the parse runs only on that year's rows.
 from __future__ import annotations
 
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -79,6 +80,18 @@ CALLS_SCHEMA = StructType(
 # ---------------------------------------------------------------- transforms
 
 
+def subtotals(prepared: DataFrame) -> DataFrame:
+    """Dispatches by year, neighbourhood and type, with every subtotal and the grand total.
+
+    ``by_year``, ``by_neighborhood`` and ``by_type`` tell which columns a row is counted by; NULL in such a column is a
+    value of its own. The rows are counted once by all three, and only those counts are summed up.
+    """
+    keys = {"Year": "by_year", "Neighborhood": "by_neighborhood", "CallType": "by_type"}
+    counted = prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    chosen = [(F.grouping(key) == 0).alias(name) for key, name in keys.items()]
+    return counted.cube(*keys).agg(*chosen, F.sum("n").alias("count"))
+
+
 def prepare(raw: DataFrame) -> DataFrame:
     """``CallDate`` as a date (strict ``MM/dd/yyyy``, else NULL) and ``Year`` appended last."""
     parsed = parse_date("CallDate", CALL_DATE_FORMAT)
@@ -309,9 +322,21 @@ def calls_archive(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def calls_catalog_table(spark: SparkSession, root: str, name: str = "fire_calls_prepared") -> DataFrame:
     """Prepared calls saved as catalog table ``name`` (replaced if present) and read by name.
 
-    The files go to a new folder, so that a run never meets those of a table another session left.
+    The catalog manages its files. Only where the table's folder holds files of a table that this catalog doesn't know
+    (another session's, say), they go to a new folder instead.
     """
-    return save_table(calls_prepare(spark, root), name, mode="overwrite", path=fresh_dir(spark, "calls-catalog"))
+    prepared = calls_prepare(spark, root)
+    try:
+        return save_table(prepared, name, mode="overwrite")
+    except AnalysisException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        return save_table(prepared, name, mode="overwrite", path=fresh_dir(spark, "calls-catalog"))
+
+
+def calls_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Dispatches by year, neighbourhood and type, with every subtotal and the grand total."""
+    return subtotals(calls_prepare(spark, root))
 
 
 def calls_date_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -382,6 +407,12 @@ def _prepared_sql() -> str:
 
 CALLS_PREPARE_SQL = _prepared_sql()
 
+CALLS_SUBTOTALS_SQL = f"""
+SELECT Year, Neighborhood, CallType, grouping(Year) = 0 AS by_year, grouping(Neighborhood) = 0 AS by_neighborhood,
+       grouping(CallType) = 0 AS by_type, count(*) AS count
+FROM ({CALLS_PREPARE_SQL}) p GROUP BY CUBE (Year, Neighborhood, CallType)
+"""
+
 CALLS_BY_TYPE_SQL = f"""
 SELECT CallType, count(*) AS count FROM ({CALLS_PREPARE_SQL}) p WHERE Year = 2018
 GROUP BY CallType ORDER BY count DESC, CallType

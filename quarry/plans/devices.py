@@ -6,18 +6,22 @@ together in a few rows, which then form one NULL group in every per-country repo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions.parsing import round_half_up
 from quarry.operators import models
 from quarry.operators.sequences import last_before
+from quarry.operators.state import StateTable
 from quarry.operators.summaries import approx_distinct, column_ranges, top_k
+from quarry.session import fresh_dir
 from quarry.sources import files
 from quarry.sources.tables import load
 
 TABLE = "device_readings"
+# Sketches of this size estimate counts to within 1 % or so.
+SKETCH_BITS = 14
 
 # The declared 18-field schema of a reading.
 DEVICE_SCHEMA = StructType(
@@ -173,6 +177,43 @@ def anomaly_clusters(readings: DataFrame, k: int = 5, quantile: float = 0.99, fa
 # ---------------------------------------------------------------- jobs
 
 
+def add_daily_devices(readings: DataFrame, table: StateTable) -> None:
+    """Merge a delivery of readings into the stored sketches of devices, one for each UTC day."""
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86_400_000).cast("int")).alias("day")
+    sketches = readings.groupBy(day).agg(F.hll_sketch_agg("device_id", SKETCH_BITS).alias("devices"))
+    stored = table.read()
+    if stored is not None:
+        days = sketches.select("day")
+        both = sketches.unionByName(stored.select("day", "devices").join(days, "day", "left_semi"))
+        sketches = both.groupBy("day").agg(F.hll_union_agg("devices").alias("devices"))
+    table.replace(sketches)
+
+
+def active_between(daily: DataFrame) -> DataFrame:
+    """Per pair of days with readings: about how many devices reported from the first to the last, from daily sketches alone.
+
+    For each first day the sketches of the days after it are merged one by one, so that a range costs one merge.
+    """
+    start = daily.agg(F.min("day")).first()[0]
+    if start is None:
+        return daily.select(F.col("day").alias("first_day"), F.col("day").alias("last_day"), F.lit(0).cast("long").alias("approx_devices"))
+    ranges = daily.withColumn("first_day", F.explode(F.sequence(F.lit(start), "day"))).join(daily.select(F.col("day").alias("first_day")), "first_day")
+    so_far = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.hll_union_agg("devices").over(so_far)
+    return ranges.select("first_day", F.col("day").alias("last_day"), F.hll_sketch_estimate(merged).alias("approx_devices"))
+
+
+def devices_active_between(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many different devices reported in any range of days, from stored daily sketches.
+
+    With the same ``out`` later deliveries are merged into the days that are there.
+    """
+    table = StateTable(spark, out or fresh_dir(spark, "devices-daily"), ["day"], part=F.date_format("day", "yyyy-MM"))
+    add_daily_devices(load(spark, root, TABLE), table)
+    stored = table.read()
+    return active_between(stored if stored is not None else spark.createDataFrame([], "day date, devices binary"))
+
+
 def devices_low_battery(spark: SparkSession, root: str, below: int = 20) -> DataFrame:
     """Readings with a battery level strictly under ``below``; NULL levels never qualify."""
     return low_battery(load(spark, root, TABLE), below)

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from quarry.functions.parsing import month_day_text, month_day_time
 from quarry.operators import graph, models
 from quarry.operators.summaries import approx_quantiles, distinct_rows, top_k
+from quarry.plans import journeys
 from quarry.session import fresh_dir
 from quarry.sources import files
 from quarry.sources.catalog import catalog_columns, publish_view, sql_over_view, sql_text
@@ -327,6 +328,21 @@ def flights_airport_delay_propagation(spark: SparkSession, root: str, year: int
     return airport_delay_propagation(load(spark, root, "flight_delays"), load(spark, root, "flight_arrivals"), year)
 
 
+def flights_match_arrivals(spark: SparkSession, root: str, year: int = 2000) -> DataFrame:
+    """Each departure beside its arrival, and those of either log without a counterpart."""
+    return journeys.match_arrivals(load(spark, root, "flight_delays"), load(spark, root, "flight_arrivals"), year)
+
+
+def flights_earliest_arrival(
+    spark: SparkSession, root: str, source: str = "SFO", start: str = "03010600", layover: int = 30, year: int = 2000
+) -> DataFrame:
+    """How soon each airport can be reached from ``source``, leaving at ``start``, on flights that can be caught."""
+    whole = flights_match_arrivals(spark, root, year).where("departure is not null and arrival is not null")
+    takeoff = F.timestamp_add("MINUTE", F.coalesce("departure_delay", F.lit(0)), F.col("departure"))
+    flown = whole.select("origin", "destination", takeoff.alias("takeoff"), F.col("arrival").alias("landing"))
+    return journeys.earliest_arrivals(flown, source, month_day_time(F.lit(start), year), layover)
+
+
 def flights_busiest_hours(spark: SparkSession, root: str) -> DataFrame:
     """Departures per (origin, hour of day from the date text)."""
     return busiest_hours(flights_table(spark, root))

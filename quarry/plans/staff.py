@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.summaries import top_k
@@ -103,6 +103,52 @@ def pay_title_history(salaries: DataFrame, titles: DataFrame) -> DataFrame:
     ).where("valid_from < valid_to")
 
 
+def title_survival(titles: DataFrame, as_of: dt.date = dt.date(2002, 8, 1)) -> DataFrame:
+    """Per title and number of days: the share of its holders who still held it after so long (Kaplan-Meier).
+
+    A spell ends when the employee's next title starts. Spells without one are open and count as held for as long as
+    they were watched: until their end or ``as_of``. Only days on which a spell ended are listed.
+    """
+    begun = titles.where(F.col("from_date") < F.lit(as_of)).withColumn("_day", F.unix_date("from_date"))
+    later = Window.partitionBy("emp_no").orderBy("_day").rangeBetween(1, Window.unboundedFollowing)
+    spells = begun.withColumn("next", F.min("from_date").over(later))
+    until = F.coalesce("next", F.least("to_date", F.lit(as_of)))
+    spells = spells.select("title", F.date_diff(until, "from_date").alias("days"), F.col("next").isNotNull().alias("moved")).where("days > 0")
+    by_days = spells.groupBy("title", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("moved").alias("n_moved"))
+    by_title = Window.partitionBy("title").orderBy("days")
+    at_risk = F.sum("n").over(by_title.rowsBetween(0, Window.unboundedFollowing))
+    watched = by_days.withColumn("n_at_risk", at_risk).where("n_moved > 0")
+    still = F.product(1 - F.col("n_moved") / F.col("n_at_risk")).over(by_title.rowsBetween(Window.unboundedPreceding, 0))
+    return watched.select("title", "days", "n_at_risk", "n_moved", still.alias("share_still_held"))
+
+
+def pay_gap(employees: DataFrame, titles: DataFrame, salaries: DataFrame, as_of: dt.date = dt.date(2002, 8, 1)) -> DataFrame:
+    """Per current title, how much less women earn than men, as a share of men's mean pay.
+
+    ``adjusted_gap`` compares only women and men with the same full years of service, and weighs these groups by their
+    women. A gap is NULL where there is nobody to compare.
+    """
+    before = F.date_format("hire_date", "MMdd") > as_of.strftime("%m%d")
+    years = as_of.year - F.year("hire_date") - before.cast("int")
+    people = employees.select("emp_no", "gender", years.alias("years"))
+    held = titles.where(_is_open()).select("emp_no", "title").join(salaries.where(_is_open()).select("emp_no", "salary"), "emp_no")
+
+    def of(gender: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("gender") == gender, value)), F.lit(0))
+
+    def gap(women: str, men: str, women_pay: str, men_pay: str) -> Column:
+        return 1 - F.try_divide(F.try_divide(women_pay, women), F.try_divide(men_pay, men))
+
+    alike = held.join(people, "emp_no").groupBy("title", "years").agg(
+        of("F", F.lit(1)).alias("women"), of("M", F.lit(1)).alias("men"), of("F", F.col("salary")).alias("women_pay"), of("M", F.col("salary")).alias("men_pay")
+    )
+    alike = alike.withColumn("gap", gap("women", "men", "women_pay", "men_pay"))
+    sums = [F.sum(c).alias(c) for c in ("women", "men", "women_pay", "men_pay")]
+    compared = F.sum(F.when(F.col("gap").isNotNull(), F.col("women")))
+    total = alike.groupBy("title").agg(*sums, F.try_divide(F.sum(F.col("gap") * F.col("women")), compared).alias("adjusted_gap"))
+    return total.select("title", F.col("women").alias("n_women"), F.col("men").alias("n_men"), gap("women", "men", "women_pay", "men_pay").alias("raw_gap"), "adjusted_gap")
+
+
 def salary_by_year(salaries: DataFrame) -> DataFrame:
     """Per calendar year of from_date: salary rows started, their mean and maximum."""
     return salaries.groupBy(F.year("from_date").alias("year")).agg(
@@ -280,6 +326,16 @@ def staff_pay_title_history(spark: SparkSession, root: str) -> DataFrame:
     return pay_title_history(load(spark, root, "salaries"), load(spark, root, "titles"))
 
 
+def staff_title_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long employees hold each title before the next one, counting those who still wait."""
+    return title_survival(load(spark, root, "titles"))
+
+
+def staff_pay_gap(spark: SparkSession, root: str) -> DataFrame:
+    """The pay of women and men per current title, before and after allowing for years of service."""
+    return pay_gap(load(spark, root, "employees"), load(spark, root, "titles"), load(spark, root, "salaries"))
+
+
 def staff_salary_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar year of from_date: salary rows started, their mean and maximum."""
     return salary_by_year(load(spark, root, "salaries"))
@@ -355,3 +411,34 @@ FROM salaries s JOIN titles t ON s.emp_no = t.emp_no
 WHERE s.from_date < s.to_date AND (t.to_date IS NULL OR t.from_date < t.to_date)
   AND t.from_date < s.to_date AND (t.to_date IS NULL OR s.from_date < t.to_date)
 """
+
+STAFF_TITLE_SURVIVAL_SQL = """
+WITH spells AS (
+  SELECT title, from_date, to_date, (SELECT min(n.from_date) FROM titles n WHERE n.emp_no = t.emp_no AND n.from_date > t.from_date
+                                     AND n.from_date < DATE '2002-08-01') AS next
+  FROM titles t WHERE from_date < DATE '2002-08-01'),
+held AS (
+  SELECT title, next IS NOT NULL AS moved,
+         date_diff('day', from_date, coalesce(next, least(coalesce(to_date, DATE '2002-08-01'), DATE '2002-08-01'))) AS days FROM spells),
+ends AS (
+  SELECT title, days, count(*) AS n_moved,
+         (SELECT count(*) FROM held h WHERE h.title = e.title AND h.days >= e.days AND h.days > 0) AS n_at_risk
+  FROM held e WHERE moved AND days > 0 GROUP BY title, days)
+SELECT title, CAST(days AS INTEGER) AS days, n_at_risk, n_moved,
+       (SELECT product(1 - f.n_moved / f.n_at_risk) FROM ends f WHERE f.title = e.title AND f.days <= e.days) AS share_still_held
+FROM ends e
+"""
+
+STAFF_PAY_GAP_SQL = """
+WITH paid AS (
+  SELECT title, gender, salary, 2002 - year(hire_date) - CAST(strftime(hire_date, '%m%d') > '0801' AS INTEGER) AS years
+  FROM titles t JOIN salaries s USING (emp_no) JOIN employees USING (emp_no)
+  WHERE t.to_date = DATE '9999-01-01' AND s.to_date = DATE '9999-01-01'),
+alike AS (
+  SELECT title, years, count(*) FILTER (WHERE gender = 'F') AS women,
+         1 - avg(salary) FILTER (WHERE gender = 'F') / avg(salary) FILTER (WHERE gender = 'M') AS gap FROM paid GROUP BY ALL)
+SELECT title, count(*) FILTER (WHERE gender = 'F') AS n_women, count(*) FILTER (WHERE gender = 'M') AS n_men,
+       1 - avg(salary) FILTER (WHERE gender = 'F') / avg(salary) FILTER (WHERE gender = 'M') AS raw_gap,
+       (SELECT sum(gap * women) / sum(women) FROM alike a WHERE a.title = p.title AND gap IS NOT NULL) AS adjusted_gap
+FROM paid p GROUP BY title
+"""

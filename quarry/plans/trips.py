@@ -158,12 +158,13 @@ def station_stock(trips: DataFrame) -> DataFrame:
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Station pairs between which bikes were moved: a bike starts a trip elsewhere than its last one ended.
 
-    Copies of a trip count once; trips without a readable start time are left out.
+    Copies of a trip count once; trips without a readable start time are left out, and after a trip
+    without an end station nothing is known.
     """
     ridden = trips.select("trip_id", "bikeid", _sortable("starttime").alias("started"), "from_station_id", "to_station_id")
     ridden = ridden.where("started is not null").dropDuplicates(["trip_id"])
-    moves = last_before(ridden, ["bikeid"], ["started", "trip_id"], F.col("to_station_id"), "left_at")
-    moves = moves.where("left_at != from_station_id").withColumnRenamed("from_station_id", "found_at")
+    moves = last_before(ridden, ["bikeid"], ["started", "trip_id"], F.struct("to_station_id"), "left_at")
+    moves = moves.withColumn("left_at", F.col("left_at.to_station_id")).where("left_at != from_station_id").withColumnRenamed("from_station_id", "found_at")
     per_bike = moves.groupBy("left_at", "found_at", "bikeid").agg(F.count(F.lit(1)).alias("n"))
     return per_bike.groupBy("left_at", "found_at").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_bikes"))
 

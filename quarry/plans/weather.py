@@ -140,6 +140,37 @@ def daily_summary(lines: DataFrame) -> DataFrame:
     ).withColumn("Year", F.year("ObservationDate"))
 
 
+def station_breaks(lines: DataFrame, limit: float = 12) -> DataFrame:
+    """Per station, the month from which its temperatures differ most from those before (standard normal homogeneity test).
+
+    Monthly means are compared with the station's usual ones for that calendar month, and these differences are measured
+    in their standard deviations. For every month the two stretches before and from it on get a score, which is high
+    if both are long and far from usual. ``shift`` is how many degrees the later stretch is warmer; ``is_break`` tells
+    whether the highest score is above ``limit``. Repeated lines count once; lines cut short, rows without a date
+    and implausible temperatures are left out, and so are stations whose months don't differ.
+    """
+    whole = dedup_lines(lines.where(F.length("value") >= WEATHER_RECORD_LENGTH))
+    station = ["WeatherStation", "WBAN"]
+    month = F.trunc("ObservationDate", "month").alias("month")
+    monthly = valid_temperatures(decode(whole)).where("ObservationDate is not null").groupBy(*station, month).agg(F.avg("AirTemperature").alias("mean"))
+    # From here on a station has a row a month.
+    usual = F.avg("mean").over(Window.partitionBy(*station, F.month("month")))
+    unusual = monthly.withColumn("unusual", F.col("mean") - usual)
+    all_months = Window.partitionBy(*station)
+    before = all_months.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    onwards = all_months.orderBy("month").rowsBetween(0, Window.unboundedFollowing)
+    sides = unusual.select(
+        *station, "month", F.stddev_pop("unusual").over(all_months).alias("spread"),
+        F.count("unusual").over(before).alias("n_before"), F.avg("unusual").over(before).alias("before"),
+        F.count("unusual").over(onwards).alias("n_after"), F.avg("unusual").over(onwards).alias("after"),
+    ).where("spread >= 1e-9 and n_before > 0")
+    score = (F.col("n_before") * F.col("before") ** 2 + F.col("n_after") * F.col("after") ** 2) / F.col("spread") ** 2
+    scored = sides.withColumn("score", score).withColumn("statistic", F.max("score").over(all_months))
+    first = F.min(F.struct("month", (F.col("after") - F.col("before")).alias("shift"), "statistic")).alias("first")
+    found = scored.where("score >= statistic - 1e-9").groupBy(*station).agg(first)
+    return found.select(*station, F.col("first.month").alias("break_month"), "first.shift", "first.statistic", (F.col("first.statistic") > limit).alias("is_break"))
+
+
 def neighbor_check(lines: DataFrame, km: float = 300) -> DataFrame:
     """Each station's daily mean temperature beside the mean of the stations within ``km``, to find faulty sensors.
 
@@ -378,6 +409,11 @@ def weather_neighbor_check(spark: SparkSession, root: str, km: float = 300) -> D
     return neighbor_check(load(spark, root, TABLE), km)
 
 
+def weather_station_breaks(spark: SparkSession, root: str, limit: float = 12) -> DataFrame:
+    """When each weather station was probably moved or its sensor replaced."""
+    return station_breaks(load(spark, root, TABLE), limit)
+
+
 def weather_station_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station: recorded days and the longest run of missing days between recorded days."""
     return station_gaps(weather_decode(spark, root))
@@ -543,6 +579,23 @@ FROM ({WEATHER_DECODE_SQL.replace("FROM weather_lines", "FROM (SELECT DISTINCT v
 WHERE ObservationDate IS NOT NULL GROUP BY WeatherStation, WBAN, ObservationDate
 """
 
+WEATHER_STATION_BREAKS_SQL = f"""
+WITH months AS (
+  SELECT WeatherStation, WBAN, CAST(date_trunc('month', ObservationDate) AS DATE) AS month, avg(AirTemperature) AS mean
+  FROM ({WEATHER_DECODE_SQL.replace("FROM weather_lines", "FROM (SELECT DISTINCT value FROM weather_lines WHERE length(value) >= 105) w")}) d
+  WHERE ObservationDate IS NOT NULL AND AirTemperature BETWEEN -90 AND 60 GROUP BY ALL),
+a AS (SELECT WeatherStation, WBAN, month, mean - avg(mean) OVER (PARTITION BY WeatherStation, WBAN, month(month)) AS unusual FROM months),
+t AS (
+  SELECT m.WeatherStation, m.WBAN, m.month AS break_month, avg(a.unusual) FILTER (WHERE a.month >= m.month) - avg(a.unusual) FILTER (WHERE a.month < m.month) AS shift,
+         (count(*) FILTER (WHERE a.month < m.month) * avg(a.unusual) FILTER (WHERE a.month < m.month) ** 2
+          + count(*) FILTER (WHERE a.month >= m.month) * avg(a.unusual) FILTER (WHERE a.month >= m.month) ** 2) / var_pop(a.unusual) AS score
+  FROM a m JOIN a ON a.WeatherStation IS NOT DISTINCT FROM m.WeatherStation AND a.WBAN IS NOT DISTINCT FROM m.WBAN
+  GROUP BY ALL HAVING stddev_pop(a.unusual) >= 1e-9 AND count(*) FILTER (WHERE a.month < m.month) > 0),
+b AS (SELECT *, max(score) OVER (PARTITION BY WeatherStation, WBAN) AS statistic FROM t)
+SELECT WeatherStation, WBAN, break_month, shift, statistic, statistic > 12 AS is_break
+FROM b WHERE score >= statistic - 1e-9 QUALIFY row_number() OVER (PARTITION BY WeatherStation, WBAN ORDER BY break_month) = 1
+"""
+
 WEATHER_NEIGHBOR_CHECK_SQL = f"""
 WITH used AS (
   SELECT * FROM ({WEATHER_DECODE_SQL.replace("FROM weather_lines", "FROM (SELECT DISTINCT value FROM weather_lines WHERE length(value) >= 105) w")}) d

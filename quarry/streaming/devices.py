@@ -9,7 +9,7 @@ arrived meanwhile are processed once. ``run_available`` processes everything pre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -200,6 +200,73 @@ def latest_state(
     return state if state is not None else spark.createDataFrame([], DEVICE_SCHEMA)
 
 
+# ---------------------------------------------------------------- silent devices
+
+
+def _joined_up(stretches: DataFrame, limit_ms: int) -> DataFrame:
+    """``device_id, stretches``: per device its stretches of readings, those at most the limit apart made one."""
+    by_device = Window.partitionBy("device_id").orderBy("first", "last")
+    gap = F.col("first") - F.max("last").over(by_device.rowsBetween(Window.unboundedPreceding, -1)) > limit_ms
+    numbered = stretches.withColumn("_gap", F.coalesce(gap, F.lit(True)).cast("int")).withColumn("_no", F.sum("_gap").over(by_device))
+    whole = numbered.groupBy("device_id", "_no").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return whole.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("stretches"))
+
+
+def _silences(devices: DataFrame, limit_ms: int) -> DataFrame:
+    """``device_id, last_seen, seen_again``: what lies between a device's stretches, and after its last if that is long ago."""
+    now = devices.agg(F.max(F.element_at("stretches", -1)["last"])).first()[0]
+    after = F.transform("stretches", lambda s, i: F.struct(s["last"].alias("last_seen"), F.get("stretches", i + 1)["first"].alias("seen_again")))
+    found = devices.select("device_id", F.inline(after))
+    return found.where(F.col("seen_again").isNotNull() | (F.lit(now) - F.col("last_seen") > limit_ms))
+
+
+def silence_alerts(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    hours: float = 24,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    name_glob: str | None = None,
+) -> DataFrame:
+    """Keep a table of alerts, one for each time a device was silent for more than ``hours``; return it.
+
+    An alert is there as soon as the latest reading of any device is that much later than the device's own, with NULL
+    for ``seen_again``. Readings count by their time, however late they come: one that falls into a silence corrects its
+    alert or withdraws it. Per device only the ends of its stretches of readings are kept, and a batch is first
+    reduced to one stretch per device and limit's length. A batch that is run again changes nothing.
+    """
+    limit_ms = int(hours * 3_600_000)
+    devices = StateTable(spark, f"{sink}/devices", ["device_id"])
+    alerts = StateTable(spark, f"{sink}/alerts", ["device_id", "last_seen"])
+
+    def update(batch: DataFrame, _: int) -> None:
+        # Readings in the same slot are never more than the limit apart.
+        slot = F.floor(F.col("timestamp") / limit_ms)
+        new = batch.groupBy("device_id", slot).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).select("device_id", "first", "last")
+        known = devices.read()
+        if known is not None:
+            new = new.union(known.join(new.select("device_id").distinct(), "device_id", "left_semi").select("device_id", F.inline("stretches")))
+        devices.replace(_joined_up(new, limit_ms))
+        state = devices.read()
+        if state is None:
+            return
+        now, before = _silences(state, limit_ms).withColumn("withdrawn", F.lit(False)), alerts.read()
+        if before is not None:
+            before = before.select(*now.columns)
+            gone = before.join(now, ["device_id", "last_seen"], "left_anti").withColumn("withdrawn", F.lit(True))
+            now = now.union(gone).exceptAll(before)
+        alerts.replace(now)
+
+    feed = read_feed(spark, source, fmt, max_files_per_trigger, name_glob).select("device_id", "timestamp")
+    run_available(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update).trigger(availableNow=True).start())
+    raised = alerts.read()
+    if raised is None:
+        return spark.createDataFrame([], "device_id bigint, last_seen bigint, seen_again bigint")
+    return raised.where("not withdrawn").select("device_id", "last_seen", "seen_again")
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
@@ -276,3 +343,12 @@ def devices_latest_state(
     sink, checkpoint = job_dirs(spark, "devices-state", sink, checkpoint)
     source, glob = feed_source(spark, root)
     return latest_state(spark, source, sink, checkpoint, name_glob=glob)
+
+
+def devices_silence_alerts(
+    spark: SparkSession, root: str, hours: float = 24, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """One alert for each time a device stopped reporting, and when it came back."""
+    sink, checkpoint = job_dirs(spark, "devices-silences", sink, checkpoint)
+    source, glob = feed_source(spark, root)
+    return silence_alerts(spark, source, sink, checkpoint, hours, name_glob=glob)

@@ -71,6 +71,7 @@ def test_catalog_table_is_replaced_under_its_name(spark, tiny):
     first = calls.calls_catalog_table(spark, tiny, name="calls_by_name").count()
     assert calls.calls_catalog_table(spark, tiny, name="calls_by_name").count() == first
     assert spark.table("calls_by_name").count() == first
+    assert spark.catalog.getTable("calls_by_name").tableType == "MANAGED"
 
 
 def test_window_view_takes_another_airport(spark, tiny):

@@ -25,6 +25,10 @@ CASES = {
     "devices_co2_offenders": (devices.devices_co2_offenders, devices.DEVICES_CO2_OFFENDERS_SQL, True),
     "devices_sensor_ranges": (devices.devices_sensor_ranges, devices.DEVICES_SENSOR_RANGES_SQL, False),
     "devices_country_averages": (devices.devices_country_averages, devices.DEVICES_COUNTRY_AVERAGES_SQL, True),
+    "calls_subtotals": (calls.calls_subtotals, calls.CALLS_SUBTOTALS_SQL, False),
+    "staff_title_survival": (staff.staff_title_survival, staff.STAFF_TITLE_SURVIVAL_SQL, False),
+    "staff_pay_gap": (staff.staff_pay_gap, staff.STAFF_PAY_GAP_SQL, False),
+    "weather_station_breaks": (weather.weather_station_breaks, weather.WEATHER_STATION_BREAKS_SQL, False),
     "calls_prepare": (calls.calls_prepare, calls.CALLS_PREPARE_SQL, False),
     "calls_by_type": (calls.calls_by_type, calls.CALLS_BY_TYPE_SQL, True),
     "calls_by_month": (calls.calls_by_month, calls.CALLS_BY_MONTH_SQL, True),

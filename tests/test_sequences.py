@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.sequences import last_before
+from quarry.plans import trips
 from quarry.sources.object_store import require_store_settings
 
 
@@ -35,3 +36,9 @@ def test_object_store_needs_its_settings(spark, fresh):
     require_store_settings(spark, fresh, "hdfs://host/folder")
     with pytest.raises(RuntimeError, match="fs.s3a.endpoint"):
         require_store_settings(spark, fresh, "s3a://bucket/folder")
+
+
+def test_a_missing_end_station_is_no_move(spark):
+    rows = [(1, 7, "01/01/2019 08:00", 10, 20), (2, 7, "01/01/2019 09:00", 20, None), (3, 7, "01/01/2019 10:00", 30, 30), (4, 7, "01/01/2019 11:00", 40, 40)]
+    df = spark.createDataFrame(rows, "trip_id long, bikeid int, starttime string, from_station_id int, to_station_id int")
+    assert [tuple(r) for r in trips.bike_relocations(df).collect()] == [(30, 40, 1, 1)]
