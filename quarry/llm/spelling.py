@@ -31,15 +31,21 @@ def word_counts(docs: DataFrame, least_letters: int = 6, least_count: int = 5) -
     return stored.groupBy(lowered).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
+def _letter_bit(letter: Column) -> Column:
+    return F.ascii(letter) % 63
+
+
 def _trie(spelled: DataFrame) -> DataFrame:
-    """Edges ``node, letter, child, lengths``; a node is the letters down to it.
+    """Edges ``node, letter, child, lengths, letters``; a node is the letters down to it.
 
-    Bit k of ``lengths`` is set if a word of k letters lies at or below the child.
+    Bit k of ``lengths`` is set if a word of k letters lies at or below the child, and ``letters`` has a bit for each
+    letter that follows the child (some share one), so that most states without a way on are seen a level earlier.
     """
-    child = F.explode(F.transform(F.sequence(F.lit(2), F.length("word")), lambda k: F.substring(F.col("word"), F.lit(1), k)))
-    below = spelled.select(F.expr("shiftleft(1L, length(word))").alias("bit"), child.alias("child"))
-    edges = below.groupBy("child").agg(F.bit_or("bit").alias("lengths"))
-    return edges.select(F.expr("left(child, length(child) - 1)").alias("node"), F.right("child", F.lit(1)).alias("letter"), "child", "lengths")
+    depths = spelled.select("word", F.explode(F.sequence(F.lit(2), F.length("word"))).alias("k"))
+    follows = F.when(F.col("k") < F.length("word"), F.call_function("shiftleft", F.lit(1).cast("long"), _letter_bit(F.substring("word", F.col("k") + 1, F.lit(1))))).otherwise(0)
+    below = depths.select(F.expr("shiftleft(1L, length(word))").alias("bit"), follows.alias("follows"), F.substring("word", F.lit(1), F.col("k")).alias("child"))
+    edges = below.groupBy("child").agg(F.bit_or("bit").alias("lengths"), F.bit_or("follows").alias("letters"))
+    return edges.select(F.expr("left(child, length(child) - 1)").alias("node"), F.right("child", F.lit(1)).alias("letter"), "child", "lengths", "letters")
 
 
 def _has_length(length: Column) -> Column:
@@ -65,7 +71,13 @@ def _step_down(states: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(may_edit & (letter != own), to(used, F.lit(1))),
     )
     whole = F.length("word") + F.length("child")
-    fits = F.filter(moves, lambda m: m.isNotNull() & ((m["edits"] == 0) | _has_length(whole - m["used"])))
+
+    def leads_on(move: Column) -> Column:
+        following = F.substring(F.col("word"), move["used"] + 1, F.lit(1))
+        follows = (following == "") | (F.getbit("letters", _letter_bit(following)) == 1)
+        return move.isNotNull() & ((move["edits"] == 0) | (_has_length(whole - move["used"]) & follows))
+
+    fits = F.filter(moves, leads_on)
     return states.join(edges, "node").select("word", F.col("child").alias("node"), _has_length(F.length("child")).alias("is_word"), F.inline(fits))
 
 
