@@ -3,7 +3,9 @@
 What a site repeats around its articles (menus, notices, adverts, footers) shows up as element subtrees
 that recur on many of its pages. Their hashes are counted per host; a subtree on a large share of a host's
 pages is template and is cut from all of them. Elements that name their role (``nav``, ``footer``,
-``aside``...) are cut as well, since a page may be the only one of its site.
+``aside``...) are cut as well, since a page may be the only one of its site. A form, or an element with such a name
+among its classes, can also be a wrapper around the whole page: it stays if it holds the article, and, unless a class
+is nothing but that name, also if it holds most of the text.
 
 An element marked as the article is a hint only: boxes inside it can be template, and text outside it stays
 unless it is mostly links. Plain paragraphs and headings of an article are never template, as stock phrases
@@ -13,7 +15,9 @@ recur too, and a box in it counts once for all copies of what surrounds it, as a
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -27,12 +31,13 @@ from quarry.session import ensure_checkpoint_dir
 MOST_BROADCAST_HOSTS = 5_000
 
 INVISIBLE = frozenset("script style noscript template head title iframe svg object select button".split())
-BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
-BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
+BOILERPLATE = frozenset("nav header footer aside menu dialog".split())
+BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|modal|nav(?:bar|igation)?|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+WHOLE_NAME = re.compile(BOILERPLATE_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that a new one of the same group ends, when their end tags are left out.
@@ -43,13 +48,18 @@ BREAKS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset f
 
 
 class Element:
-    """An open element: whether its text is dropped or a link, whether it is, or holds, the article, and its boxes there."""
+    """An open element: whether its text is dropped or a link, whether it is, or holds, the article, and its boxes there.
 
-    __slots__ = ("tag", "dropped", "trusted", "linked", "holds_article", "boxes", "parts", "start")
+    ``suspect`` tells how sure it is that an element is no part of the article if it doesn't hold it: 2 whatever its
+    size, 1 only if it is small.
+    """
+
+    __slots__ = ("tag", "dropped", "trusted", "linked", "holds_article", "holds_mark", "suspect", "boxes", "parts", "start")
 
     def __init__(self, tag: str, dropped: bool, trusted: bool, linked: bool, start: int):
         self.tag, self.dropped, self.trusted, self.linked, self.start = tag, dropped, trusted, linked, start
         self.holds_article = trusted
+        self.holds_mark, self.suspect = False, 0
         self.boxes: list[int] = []
         self.parts = xxhash.xxh64(tag)
 
@@ -64,7 +74,9 @@ class Page(HTMLParser):
         self.link_chars: list[int] = [0]
         self.subtrees: list[tuple[int, int, int]] = []
         self.parents: dict[int, int] = {}  # of the subtrees in the article, by their place in the list
+        self.suspects: list[tuple[int, int, int]] = []
         self.open = [Element("", False, False, False, 0)]
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
         while len(self.open) > 1:
@@ -84,17 +96,22 @@ class Page(HTMLParser):
             return
         while self.open[-1].tag in CLOSED_BY.get(tag, ()):
             self.end_last()
-        if tag in BREAKS_PARAGRAPH and any(e.tag == "p" for e in self.open):
+        if tag in BREAKS_PARAGRAPH and self.open_tags["p"]:
             self.end("p")
         above, given = self.open[-1], dict(attrs)
         named = f"{given.get('class') or ''} {given.get('id') or ''}"
         main = tag in ("article", "main") or given.get("role") == "main"
         boilerplate = tag in INVISIBLE or (tag in BOILERPLATE and not (tag == "header" and above.trusted)) or given.get("role") in BOILERPLATE_ROLES or "hidden" in given
-        boilerplate = boilerplate or (not main and bool(named.strip()) and BOILERPLATE_NAMES.search(named) is not None)
+        suspect = 1 if tag == "form" or given.get("role") == "form" else 0
+        if not main and named.strip() and BOILERPLATE_NAMES.search(named):
+            suspect = 2 if WHOLE_NAME.search(named) else 1
+        boilerplate = boilerplate or suspect > 0 and tag in INLINE
         if tag not in INLINE:
             self.new_block()
         self.open.append(Element(tag, above.dropped or boilerplate and tag not in ("html", "body"), above.trusted or main, above.linked or tag == "a", len(self.blocks) - 1))
+        self.open[-1].holds_mark, self.open[-1].suspect = main, suspect
         self.open[-1].parts.update(named)
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -102,7 +119,7 @@ class Page(HTMLParser):
 
     def end(self, tag: str) -> None:
         """Ends the innermost open ``tag`` with all that is open inside it; a stray end tag is ignored."""
-        if any(e.tag == tag for e in self.open[1:]):
+        if self.open_tags[tag]:
             while self.end_last() != tag:
                 pass
 
@@ -114,12 +131,16 @@ class Page(HTMLParser):
 
     def end_last(self) -> str:
         element = self.open.pop()
+        self.open_tags[element.tag] -= 1
         above = self.open[-1]
         if element.tag not in INLINE:
             self.new_block()
         digest = self.note_parent(element)
         above.parts.update(element.parts.digest())
         above.holds_article |= element.holds_article
+        above.holds_mark |= element.holds_mark
+        if element.suspect and not element.holds_mark and element.tag not in ("html", "body"):
+            self.suspects.append((element.suspect, element.start, len(self.blocks) - 1))
         if element.tag in CONTAINERS or not element.holds_article and element.tag not in INLINE:
             if element.holds_article:
                 above.boxes.append(len(self.subtrees))
@@ -134,19 +155,29 @@ class Page(HTMLParser):
             self.in_article[-1] = self.in_article[-1] or element.trusted
             self.link_chars[-1] += element.linked and len(data)
 
+    def covered(self, ranges: list[tuple[int, int]]) -> set[int]:
+        """The blocks in any of the ranges."""
+        changes = [0] * (len(self.blocks) + 1)
+        for start, end in ranges:
+            changes[start] += 1
+            changes[end] -= 1
+        return {i for i, n in enumerate(accumulate(changes)) if n}
+
     def repeatable(self) -> dict[int, int | None]:
         """Hashes of the subtrees that may be template, as they hold at most half of the page's text.
 
         Those in the article come with their parent's hash.
         """
-        ends = [0]
-        for block in self.blocks:
-            ends.append(ends[-1] + len(block))
+        ends = [0, *accumulate(map(len, self.blocks))]
         return {digest: self.parents.get(i) for i, (digest, start, end) in enumerate(self.subtrees) if 2 * (ends[end] - ends[start]) <= ends[-1]}
 
     def text(self, template: frozenset[int]) -> str:
         """The blocks without subtrees in ``template``; if an article is marked, also without lists of links elsewhere."""
-        cut = {i for digest, start, end in self.subtrees if digest in template for i in range(start, end)}
+        surely = [(start, end) for digest, start, end in self.subtrees if digest in template]
+        surely += [(start, end) for suspect, start, end in self.suspects if suspect == 2]
+        cut = self.covered(surely)
+        ends = [0, *accumulate(0 if i in cut else len(b) for i, b in enumerate(self.blocks))]
+        cut |= self.covered([(start, end) for suspect, start, end in self.suspects if suspect == 1 and 2 * (ends[end] - ends[start]) <= ends[-1]])
         marked = any(self.in_article)
         links = {i for i, b in enumerate(self.blocks) if marked and not self.in_article[i] and 2 * self.link_chars[i] > len(b.strip())}
         blocks = (b for i, b in enumerate(self.blocks) if i not in cut and i not in links)
