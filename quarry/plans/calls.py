@@ -9,8 +9,11 @@ exact year test on the parsed date, so the parse runs only on that year's rows.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -175,6 +178,24 @@ def units_per_call(raw: DataFrame) -> DataFrame:
     return per_call.groupBy("n_units").agg(F.count(F.lit(1)).alias("n_calls"))
 
 
+def unit_teams(raw: DataFrame, min_share: float = 0.0005) -> DataFrame:
+    """``units, n_units, n_calls``: sets of two or more units that were sent together to at least two calls and to at
+    least ``min_share`` of all calls, whoever else came.
+
+    Found by FP-growth, which counts exactly and spreads the search over the units.
+    """
+    calls = raw.groupBy("CallNumber").agg(F.collect_set("UnitID").alias("items"))
+    calls = models.materialize(calls)
+    n_calls = calls.count()
+    if not n_calls:
+        return calls.select(F.col("items").alias("units"), F.size("items").alias("n_units"), F.lit(0).cast("long").alias("n_calls"))
+    # The share is taken as written: in binary, 0.0005 of 20,000 calls could come out just above 10.
+    least = max(2, math.ceil(Fraction(str(min_share)) * n_calls))
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / n_calls)).fit(calls).freqItemsets
+    teams = found.where((F.size("items") > 1) & (F.col("freq") >= least))
+    return teams.select(F.array_sort("items").alias("units"), F.size("items").alias("n_units"), F.col("freq").alias("n_calls"))
+
+
 def repeat_addresses(prepared: DataFrame, days: int = 30) -> DataFrame:
     """Addresses with a call at most ``days`` after the one before it: all their calls, the repeats among them
     and the latest repeat.
@@ -334,6 +355,11 @@ def calls_catalog_table(spark: SparkSession, root: str, name: str = "fire_calls_
         return save_table(prepared, name, mode="overwrite", path=fresh_dir(spark, "calls-catalog"))
 
 
+def calls_unit_teams(spark: SparkSession, root: str, min_share: float = 0.0005) -> DataFrame:
+    """Which units are usually sent out together."""
+    return unit_teams(load(spark, root, TABLE), min_share)
+
+
 def calls_subtotals(spark: SparkSession, root: str) -> DataFrame:
     """Dispatches by year, neighbourhood and type, with every subtotal and the grand total."""
     return subtotals(calls_prepare(spark, root))

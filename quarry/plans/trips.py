@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quarry.functions.parsing import parse_timestamp
+from quarry.functions.geography import great_circle_km
+from quarry.functions.parsing import parse_date, parse_timestamp
 from quarry.operators.models import materialize
 from quarry.operators.sequences import last_before
 from quarry.operators.summaries import approx_distinct, distinct_rows
@@ -220,6 +221,34 @@ def station_flows(trips: DataFrame) -> DataFrame:
     )
 
 
+def bike_service(trips: DataFrame, placements: DataFrame, interval: float = 25.0) -> DataFrame:
+    """Per bike and month with trips: how far it was ridden, in all so far too, and how often a service fell due.
+
+    A trip is as long as the great circle between its stations, each where it stood on that day. Trips with a station
+    not yet placed add no length and are counted in ``n_unmeasured``. A service is due every ``interval`` km.
+    Copies of a trip count once; trips without a real start are left out.
+    """
+    day = F.to_date(parse_timestamp("starttime", TRIP_TIME_FORMAT))
+    ridden = trips.select("trip_id", "bikeid", day.alias("day"), "from_station_id", "to_station_id").where("day is not null").distinct()
+    # A station's places, each with the day on which the next one took over; of several on a day the last entered.
+    placed = placements.select("station_id", parse_date("since").alias("since"), "placement_id", "latitude", "longitude").dropna()
+    placed = placed.groupBy("station_id", "since").agg(F.max(F.struct("placement_id", "latitude", "longitude")).alias("place"))
+    until = F.lead("since").over(Window.partitionBy("station_id").orderBy("since"))
+    placed = placed.withColumn("until", F.coalesce(until, F.lit("9999-12-31").cast("date")))
+    for end in ("from", "to"):
+        place = placed.select(F.col("station_id").alias(f"{end}_station_id"), "since", "until", F.col("place").alias(end))
+        there = (ridden[f"{end}_station_id"] == place[f"{end}_station_id"]) & (F.col("day") >= F.col("since")) & (F.col("day") < F.col("until"))
+        ridden = ridden.join(place, there, "left").drop(place[f"{end}_station_id"], "since", "until")
+    km = great_circle_km(*(F.col(f"{end}.{c}") for end in ("from", "to") for c in ("latitude", "longitude")))
+    monthly = ridden.groupBy("bikeid", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_trips"), F.count_if(km.isNull()).alias("n_unmeasured"), F.coalesce(F.sum(km), F.lit(0.0)).alias("km")
+    )
+    by_bike = Window.partitionBy("bikeid").orderBy("month")
+    total = monthly.withColumn("km_total", F.sum("km").over(by_bike))
+    services = F.floor(F.col("km_total") / interval)
+    return total.withColumn("n_services", services - F.coalesce(F.lag(services).over(by_bike), F.lit(0)))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -260,6 +289,11 @@ def trips_bike_relocations(spark: SparkSession, root: str) -> DataFrame:
     return bike_relocations(load(spark, root, TABLE))
 
 
+def trips_bike_service(spark: SparkSession, root: str, interval: float = 25.0) -> DataFrame:
+    """How far each bike has been ridden, month by month, and when it is due for service."""
+    return bike_service(load(spark, root, TABLE), load(spark, root, "station_placements"), interval)
+
+
 def trips_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """How many trips will start at each station on each of the next seven days, to plan staff and bikes."""
     return demand_forecast(load(spark, root, TABLE))
