@@ -77,6 +77,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int
     return joined.select(*sized.drop("_turn").columns, "source_size", "target", copies.alias("copies"))
 
 
-def repeat_rows(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: ``columns`` of each document, once per copy taken."""
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+def mixed_rows(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
+    """The mix itself: the rows of ``docs`` as they are, whatever their columns are called, once per copy taken."""
+    packed = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
+    taken = mix(packed, weights, most_repeats).where("copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

@@ -1,26 +1,52 @@
 """Shards of equal bytes that keep linked documents together, by balanced label propagation.
 
-Equal texts form one node. Nodes that share a long line are linked through that line, so a line on half of
-all documents costs as many rows as it has documents, not pairs. Each round every line counts its nodes by
-shard, every node finds the shard where most of its lines' other nodes are, and moves are let through as
-far as both shards' quotas allow. At the end the shards are filled to exactly equal shares in the order of
-the labels, so that only the overhang at each boundary leaves its shard.
+Equal texts form one node. Nodes that share a passage are linked through it, so a passage in half of all
+documents costs as many rows as it has documents, not pairs. Each round every passage counts its nodes by
+shard, every node finds the shard where most of its passages' other nodes are, and moves are let through as
+far as both shards' quotas allow. A passage's nodes share one vote, so that the rare ones decide. At the end the
+shards are filled to exactly equal shares in the order of the labels, so that only the overhang at each
+boundary leaves its shard.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from quarry.llm.ordering import running_totals
 from quarry.session import ensure_checkpoint_dir
 
-#: A line of at least so many characters links the documents that hold it.
-LINK_CHARS = 100
-#: Nodes heavier than this share of a shard are placed one by one; there are at most shards * 100 of them.
+#: Bytes in a window (a power of two), and how many windows in a row hold one that is chosen. Any passage of
+#: 255 bytes or more that two texts share links them, wherever it stands.
+WINDOW = 128
+#: Groups of equal texts heavier than this share of a shard are placed one by one; there are at most shards * 100 of them.
 HEAVY = 0.01
-#: A group of equal texts heavier than this share of a shard is dealt out in pieces, as no shard could hold it evenly.
-SPLIT = 0.5
+#: Moves go on while the weight that moves falls by this factor from round to round.
+STILL_FALLING = 0.75
+
+
+def chosen_windows(text: str) -> np.ndarray:
+    """Hashes of the windows of ``text`` that are the smallest among their neighbours, white space made single blanks."""
+    data = np.frombuffer(" ".join(text.split()).encode("utf-8", "replace"), np.uint8)
+    if len(data) < WINDOW:
+        return np.empty(0, np.int64)
+    hashes, factor, length = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
+    while length < WINDOW:  # two halves make a window of twice the length
+        hashes = hashes[:-length] * np.uint64(factor) + hashes[length:]
+        hashes ^= hashes >> np.uint64(29)
+        factor, length = factor * factor % 2**64, 2 * length
+    length = 1
+    while length < WINDOW and len(hashes) > length:
+        hashes, length = np.minimum(hashes[:-length], hashes[length:]), 2 * length
+    return np.unique(hashes).view(np.int64)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def passages(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: chosen_windows(text or ""))
 
 
 def _spread(*key: str | int) -> Column:
@@ -28,13 +54,16 @@ def _spread(*key: str | int) -> Column:
     return F.pmod(F.xxhash64(*(F.lit(k) if isinstance(k, int) else F.col(k) for k in key)), F.lit(1 << 30)) / (1 << 30)
 
 
-def _place_heavy(heavy: list[tuple[int, float]], shards: int, share: float) -> tuple[dict[int, int], list[float]]:
-    """Heaviest first into the emptiest shard; with the room that is left in each."""
-    room, placed = [share] * shards, {}
+def _place_heavy(heavy: list[tuple[int, float]], shards: int, share: float) -> tuple[dict[int, int], list[float], list[int]]:
+    """Heaviest first into the emptiest shard; with the room that is left in each, and the nodes that overfill theirs."""
+    room, placed, too_large = [share] * shards, {}, []
     for node, weight in sorted(heavy, key=lambda x: (-x[1], x[0])):
-        placed[node] = best = max(range(shards), key=lambda s: (room[s], -s))
+        best = max(range(shards), key=lambda s: (room[s], -s))
+        if weight > room[best]:
+            too_large.append(node)
+        placed[node] = best
         room[best] -= weight
-    return placed, room
+    return placed, room, too_large
 
 
 def _fill(nodes: DataFrame, order: list[str], room: list[float]) -> DataFrame:
@@ -49,71 +78,99 @@ def _fill(nodes: DataFrame, order: list[str], room: list[float]) -> DataFrame:
     return filled.select(*nodes.columns, shard.alias("shard"))
 
 
-def propagate(placed: DataFrame, links: DataFrame, room: list[float], rounds: int) -> DataFrame:
-    """``placed`` (``node, weight, shard``) after ``rounds`` of moves towards linked nodes (``links``: ``node, line``).
+def _beside_heavy(light: DataFrame, links: DataFrame, fixed: DataFrame, room: list[float]) -> tuple[DataFrame, list[float]]:
+    """``node, shard`` of light nodes that share a passage with a fixed one, as far as its shard has room; and what is left."""
+    pulls = links.join(F.broadcast(fixed), "node").groupBy("passage").agg(F.min(F.struct("nodes", "node", "shard")).alias("pull"))
+    pulled = links.select("node", "passage").join(pulls, "passage").groupBy("node").agg(F.min("pull").alias("pull"))
+    pulled = light.join(pulled, "node").select("node", "weight", "pull.shard").checkpoint()
+    wanted = dict(pulled.groupBy("shard").agg(F.sum("weight")).collect())  # one row a shard
+    fits = F.lit(False)
+    for shard, weight in wanted.items():
+        fits = F.when(F.col("shard") == shard, _spread("node") * weight < room[shard]).otherwise(fits)
+    taken = pulled.where(fits).checkpoint()
+    used = dict(taken.groupBy("shard").agg(F.sum("weight")).collect())
+    return taken.select("node", "shard"), [r - used.get(s, 0) for s, r in enumerate(room)]
+
 
-    A pair of shards exchanges equal weight, beyond which a shard takes only what fits its room.
+def propagate(placed: DataFrame, links: DataFrame, room: list[float]) -> DataFrame:
+    """``placed`` (``node, weight, shard, fixed``) after moves towards linked nodes (``links``: ``node, passage, nodes``).
+
+    A pair of shards exchanges equal weight, beyond which a shard takes only what fits its room. Fixed nodes attract
+    others but stay. Ends when a round no longer moves clearly less weight than the best before it.
     """
-    shards = range(len(room))
-    for turn in range(rounds):
+    shards, least, turn = range(len(room)), float("inf"), 0
+    while True:
         at = links.join(placed.select("node", "shard"), "node")
-        by_line = at.groupBy("line").agg(F.array(*(F.count_if(F.col("shard") == s) for s in shards)).alias("there"))
-        votes = links.join(by_line, "line").groupBy("node").agg(*(F.sum(F.get("there", F.lit(s))).alias(f"in_{s}") for s in shards), F.count(F.lit(1)).alias("own"))
+        there = F.array(*(F.count_if(F.col("shard") == s) / F.first("nodes") for s in shards)).alias("there")
+        by_passage = at.groupBy("passage").agg(there)
+        votes = links.join(by_passage, "passage").groupBy("node").agg(*(F.sum(F.get("there", F.lit(s))).alias(f"in_{s}") for s in shards), F.sum(1 / F.col("nodes")).alias("own"))
         wanted = placed.join(votes, "node", "left")
-        # A node's own lines count it where it is; that vote is not its neighbours'.
-        others = F.array(*(F.coalesce(F.col(f"in_{s}"), F.lit(0)) - F.when(F.col("shard") == s, F.coalesce("own", F.lit(0))).otherwise(0) for s in shards))
+        # A node's own passages count it where it is; that vote is not its neighbours'.
+        others = F.array(*(F.coalesce(F.col(f"in_{s}"), F.lit(0.0)) - F.when(F.col("shard") == s, F.coalesce("own", F.lit(0.0))).otherwise(0.0) for s in shards))
         wanted = wanted.withColumn("others", others)
-        target = F.when(F.array_max("others") > F.get("others", F.col("shard")), F.array_position("others", F.array_max("others")) - 1)
-        wanted = wanted.select("node", "weight", "shard", F.coalesce(target, F.col("shard")).cast("int").alias("target")).checkpoint()
-        flows = {(r[0], r[1]): r[2] for r in wanted.groupBy("shard", "target").agg(F.sum("weight")).collect()}  # shards squared
+        better = ~F.col("fixed") & (F.array_max("others") > F.get("others", F.col("shard")) + 1e-9)  # beyond rounding
+        target = F.when(better, F.array_position("others", F.array_max("others")) - 1)
+        wanted = wanted.select("node", "weight", "shard", "fixed", F.coalesce(target, F.col("shard")).cast("int").alias("target")).checkpoint()
+        flows = {(r[0], r[1]): r[2] for r in wanted.where("not fixed").groupBy("shard", "target").agg(F.sum("weight")).collect()}  # shards squared
         spare = {s: max(0.0, room[s] * 1.02 - sum(w for (a, _), w in flows.items() if a == s)) for s in shards}
-        allowed = F.lit(0.0)
+        allowed, moving = F.lit(0.0), 0.0
         for (a, b), weight in flows.items():
             if a != b:
                 quota = min(1.0, (flows.get((b, a), 0) + spare[b] / len(room)) / weight)
+                moving += quota * weight
                 # Half stay, or linked nodes in two shards would keep changing places.
                 allowed = F.when((F.col("shard") == a) & (F.col("target") == b), quota / 2).otherwise(allowed)
         placed = wanted.withColumn("shard", F.when(_spread("node", turn) < allowed, F.col("target")).otherwise(F.col("shard"))).drop("target")
-    return placed
+        if not moving or moving > STILL_FALLING * least:
+            return placed
+        least, turn = moving, turn + 1
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 3) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """``doc_id, size, text_crc32, law, shard, slot, grown_shard`` per row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus 1 (null: 1). Shards are equal in bytes up to about one document
-    (``law`` is ``bytes``). Equal texts share a shard unless they fill more than half of one; then they are
+    (``law`` is ``bytes``). Equal texts share a shard unless no shard has room for all of them; then they are
     dealt out in pieces. ``slot`` numbers a shard's rows from 0 in a shuffled order. ``grown_shard`` is null:
-    with another shard, shares change for all.
+    with another shard, shares change for all. Rows with equal or null ids are rows like any other.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text, F.crc32(text)).alias("text_key")).checkpoint()
+    key = F.xxhash64(text, F.crc32(text))
+    sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), key.alias("text_key")).checkpoint()
     groups = sized.groupBy("text_key").agg(F.sum("size").alias("weight"))
-    total = groups.agg(F.sum("weight")).first()[0] or 0
-    share = total / shards
-    large = {r[0]: int(8 * r[1] / share) + 1 for r in groups.where(F.col("weight") > SPLIT * share).collect()}  # at most shards / SPLIT
+    share = (groups.agg(F.sum("weight")).first()[0] or 0) / shards
+
+    def heavy_ones(weights: DataFrame) -> list[tuple[int, float]]:
+        return [tuple(r) for r in weights.where(F.col("weight") > HEAVY * share).collect()]
+
+    heavy = heavy_ones(groups)
+    too_large = {*_place_heavy(heavy, shards, share)[2]}
     pieces = F.lit(1)
-    for key, count in large.items():
-        pieces = F.when(F.col("text_key") == key, count).otherwise(pieces)
+    for group, weight in heavy:
+        if group in too_large:
+            pieces = F.when(F.col("text_key") == group, int(64 * weight / share) + 1).otherwise(pieces)
     piece = F.pmod(F.xxhash64("doc_id"), pieces)
     rows = sized.withColumn("node", F.when(pieces > 1, F.xxhash64("text_key", piece)).otherwise(F.col("text_key")))
     nodes = rows.groupBy("node").agg(F.sum("size").alias("weight")).checkpoint()
-
-    heavy = nodes.where(F.col("weight") > HEAVY * share)
-    fixed, room = _place_heavy([(r["node"], r["weight"]) for r in heavy.collect()], shards, share)
-    light = nodes.join(F.broadcast(heavy), "node", "left_anti")
-    lines = docs.select(F.xxhash64(text, F.crc32(text)).alias("node"), F.explode(F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.length(x) >= LINK_CHARS), lambda x: F.xxhash64(x)))).alias("line"))
-    lines = lines.distinct()
-    shared = lines.groupBy("line").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").select("line")
-    links = lines.join(shared, "line").join(light.select("node"), "node").checkpoint()
-
-    first_line = links.groupBy("node").agg(F.min("line").alias("cluster"))
-    clustered = light.join(first_line, "node", "left").withColumn("cluster", F.coalesce("cluster", F.xxhash64("node"))).checkpoint()
-    start = _fill(clustered, ["cluster", "node"], room).select("node", "weight", "shard")
-    moved = propagate(start, links, room, rounds).withColumnRenamed("shard", "label").join(clustered.select("node", "cluster"), "node")
-    final = _fill(moved, ["label", "cluster", "node"], room).select("node", "shard")
-    if fixed:
-        final = final.union(docs.sparkSession.createDataFrame(list(fixed.items()), "node long, shard int"))
+    fixed, room, _ = _place_heavy(heavy_ones(nodes), shards, share)
+    fixed = spark.createDataFrame(list(fixed.items()), "node long, shard int")
+    light = nodes.join(F.broadcast(fixed), "node", "left_anti")
+
+    found = docs.select(key.alias("node"), F.explode(passages("text")).alias("passage")).distinct().checkpoint()
+    shared = found.groupBy("passage").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    links = found.join(shared, "passage").checkpoint()
+
+    # Nodes start beside those with which they share their rarest passage.
+    rarest = links.groupBy("node").agg(F.min(F.struct("nodes", "passage")).alias("rarest")).select("node", F.col("rarest.passage").alias("cluster"))
+    clustered = light.join(rarest, "node", "left").withColumn("cluster", F.coalesce("cluster", F.xxhash64("node"))).checkpoint()
+    beside, free = _beside_heavy(light, links, fixed, room)
+    start = _fill(clustered.join(beside, "node", "left_anti"), ["cluster", "node"], free).union(clustered.join(beside, "node"))
+    start = start.select("node", "weight", "shard", F.lit(False).alias("fixed"))
+    start = start.union(nodes.join(F.broadcast(fixed), "node").select("node", "weight", "shard", F.lit(True)))
+    moved = propagate(start, links, room).withColumnRenamed("shard", "label").join(clustered.select("node", "cluster"), "node")
+    final = _fill(moved, ["label", "cluster", "node"], room).select("node", "shard").union(fixed)
 
     slotted = running_totals(rows.join(final, "node"), ["shard", F.xxhash64("doc_id"), "doc_id"], []).checkpoint()
     firsts = slotted.groupBy("shard").agg(F.min("position").alias("first"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,3 +173,44 @@ def test_article_marks_are_hints(spark):
     assert got["a3"] == "Head Story 3 is told at some length here Stock phrase"
     assert got["b3"] == "Story 3 is told at some length here It ends 3. Card 3"
     assert got["c3"] == "The same story on all the pages First Second 3"
+
+
+def words(r, n):
+    return " ".join("".join(r.choice("abcdefghijklmnop") for _ in range(r.randrange(3, 9))) for _ in range(n))
+
+
+def test_linked_texts_share_a_shard(spark):
+    """Pairs share a passage across line breaks, half of the rows a notice, and near copies follow a heavy group."""
+    r = random.Random(8)
+    notice, rows, pairs = words(r, 60), [], []
+    for i in range(300):
+        passage = words(r, 60)
+        for side in (0, 1):
+            shared = passage.replace(" ", "\n") if side else passage
+            rows.append((2 * i + side, f"{words(r, 40)} {shared} {words(r, 40)} {notice if r.random() < 0.5 else ''}"))
+        pairs.append((2 * i, 2 * i + 1))
+    hot = words(r, 150)
+    rows += [(1000 + i, hot) for i in range(60)] + [(2000 + i, f"{hot} {words(r, 3)}") for i in range(20)]
+    out = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).collect()
+    home, load = {x["doc_id"]: x["shard"] for x in out}, Counter()
+    for x in out:
+        load[x["shard"]] += x["size"]
+    assert max(load.values()) - min(load.values()) < 6000
+    assert sum(home[a] == home[b] for a, b in pairs) > 0.95 * len(pairs)
+    assert len({home[1000 + i] for i in range(60)}) == 1
+    assert sum(home[2000 + i] == home[1000] for i in range(20)) >= 18
+
+
+def test_only_groups_without_room_are_split(spark):
+    rows = [(i, "same text " * 20) for i in range(75)] + [(1000 + i, f"{i} another text " * 12) for i in range(425)]
+    out = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).collect()
+    assert len({x["shard"] for x in out if x["doc_id"] < 75}) == 1
+    out = sharding.shard_documents(spark.createDataFrame(rows[:75], "doc_id long, text string"), shards=4).collect()
+    assert len({x["shard"] for x in out}) == 4
+
+
+def test_mixing_keeps_the_columns_of_the_rows(spark):
+    rows = [(i, "ab"[i % 2], "some words here", -i, "kept") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size long, target string")
+    mixed = mixing.mixed_rows(docs)
+    assert mixed.columns == docs.columns and {*map(tuple, mixed.collect())} <= {*rows}
