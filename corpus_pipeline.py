@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of sources, with documents repeated where a source is taken more than once."""
-    return mixing.repeat_rows(mixing.mix(docs, weights=(5, 2, 1), most_repeats=3), docs.columns)
+    return mixing.mixed_rows(docs, weights=(5, 2, 1), most_repeats=3)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
