@@ -24,8 +24,8 @@ from quarry.session import ensure_checkpoint_dir
 WINDOW = 128
 #: Groups of equal texts heavier than this share of a shard are placed one by one; there are at most shards * 100 of them.
 HEAVY = 0.01
-#: Moves go on while the weight that moves falls by this factor from round to round.
-STILL_FALLING = 0.75
+#: Moves go on while the weight that moves falls by this factor from round to round, down to this share of all weight.
+STILL_FALLING, SETTLED = 0.75, 0.005
 
 
 def chosen_windows(text: str) -> np.ndarray:
@@ -96,7 +96,7 @@ def propagate(placed: DataFrame, links: DataFrame, room: list[float]) -> DataFra
     """``placed`` (``node, weight, shard, fixed``) after moves towards linked nodes (``links``: ``node, passage, nodes``).
 
     A pair of shards exchanges equal weight, beyond which a shard takes only what fits its room. Fixed nodes attract
-    others but stay. Ends when a round no longer moves clearly less weight than the best before it.
+    others but stay. Ends when hardly any weight moves, or no longer clearly less than in the best round before.
     """
     shards, least, turn = range(len(room)), float("inf"), 0
     while True:
@@ -121,7 +121,7 @@ def propagate(placed: DataFrame, links: DataFrame, room: list[float]) -> DataFra
                 # Half stay, or linked nodes in two shards would keep changing places.
                 allowed = F.when((F.col("shard") == a) & (F.col("target") == b), quota / 2).otherwise(allowed)
         placed = wanted.withColumn("shard", F.when(_spread("node", turn) < allowed, F.col("target")).otherwise(F.col("shard"))).drop("target")
-        if not moving or moving > STILL_FALLING * least:
+        if moving <= SETTLED * sum(flows.values()) or moving > STILL_FALLING * least:
             return placed
         least, turn = moving, turn + 1
 
