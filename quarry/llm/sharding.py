@@ -19,9 +19,13 @@ from pyspark.sql.types import ArrayType, LongType
 from quarry.llm.ordering import running_totals
 from quarry.session import ensure_checkpoint_dir
 
-#: Bytes in a window (a power of two), and how many windows in a row hold one that is chosen. Any passage of
-#: 255 bytes or more that two texts share links them, wherever it stands.
-WINDOW = 128
+#: Bytes in a window, and how many places there are on average for each where one begins. Whether one does depends on
+#: its first bytes alone, so a passage gives the same windows wherever it stands: one of 400 bytes has none in 1 of 200 cases.
+WINDOW, SPACING = 64, 64
+SCATTER = np.uint64(0x9E3779B97F4A7C15)
+#: Where a window's eighths begin, and a random odd number for each; together they make the window's hash.
+EIGHTH = np.arange(0, WINDOW, 8)
+FACTORS = np.random.default_rng(0).integers(2**63, size=len(EIGHTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Groups of equal texts heavier than this share of a shard are placed one by one; there are at most shards * 100 of them.
 HEAVY = 0.01
 #: Moves go on while the weight that moves falls by this factor from round to round, down to this share of all weight.
@@ -29,19 +33,13 @@ STILL_FALLING, SETTLED = 0.75, 0.005
 
 
 def chosen_windows(text: str) -> np.ndarray:
-    """Hashes of the windows of ``text`` that are the smallest among their neighbours, white space made single blanks."""
-    data = np.frombuffer(" ".join(text.split()).encode("utf-8", "replace"), np.uint8)
+    """Hashes of the windows of ``text`` that its bytes choose, white space made single blanks."""
+    data = b" ".join(text.encode("utf-8", "replace").split())
     if len(data) < WINDOW:
         return np.empty(0, np.int64)
-    hashes, factor, length = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
-    while length < WINDOW:  # two halves make a window of twice the length
-        hashes = hashes[:-length] * np.uint64(factor) + hashes[length:]
-        hashes ^= hashes >> np.uint64(29)
-        factor, length = factor * factor % 2**64, 2 * length
-    length = 1
-    while length < WINDOW and len(hashes) > length:
-        hashes, length = np.minimum(hashes[:-length], hashes[length:]), 2 * length
-    return np.unique(hashes).view(np.int64)
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()  # the eight bytes from each place on
+    starts = np.flatnonzero(eights[: len(data) - WINDOW + 1] * SCATTER < np.uint64(2**64 // SPACING))
+    return (eights[starts[:, None] + EIGHTH] * FACTORS).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 @F.pandas_udf(ArrayType(LongType()))
