@@ -38,13 +38,13 @@ def file_system(spark: SparkSession, path: str):
 class StateTable:
     """A table of one row per key at ``root``, written by one stream at a time.
 
-    ``part`` maps a row to its part: by default one of 64 by the hash of the keys. A part is merged in one
-    task, so a larger table wants more parts.
+    ``part`` maps a row to its part: by default one of ``parts`` by the hash of the keys. A part is merged in one
+    task, so a larger table wants more parts; their number stays the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], part: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], part: Column | None = None, parts: int = 64):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
-        self.part = F.pmod(F.xxhash64(*self.keys), F.lit(64)) if part is None else part
+        self.part = F.pmod(F.xxhash64(*self.keys), F.lit(parts)) if part is None else part
         self._written: set[str] = set()
 
     def _names(self, pattern: str) -> list[str]:

@@ -352,14 +352,15 @@ def weather_export(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     The lines are decoded once, into the Parquet folder; the three CSV folders are then written
     concurrently from that Parquet copy rather than by decoding the raw text three more times.
+    Records are single lines, so none of their fields holds a line break.
     """
     base = out or fresh_dir(spark, "weather-export")
     parquet = files.sink_parquet(weather_decode(spark, root), f"{base}/parquet")
     read_backs = files.write_all(
         {
-            "csv": lambda: files.sink_csv(parquet, f"{base}/csv"),
-            "csv_lz4": lambda: files.sink_csv_lz4(parquet, f"{base}/csv_lz4"),
-            "csv_single": lambda: files.sink_csv_single(parquet, f"{base}/csv_single"),
+            "csv": lambda: files.sink_csv(parquet, f"{base}/csv", line_breaks=False),
+            "csv_lz4": lambda: files.sink_csv_lz4(parquet, f"{base}/csv_lz4", line_breaks=False),
+            "csv_single": lambda: files.sink_csv_single(parquet, f"{base}/csv_single", line_breaks=False),
         }
     )
     read_backs["parquet"] = parquet

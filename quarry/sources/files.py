@@ -124,6 +124,7 @@ def sink_csv(
     header: bool = True,
     compression: str | None = None,
     single_file: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Replace ``path`` with CSV; return it read back with the frame's schema.
 
@@ -132,18 +133,21 @@ def sink_csv(
     ``single_file`` writes exactly one part file. The rows are first shuffled into one partition
     rather than coalesced, so the work above the write keeps its parallelism and only the write
     itself runs in one task.
+
+    ``line_breaks=False`` says that no text holds a line break. Then many tasks share the reading of a large file;
+    otherwise each file is read by one.
     """
     out = df.repartition(1) if single_file else df
     w = _writer(out).option("header", header).options(**FAITHFUL_CSV)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**FAITHFUL_CSV).csv(path, header=header, multiLine=True)
+    return df.sparkSession.read.schema(df.schema).options(**FAITHFUL_CSV).csv(path, header=header, multiLine=line_breaks)
 
 
-def sink_csv_lz4(df: DataFrame, path: str) -> DataFrame:
+def sink_csv_lz4(df: DataFrame, path: str, line_breaks: bool = True) -> DataFrame:
     """LZ4-compressed CSV with a header."""
-    return sink_csv(df, path, compression="lz4")
+    return sink_csv(df, path, compression="lz4", line_breaks=line_breaks)
 
 
 def sink_csv_snappy(df: DataFrame, path: str) -> DataFrame:
@@ -151,9 +155,9 @@ def sink_csv_snappy(df: DataFrame, path: str) -> DataFrame:
     return sink_csv(df, path, header=False, compression="snappy")
 
 
-def sink_csv_single(df: DataFrame, path: str) -> DataFrame:
+def sink_csv_single(df: DataFrame, path: str, line_breaks: bool = True) -> DataFrame:
     """CSV with a header in exactly one data file."""
-    return sink_csv(df, path, single_file=True)
+    return sink_csv(df, path, single_file=True, line_breaks=line_breaks)
 
 
 def sink_text(df: DataFrame, path: str) -> DataFrame:

@@ -184,10 +184,11 @@ def latest_state(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     name_glob: str | None = None,
+    parts: int = 64,
 ) -> DataFrame:
     """Merge each micro-batch of readings into the per-device state table (latest timestamp wins);
-    return the table."""
-    table = StateTable(spark, state_root, ["device_id"])
+    return the table, which is kept in ``parts`` parts."""
+    table = StateTable(spark, state_root, ["device_id"], parts=parts)
     q = (
         read_feed(spark, source, fmt, max_files_per_trigger, name_glob)
         .writeStream.option("checkpointLocation", checkpoint)
@@ -335,14 +336,14 @@ def devices_stream_watermarked_windows(
 
 
 def devices_latest_state(
-    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, parts: int = 64
 ) -> DataFrame:
     """Merge each micro-batch of readings into the per-device state table (latest timestamp wins);
-    return the table.
+    return the table, which is kept in ``parts`` parts.
     """
     sink, checkpoint = job_dirs(spark, "devices-state", sink, checkpoint)
     source, glob = feed_source(spark, root)
-    return latest_state(spark, source, sink, checkpoint, name_glob=glob)
+    return latest_state(spark, source, sink, checkpoint, name_glob=glob, parts=parts)
 
 
 def devices_silence_alerts(

@@ -25,15 +25,22 @@ def _append(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def ingest_calls_csv(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1000, **csv_options: str
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1000,
+    line_breaks: bool = True,
+    **csv_options: str,
 ) -> DataFrame:
     """Header CSV exports of fire calls (declared schema, by position) appended as prepared calls.
 
+    With ``line_breaks=False``, for exports without line breaks in their texts, many tasks share a large file.
     ``csv_options`` are those the files were written with, e.g. ``quarry.sources.files.FAITHFUL_CSV``.
     """
     raw = (
         spark.readStream.schema(calls.CALLS_SCHEMA)
-        .options(header="true", multiLine="true", **csv_options)
+        .options(header="true", multiLine=line_breaks, **csv_options)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .csv(source)
     )

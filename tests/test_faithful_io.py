@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.graph import pagerank
 from quarry.plans import calls, flights
@@ -21,6 +22,18 @@ def test_csv_keeps_every_text(spark, fresh, single):
     assert sorted(tuple(r) for r in back.collect()) == rows
 
 
+def test_a_large_file_without_line_breaks_is_read_by_many_tasks(spark, fresh):
+    rows = spark.range(20_000).selectExpr("id", "concat('text ', id) as text")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        back = files.sink_csv_single(rows, os.path.join(fresh, "csv"), line_breaks=False)
+        assert back.select(F.spark_partition_id()).distinct().count() > 4
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 class Reader:
     """Stands in for a session and its readers: records the options of each load."""
 
