@@ -2,7 +2,7 @@
 
 What a site repeats around its articles (menus, notices, adverts, footers) shows up as element subtrees
 that recur on many of its pages. Their hashes are counted per host; a subtree on a large share of a host's
-pages is template and is cut from all of them. Elements that name their role (``nav``, ``footer``,
+pages, or on a fixed number of them, is template and is cut from all of them. Elements that name their role (``nav``, ``footer``,
 ``aside``...) are cut as well, since a page may be the only one of its site. A form, or an element with such a name
 among its classes, can also be a wrapper around the whole page: it stays if it holds the article, and, unless a class
 is nothing but that name, also if it holds most of the text.
@@ -24,12 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.ordering import if_small
+from quarry.llm.ordering import BROADCAST_ROWS, if_small
 from quarry.session import ensure_checkpoint_dir
 
-#: Hosts whose templates (some hundred hashes each at most) are sent to every executor.
-MOST_BROADCAST_HOSTS = 5_000
-
 INVISIBLE = frozenset("script style noscript template head title iframe svg object select button".split())
 BOILERPLATE = frozenset("nav header footer aside menu dialog".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
@@ -206,27 +203,36 @@ def text_without(html: Column, template: Column) -> Column:
     return text(html, template)
 
 
-def site_templates(pages: DataFrame, least_share: float, least_pages: int) -> DataFrame:
-    """``host, template``: hashes of the subtrees on at least that share, and number, of a host's pages.
+def site_templates(subtrees: DataFrame, sizes: DataFrame, least_share: float, least_pages: int, enough_pages: int) -> DataFrame:
+    """``host, subtree`` for each of a host's subtrees that is template.
 
-    In articles different parents are counted instead of pages. A host has at most (elements in a page) / ``least_share`` of them, however many pages it has.
+    That takes ``enough_pages`` of a host's pages, however many it has, or ``least_share`` of them if these are at
+    least ``least_pages``. In articles different parents are counted instead of pages.
     """
-    found = pages.where("host is not null").select("host", subtree_hashes(F.col("html")).alias("subtrees"))
-    placed = found.select("host", F.explode("subtrees").alias("subtree", "parent")).groupBy("host", "subtree", "parent").agg(F.count(F.lit(1)).alias("pages"))
+    placed = subtrees.groupBy("host", "subtree", "parent").agg(F.count(F.lit(1)).alias("pages"))
     counted = placed.groupBy("host", "subtree").agg(F.sum(F.when(F.col("parent").isNull(), F.col("pages")).otherwise(1)).alias("pages"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    often = counted.where(F.col("pages") >= least_pages).join(if_small(sizes), "host").where(F.col("pages") >= least_share * F.col("all_pages"))
-    return often.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    often = counted.where(F.col("pages") >= least_pages).join(if_small(sizes), "host")
+    return often.where((F.col("pages") >= enough_pages) | (F.col("pages") >= least_share * F.col("all_pages"))).select("host", "subtree")
 
 
-def main_text(pages: DataFrame, least_share: float = 0.2, least_pages: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, least_share: float = 0.2, least_pages: int = 5, enough_pages: int = 50) -> DataFrame:
     """``page_id, url, text, n_chars`` per row of ``pages`` (``page_id``, ``url``, ``html``).
 
     A block's white space becomes single spaces and blocks are joined by one. Null or empty html gives an
     empty text; a page whose url has no host is read without a site template.
+
+    All templates are sent to every executor if they are at most ``BROADCAST_ROWS`` subtrees. Otherwise each page is
+    joined with those it holds itself, so that no row grows with its host, for which pages are parsed once more.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    templates = site_templates(hosted, least_share, least_pages).checkpoint()
-    texts = hosted.join(if_small(templates, MOST_BROADCAST_HOSTS), "host", "left").select("page_id", "url", text_without(F.col("html"), F.col("template")).alias("text"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), F.xxhash64("html").alias("page"))
+    known = hosted.where("host is not null")
+    subtrees = known.select("host", "page", subtree_hashes(F.col("html")).alias("found")).select("host", "page", F.explode("found").alias("subtree", "parent"))
+    sizes = known.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    often = site_templates(subtrees, sizes, least_share, least_pages, enough_pages).checkpoint()
+    if often.count() <= BROADCAST_ROWS:
+        paired = hosted.join(F.broadcast(often.groupBy("host").agg(F.collect_list("subtree").alias("template"))), "host", "left")
+    else:
+        held = subtrees.join(often, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
+        paired = hosted.join(held, ["host", "page"], "left")
+    return paired.select("page_id", "url", text_without(F.col("html"), F.col("template")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -175,6 +175,18 @@ def test_article_marks_are_hints(spark):
     assert got["c3"] == "The same story on all the pages First Second 3"
 
 
+@pytest.mark.parametrize("broadcast_rows", [100_000, 0])
+def test_a_box_on_few_of_a_large_sites_pages_is_cut(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(html_text, "BROADCAST_ROWS", broadcast_rows)
+    # Made-up site of 600 pages: an advert in a plain element is on 100 of them, a remark on 10.
+    box, remark = "<div>Buy our lamps</div>", "<div>Seen by the sea</div>"
+    pages = [f"<div><p>Story {i} is told at some length here</p><p>It ends {i}.</p></div>{box if i < 100 else remark if i < 110 else ''}" for i in range(600)]
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[5] == "Story 5 is told at some length here It ends 5."
+    assert got[105] == "Story 105 is told at some length here It ends 105. Seen by the sea"
+
+
 def words(r, n):
     return " ".join("".join(r.choice("abcdefghijklmnop") for _ in range(r.randrange(3, 9))) for _ in range(n))
 
