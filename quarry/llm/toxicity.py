@@ -27,8 +27,8 @@ REPORTING = frozenset("said says called calls word words term terms quote quoted
 AIMED = frozenset("you your youre u ur he she they these those such".split())
 QUOTED = tuple("\"'“”„«»‘’")
 MOST_KNOWN_WORDS = 500_000
-#: Share of a spelling's documents that must be toxic, and how many spellings are looked at.
-PRECISION, MOST_SPELLINGS = 0.8, 20_000
+#: Share of a spelling's documents that must be toxic.
+PRECISION = 0.8
 #: A stem stands for words that are known if so many of them make up this share of its hits.
 FEW_WORDS, NEARLY_ALL = 5, 0.9
 #: With more harmless words than these around it, a stem's word is only looked for as it stands: others will follow.
@@ -184,7 +184,7 @@ def learn_terms(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
     needed = math.log(10 * max(10, useful.count()))
     precision = F.col("hits") / (F.col("hits") + F.col("others"))
     surprise = F.col("hits") * F.log(precision / share)
-    rows = useful.where(surprise >= needed).orderBy(F.desc("hits"), "spelling").limit(MOST_SPELLINGS).collect()
+    rows = useful.where(surprise >= needed).orderBy(F.desc("hits"), "spelling").collect()  # no more than the bounded sample holds
     hits = {r["spelling"]: r["hits"] for r in rows}
     extended: dict[str, list[str]] = {}
     for spelling in hits:
@@ -197,7 +197,7 @@ def learn_terms(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
             chosen.add(spelling)
     stems = frozenset(s for s in chosen if not s.endswith(" "))
     words: dict[str, list[tuple[int, str]]] = {}
-    for r in useful.where(F.endswith("spelling", F.lit(" "))).orderBy(F.desc("hits"), "spelling").limit(MOST_SPELLINGS).collect():
+    for r in useful.where(F.endswith("spelling", F.lit(" "))).orderBy(F.desc("hits"), "spelling").collect():
         for stem in {r["spelling"][:n] for n in STEM_LENGTHS} & stems:
             words.setdefault(stem, []).append((r["hits"], r["spelling"]))
     for stem, found in words.items():
