@@ -6,6 +6,8 @@ and an arrival belong together if the times at which they were due to land are c
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from quarry.session import ensure_checkpoint_dir
 
 #: Minutes by which the due times of a departure and its arrival may differ.
 TOLERANCE = 15
-BUCKET = 2 * TOLERANCE + 2
+#: Pairs are looked for in these steps of minutes between the due times, the closest first.
+STEPS = [(0, 0), (1, 3), (4, TOLERANCE)]
 ROUTE = ["origin", "destination"]
+FLOWN = ["departure.clock as departure", "departure.delay as departure_delay", "departure.distance", "arrival.clock as arrival", "arrival.delay as arrival_delay"]
 
 
 def minutes(clock: Column) -> Column:
@@ -23,10 +27,9 @@ def minutes(clock: Column) -> Column:
     return F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), clock)
 
 
-def numbered(flights: DataFrame, year: int, number: str) -> DataFrame:
-    """Distinct flights with a real date, their time as ``clock`` and a number of their own, written once."""
-    timed = flights.distinct().withColumn("clock", month_day_time("date", year)).where("clock is not null").drop("date")
-    return timed.withColumn(number, F.monotonically_increasing_id()).checkpoint()
+def timed(flights: DataFrame, year: int) -> DataFrame:
+    """Flights with a real date, their time as ``clock``."""
+    return flights.withColumn("clock", month_day_time("date", year)).where("clock is not null").drop("date")
 
 
 def due_minute(departed: DataFrame) -> Column:
@@ -34,22 +37,67 @@ def due_minute(departed: DataFrame) -> Column:
     return minutes(departed["clock"]) + 25 + F.floor(departed["distance"] / 8)
 
 
-def fitting_pairs(departed: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``departure_no, arrival_no, rank`` of all departures and arrivals of a route that may be one flight.
+def most_alike(departures: Column, arrivals: Column) -> Column:
+    """``departure, arrival`` of two arrays of flights due in the same minute: the pair whose delays are most alike,
+    then the best of what is left, until none is. Arrivals without a delay are left out."""
+
+    def pair(d: Column, a: Column) -> Column:
+        return F.struct(F.abs(F.coalesce(d["delay"], F.lit(0)) - a["delay"]).alias("delays_apart"), d.alias("departure"), a.alias("arrival"))
+
+    def take(taken: Column, p: Column) -> Column:
+        used = F.exists(taken, lambda t: t["departure"].eqNullSafe(p["departure"]) | t["arrival"].eqNullSafe(p["arrival"]))
+        return F.when(used, taken).otherwise(F.array_append(taken, p))
+
+    known = F.filter(arrivals, lambda a: a["delay"].isNotNull())
+    pairs = F.array_sort(F.flatten(F.transform(departures, lambda d: F.transform(known, lambda a: pair(d, a)))))
+    return F.aggregate(pairs, F.slice(pairs, 1, 0), take)
+
+
+def punctual_pairs(departed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``origin, destination, departure, arrival``: all different flights, those due in the same minute paired.
+
+    No other flight fits these better, so they are matched within their route and minute, whatever else is due nearby.
+    Not so in minutes with a departure that also fits an arrival without a delay, which may have been due at any time.
+    Their flights stand alone here, as do those without a counterpart.
+    """
+    departure = F.struct("clock", F.col("delay").isNull().alias("undelayed"), "delay", "distance").alias("departure")
+    arrival = F.struct("clock", F.col("delay").isNull().alias("undelayed"), "delay").alias("arrival")
+    undelayed = arrived.where("delay is null").select(*ROUTE, minutes(F.col("clock")).alias("landed"), F.lit(True).alias("open")).distinct()
+    landed = due_minute(departed) + F.coalesce("delay", F.lit(0))
+    left = departed.withColumns({"due": due_minute(departed), "landed": landed}).join(undelayed, [*ROUTE, "landed"], "left")
+    right = arrived.withColumn("due", minutes(F.col("clock")) - F.coalesce("delay", F.lit(0)))
+    group = [*ROUTE, "due"]
+    flights = left.select(*group, "open", departure).unionByName(right.select(*group, arrival), allowMissingColumns=True)
+    # One shuffle serves both the removal of repeated rows and the grouping.
+    sides = flights.repartition(*group).distinct().groupBy(*group)
+    sides = sides.agg(F.collect_list("departure").alias("departures"), F.collect_list("arrival").alias("arrivals"), F.max("open").alias("open"))
+    whole = F.col("open").isNull() & F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("due").isNotNull()
+    pairs = most_alike(F.when(whole, F.col("departures")).otherwise(F.slice("departures", 1, 0)), F.col("arrivals"))
+    sides = sides.withColumn("pairs", F.transform(pairs, lambda p: F.struct(p["departure"].alias("departure"), p["arrival"].alias("arrival"))))
+    nobody = {side: F.get(f"{side}s", F.lit(-1)).alias(side) for side in ("departure", "arrival")}
+    left = F.transform(F.array_except("departures", "pairs.departure"), lambda d: F.struct(d.alias("departure"), nobody["arrival"]))
+    right = F.transform(F.array_except("arrivals", "pairs.arrival"), lambda a: F.struct(nobody["departure"], a.alias("arrival")))
+    return sides.select(*ROUTE, F.inline(F.concat("pairs", left, right)))
+
+
+def fitting_pairs(departed: DataFrame, arrived: DataFrame, nearest: int, farthest: int) -> DataFrame:
+    """``departure_no, arrival_no, rank`` of departures and arrivals of a route that may be one flight, their due times
+    ``nearest`` to ``farthest`` minutes apart.
 
     An arrival without a delay is taken to be as late as the departure. So each departure is looked up twice: when it
     was due, among arrivals with a delay, and when it should have landed, among those without. Times are cut
-    into buckets, and a departure goes to the one or two buckets that its tolerance reaches.
+    into buckets, and a departure goes to the one or two buckets that ``farthest`` reaches.
     """
+    width = 2 * farthest + 1
     late = F.coalesce(departed["delay"], F.lit(0))
     looked_up = F.explode(F.array(F.struct(F.lit(True).alias("known"), due_minute(departed).alias("at")), F.struct(F.lit(False).alias("known"), (due_minute(departed) + late).alias("at"))))
     left = departed.select(*ROUTE, "departure_no", late.alias("late"), F.struct("clock", F.col("delay").isNull(), "delay", "distance").alias("departure"), looked_up.alias("due"))
-    near = F.array_distinct(F.array(*(F.floor((F.col("due.at") + d) / BUCKET) for d in (-TOLERANCE, TOLERANCE))))
+    near = F.array_distinct(F.array(*(F.floor((F.col("due.at") + d) / width) for d in (-farthest, farthest))))
     left = left.withColumns({"known": F.col("due.known"), "bucket": F.explode(near)})
     at = minutes(F.col("clock")) - F.coalesce("delay", F.lit(0))
-    right = arrived.select(*ROUTE, "arrival_no", F.col("delay").isNotNull().alias("known"), at.alias("at"), F.floor(at / BUCKET).alias("bucket"), "delay", F.struct("clock", F.col("delay").isNull(), "delay").alias("arrival"))
+    right = arrived.select(*ROUTE, "arrival_no", F.col("delay").isNotNull().alias("known"), at.alias("at"), F.floor(at / width).alias("bucket"), "delay", F.struct("clock", F.col("delay").isNull(), "delay").alias("arrival"))
     apart = F.abs(F.col("due.at") - F.col("at"))
-    pairs = left.join(right, [*ROUTE, "known", "bucket"]).where(apart <= TOLERANCE)
+    pairs = left.join(right, [*ROUTE, "known", "bucket"]).where(apart.between(nearest, farthest))
     rank = F.struct(apart.alias("apart"), F.abs(F.col("late") - F.coalesce("delay", "late")).alias("delays_apart"), "departure", "arrival")
     return pairs.select("departure_no", "arrival_no", rank.alias("rank"))
 
@@ -75,6 +123,20 @@ def best_pairs(pairs: DataFrame) -> DataFrame:
     return matched
 
 
+def closest_pairs(departed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``departure_no, arrival_no`` of the flights matched, those due closest to each other first.
+
+    Closer pairs come before all others, so each step only looks at what the steps before it have left. On a busy route
+    that is little, while the flights due within the whole tolerance of each other would be very many.
+    """
+    found = []
+    for nearest, farthest in STEPS:
+        found.append(best_pairs(fitting_pairs(departed, arrived, nearest, farthest)))
+        departed = departed.join(found[-1], "departure_no", "left_anti")
+        arrived = arrived.join(found[-1], "arrival_no", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
 def match_arrivals(departures: DataFrame, arrivals: DataFrame, year: int = 2000) -> DataFrame:
     """Each departure beside its arrival, and those of either log without a counterpart.
 
@@ -83,14 +145,19 @@ def match_arrivals(departures: DataFrame, arrivals: DataFrame, year: int = 2000)
     without a real date are left out.
     """
     ensure_checkpoint_dir(departures.sparkSession)
-    departed = numbered(departures.select(*ROUTE, "date", "delay", "distance"), year, "departure_no")
-    arrived = numbered(arrivals.select(*ROUTE, "date", "delay"), year, "arrival_no")
-    matched = best_pairs(fitting_pairs(departed, arrived))
+    departed = timed(departures.select(*ROUTE, "date", "delay", "distance"), year)
+    arrived = timed(arrivals.select(*ROUTE, "date", "delay"), year)
+    flights = punctual_pairs(departed, arrived).selectExpr(*ROUTE, *FLOWN).checkpoint()
+    number = F.monotonically_increasing_id()
+    departed = flights.where("arrival is null").select(*ROUTE, F.col("departure").alias("clock"), F.col("departure_delay").alias("delay"), "distance", number.alias("departure_no")).checkpoint()
+    arrived = flights.where("departure is null").select(*ROUTE, F.col("arrival").alias("clock"), F.col("arrival_delay").alias("delay"), number.alias("arrival_no")).checkpoint()
+    matched = closest_pairs(departed, arrived)
     left = departed.select(*ROUTE, "departure_no", F.col("clock").alias("departure"), F.col("delay").alias("departure_delay"), "distance").join(matched, "departure_no", "left")
     right = arrived.select(F.col("origin").alias("_from"), F.col("destination").alias("_to"), "arrival_no", F.col("clock").alias("arrival"), F.col("delay").alias("arrival_delay"))
     both = left.join(right, "arrival_no", "full")
     route = F.coalesce("origin", "_from").alias("origin"), F.coalesce("destination", "_to").alias("destination")
-    return both.select(*route, "departure", "departure_delay", "distance", "arrival", "arrival_delay")
+    rest = both.select(*route, "departure", "departure_delay", "distance", "arrival", "arrival_delay")
+    return flights.where("departure is not null and arrival is not null").union(rest)
 
 
 def earliest_arrivals(flights: DataFrame, source: str, start: Column, layover: int = 30) -> DataFrame:

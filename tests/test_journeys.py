@@ -58,6 +58,24 @@ def test_matches_equal_taking_one_pair_at_a_time(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(plain_matches(departures, arrivals), key=repr)
 
 
+def test_crowded_routes_are_matched_minute_by_minute(spark):
+    r = random.Random(3)
+    departures = [*{(r.randrange(12), r.choice([None, *range(-4, 9)]), r.choice([80, 90]), "A", "B") for _ in range(150)}]
+    arrivals = [*{(r.randrange(30, 60), r.choice([None, *range(-4, 9)]) if r.random() < 0.5 else 1, "A", "B") for _ in range(150)}]
+    left = spark.createDataFrame([(text(d[0]), *d[1:]) for d in departures], DEPARTURES)
+    right = spark.createDataFrame([(text(a[0]), *a[1:]) for a in arrivals], ARRIVALS)
+    got = journeys.match_arrivals(left, right).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(plain_matches(departures, arrivals), key=repr)
+
+    # A flight every minute: each has 31 arrivals within the tolerance, but is only compared with its own.
+    every = spark.range(500).select(F.col("id").alias("minute"), (F.col("id") % 7).cast("int").alias("delay"), F.lit("A").alias("origin"), F.lit("B").alias("destination"))
+    at = F.timestamp_add("MINUTE", F.col("minute"), F.lit(DAY).cast("timestamp_ntz"))
+    departed = every.withColumns({"clock": at, "distance": F.lit(80)}).drop("minute")
+    arrived = every.withColumn("minute", F.col("minute") + 35 + F.col("delay")).withColumn("clock", at).drop("minute")
+    pairs = journeys.punctual_pairs(departed, arrived).collect()
+    assert len(pairs) == 500 and all(p["departure"] and p["arrival"] for p in pairs)
+
+
 def test_matches_without_arrivals(spark):
     left = spark.createDataFrame([("03010600", None, 80, "A", "B")], DEPARTURES)
     right = spark.createDataFrame([], ARRIVALS)
