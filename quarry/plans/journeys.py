@@ -171,11 +171,12 @@ def earliest_arrivals(flights: DataFrame, source: str, start: Column, layover: i
     spark = flights.sparkSession
     ensure_checkpoint_dir(spark)
     leg = "struct<origin:string,destination:string,takeoff:timestamp_ntz,landing:timestamp_ntz>"
-    flights = flights.select("origin", "destination", "takeoff", "landing").where("landing > takeoff").distinct().checkpoint()
+    flights = flights.select("origin", "destination", "takeoff", "landing").where((F.col("landing") > F.col("takeoff")) & (F.col("takeoff") >= start)).checkpoint()
     reached = spark.range(1).select(F.lit(source).alias("airport"), start.alias("arrives_at"), start.alias("ready"), F.array().cast(f"array<{leg}>").alias("legs"), F.lit(True).alias("sooner")).checkpoint()
     while not reached.where("sooner").isEmpty():
         ready = reached.where("sooner").select(F.col("airport").alias("origin"), "ready")
-        caught = flights.join(ready, "origin").where("takeoff >= ready")
+        # One row per airport: the flights stay where they are.
+        caught = flights.join(F.broadcast(ready), "origin").where("takeoff >= ready")
         best = caught.groupBy(F.col("destination").alias("airport")).agg(F.min(F.struct("landing", "takeoff", "origin")).alias("best"))
         before = reached.select(F.col("airport").alias("_origin"), F.col("legs").alias("_legs"))
         best = best.join(before, F.col("best.origin") == F.col("_origin"))
