@@ -25,31 +25,37 @@ from quarry.streaming.devices import job_dirs, run_available
 
 #: An arrival is kept until departures so many minutes after its due time are read.
 KEPT_MINUTES = 24 * 60
+#: Landings are looked up by spans of so many minutes.
+SPAN_MINUTES = 60
 FLIGHT = [*ROUTE, "clock", "delay", "distance"]
 RESULT = "origin string, destination string, departure timestamp_ntz, departure_delay int, distance int, overdue_at timestamp_ntz"
 
 
 def first_landings(arrived: DataFrame) -> DataFrame:
-    """``origin, destination, known, due, landed``: the first landing that fits a flight due at that minute.
+    """``origin, destination, known, span, landings``: the first landing of each minute, listed by span of time.
 
-    An arrival with a delay (``known``) fits by the time at which it was due; one without, by the time at which it
-    landed. Each minute's first landing stands for all others, so a busy route costs no more than its minutes.
+    An arrival with a delay (``known``) fits a flight by the time at which it was due; one without, by the time at which
+    it landed. ``landings`` holds those that fit any flight due in the span: at most one for each of its minutes and of
+    the ``TOLERANCE`` around it, however busy the route.
     """
     at = minutes(F.col("clock")) - F.coalesce("delay", F.lit(0))
     by_minute = arrived.groupBy(*ROUTE, F.col("delay").isNotNull().alias("known"), at.alias("at")).agg(F.min("clock").alias("landed"))
-    due = F.explode(F.sequence(F.col("at") - TOLERANCE, F.col("at") + TOLERANCE))
-    return by_minute.withColumn("due", due).groupBy(*ROUTE, "known", "due").agg(F.min("landed").alias("landed"))
+    spans = F.array_distinct(F.array(*(F.floor((F.col("at") + d) / SPAN_MINUTES) for d in (-TOLERANCE, TOLERANCE))))
+    landing = F.struct("at", "landed")
+    return by_minute.withColumn("span", F.explode(spans)).groupBy(*ROUTE, "known", "span").agg(F.collect_list(landing).alias("landings"))
 
 
 def with_landing(departed: DataFrame, arrived: DataFrame) -> DataFrame:
     """``departed`` with ``landed``: the first landing that fits each departure, NULL if there is none."""
     landings = first_landings(arrived).checkpoint()
-    late = F.coalesce(departed["delay"], F.lit(0))
-    found = departed.withColumns({"_due": due_minute(departed), "_due_late": due_minute(departed) + late})
-    for due, known in (("_due", True), ("_due_late", False)):
-        fitting = landings.where(F.col("known") == known).select(*ROUTE, F.col("due").alias(due), F.col("landed").alias(f"_landed{due}"))
-        found = found.join(fitting, [*ROUTE, due], "left")
-    return found.select(*departed.columns, F.least("_landed_due", "_landed_due_late").alias("landed"))
+    due = due_minute(departed)
+    found = departed
+    for name, at, known in (("_known", due, True), ("_unknown", due + F.coalesce(departed["delay"], F.lit(0)), False)):
+        listed = landings.where(F.col("known") == known).select(*ROUTE, "span", "landings")
+        found = found.withColumns({"_at": at, "span": F.floor(at / SPAN_MINUTES)}).join(listed, [*ROUTE, "span"], "left")
+        fitting = F.filter("landings", lambda x: F.abs(x["at"] - F.col("_at")) <= TOLERANCE)
+        found = found.withColumn(name, F.array_min(F.transform(fitting, lambda x: x["landed"]))).drop("span", "landings", "_at")
+    return found.select(*departed.columns, F.least("_known", "_unknown").alias("landed"))
 
 
 class BatchResults:

@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.streaming.flights import flights_overdue_alerts
+from quarry.streaming.flights import first_landings, flights_overdue_alerts
 
 DAY = dt.datetime(2000, 3, 1)
 DEPARTURES = "date string, delay int, distance int, origin string, destination string"
@@ -52,3 +53,12 @@ def test_each_overdue_flight_is_reported_once(spark, fresh, ahead):
     assert seen[0] and {*seen[0]} < {*seen[1]}
     again = flights_overdue_alerts(spark, fresh, sink=f"{fresh}/sink", checkpoint=f"{fresh}/checkpoint")
     assert sorted(map(tuple, again.collect()), key=repr) == seen[1]
+
+
+def test_landings_are_listed_by_span_not_by_minute(spark):
+    at = F.timestamp_add("MINUTE", (F.col("id") % 600).cast("int"), F.lit(DAY).cast("timestamp_ntz"))
+    arrived = spark.range(1800).select(F.lit("A").alias("origin"), F.lit("B").alias("destination"), at.alias("clock"), F.lit(0).alias("delay"))
+    spans = first_landings(arrived).collect()
+    assert len(spans) == 12  # ten hours, and the flights due shortly before and after them
+    assert max(len(s["landings"]) for s in spans) == 90
+    assert {x["landed"] for s in spans for x in s["landings"]} == {clock(m) for m in range(600)}
