@@ -27,12 +27,12 @@ def _inside(edges: Column, latitude: Column, longitude: Column) -> Column:
     return F.size(F.filter(edges, crossed)) % 2 == 1
 
 
-def areas_at(points: DataFrame, areas: DataFrame, name: str) -> DataFrame:
-    """``points`` (with ``latitude, longitude``) once for each area that they lie in, with the area's ``name``.
+def areas_by_cell(areas: DataFrame, name: str) -> tuple[DataFrame, dict[str, float]]:
+    """Areas once for each cell of a grid that their surrounding box reaches into, and the height and width of a cell.
 
-    ``areas.outline`` lists corners, the last joined to the first by a straight side; areas with a missing coordinate
-    are left out. Points are only compared with areas whose surrounding box reaches into their cell of a grid. Cells
-    are as large as the boxes are on average (root mean square), which makes at most four cells per area.
+    ``_latitude, _longitude`` number the cells. These are as large as the boxes are on average (root mean square), which
+    makes at most four cells per area. In each cell an area only keeps the sides that a line eastwards from there can
+    meet, so that a finely drawn outline costs little more than a rough one.
     """
     corner = "outline[(i + 1) % size(outline)]"
     edges = F.expr(f"transform(outline, (c, i) -> struct(c as a, {corner} as b))").alias("edges")
@@ -44,6 +44,24 @@ def areas_at(points: DataFrame, areas: DataFrame, name: str) -> DataFrame:
     for axis, size in cells.items():
         reached = F.sequence(F.floor(F.col(f"low_{axis}") / size), F.floor(F.col(f"high_{axis}") / size))
         boxed = boxed.withColumn(f"_{axis}", F.explode(reached))
-        points = points.withColumn(f"_{axis}", F.floor(F.col(axis) / size))
-    near = points.join(boxed.select(name, "edges", "_latitude", "_longitude"), ["_latitude", "_longitude"])
-    return near.where(_inside(F.col("edges"), F.col("latitude"), F.col("longitude"))).drop("edges", "_latitude", "_longitude")
+
+    def met(edge: Column) -> Column:
+        a, b = edge["a"], edge["b"]
+        rows = [F.floor(end["latitude"] / cells["latitude"]) for end in (a, b)]
+        east = F.floor(F.greatest(a["longitude"], b["longitude"]) / cells["longitude"])
+        return F.col("_latitude").between(F.least(*rows), F.greatest(*rows)) & (east >= F.col("_longitude"))
+
+    return boxed.withColumn("edges", F.filter("edges", met)), cells
+
+
+def areas_at(points: DataFrame, areas: DataFrame, name: str) -> DataFrame:
+    """``points`` (with ``latitude, longitude``) once for each area that they lie in, with the area's ``name``.
+
+    ``areas.outline`` lists corners, the last joined to the first by a straight side; areas with a missing coordinate
+    are left out. Points are only compared with areas of their cell of a grid whose surrounding box holds them.
+    """
+    boxed, cells = areas_by_cell(areas, name)
+    near = points.withColumns({f"_{axis}": F.floor(F.col(axis) / size) for axis, size in cells.items()}).join(boxed, ["_latitude", "_longitude"])
+    for axis in cells:
+        near = near.where(F.col(axis).between(F.col(f"low_{axis}"), F.col(f"high_{axis}")))
+    return near.where(_inside(F.col("edges"), F.col("latitude"), F.col("longitude"))).select(*points.columns, name)

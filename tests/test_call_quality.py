@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from quarry.functions import geography
 from quarry.plans import call_quality, calls, trips
 
 
@@ -95,6 +96,22 @@ def test_misplaced_calls(spark):
     assert {g["located_in"] for g in nowhere} == {None}
 
 
+def test_finely_drawn_areas_are_compared_side_by_side(spark):
+    r = random.Random(8)
+
+    def round_area(x, y, radius, corners=360):
+        return [(x + radius * math.sin(2 * math.pi * i / corners), y + radius * math.cos(2 * math.pi * i / corners)) for i in range(corners)]
+
+    areas = [("large", round_area(0, 0, 8)), *((f"small{i}", round_area(r.uniform(-8, 8), r.uniform(-8, 8), 1)) for i in range(30))]
+    areas_df = spark.createDataFrame(areas, "area string, outline array<struct<latitude:double,longitude:double>>")
+    points = [(i, r.uniform(-9, 9), r.uniform(-9, 9)) for i in range(400)]
+    found = geography.areas_at(spark.createDataFrame(points, "id int, latitude double, longitude double"), areas_df, "area").collect()
+    assert sorted((f["id"], f["area"]) for f in found) == sorted((i, name) for i, x, y in points for name, outline in areas if inside(outline, x, y))
+    cells, _ = geography.areas_by_cell(areas_df, "area")
+    sides = [len(c["edges"]) for c in cells.where("area = 'large'").collect()]
+    assert len(sides) > 9 and max(sides) < 180
+
+
 def km(a, b):
     (x1, y1), (x2, y2) = ([math.radians(v) for v in p] for p in (a, b))
     return 6371 * math.acos(min(1.0, math.sin(x1) * math.sin(x2) + math.cos(x1) * math.cos(x2) * math.cos(y1 - y2)))
