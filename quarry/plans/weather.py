@@ -352,6 +352,7 @@ def weather_export(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     The lines are decoded once, into the Parquet folder; the three CSV folders are then written
     concurrently from that Parquet copy rather than by decoding the raw text three more times.
+    One task writes the single file; it reads the compact Parquet copy itself, without a shuffle.
     Records are single lines, so none of their fields holds a line break.
     """
     base = out or fresh_dir(spark, "weather-export")
@@ -360,7 +361,7 @@ def weather_export(spark: SparkSession, root: str, out: str | None = None) -> Da
         {
             "csv": lambda: files.sink_csv(parquet, f"{base}/csv", line_breaks=False),
             "csv_lz4": lambda: files.sink_csv_lz4(parquet, f"{base}/csv_lz4", line_breaks=False),
-            "csv_single": lambda: files.sink_csv_single(parquet, f"{base}/csv_single", line_breaks=False),
+            "csv_single": lambda: files.sink_csv_single(parquet, f"{base}/csv_single", line_breaks=False, stored=True),
         }
     )
     read_backs["parquet"] = parquet

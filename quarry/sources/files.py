@@ -125,6 +125,7 @@ def sink_csv(
     compression: str | None = None,
     single_file: bool = False,
     line_breaks: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """Replace ``path`` with CSV; return it read back with the frame's schema.
 
@@ -132,12 +133,15 @@ def sink_csv(
 
     ``single_file`` writes exactly one part file. The rows are first shuffled into one partition
     rather than coalesced, so the work above the write keeps its parallelism and only the write
-    itself runs in one task.
+    itself runs in one task. ``stored=True`` says that the rows are only read from files, with no
+    work left to share; then that task reads the files itself and nothing is shuffled.
 
     ``line_breaks=False`` says that no text holds a line break. Then many tasks share the reading of a large file;
     otherwise each file is read by one.
     """
-    out = df.repartition(1) if single_file else df
+    out = df
+    if single_file:
+        out = df.coalesce(1) if stored else df.repartition(1)
     w = _writer(out).option("header", header).options(**FAITHFUL_CSV)
     if compression:
         w = w.option("compression", compression)
@@ -155,9 +159,9 @@ def sink_csv_snappy(df: DataFrame, path: str) -> DataFrame:
     return sink_csv(df, path, header=False, compression="snappy")
 
 
-def sink_csv_single(df: DataFrame, path: str, line_breaks: bool = True) -> DataFrame:
+def sink_csv_single(df: DataFrame, path: str, line_breaks: bool = True, stored: bool = False) -> DataFrame:
     """CSV with a header in exactly one data file."""
-    return sink_csv(df, path, single_file=True, line_breaks=line_breaks)
+    return sink_csv(df, path, single_file=True, line_breaks=line_breaks, stored=stored)
 
 
 def sink_text(df: DataFrame, path: str) -> DataFrame:

@@ -32,6 +32,23 @@ def test_weather_export_writes_four_formats(spark, tiny, fresh):
     assert _multiset(spark.read.parquet(f"{fresh}/parquet")) == _multiset(decoded)
 
 
+def test_weather_export_writes_without_a_shuffle(spark, tiny, fresh):
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    weather.weather_export(spark, tiny, out=fresh)
+    jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup(None)) - earlier]
+    assert len(jobs) >= 4
+    assert all(len(job.stageIds) == 1 for job in jobs)
+
+
+def test_single_csv_file_from_stored_rows(spark, fresh):
+    stored = files.sink_parquet(spark.range(1000).repartition(5), f"{fresh}/parquet")
+    for rows, n in ((stored, 1000), (stored.where("id < 0"), 0)):
+        back = files.sink_csv_single(rows, f"{fresh}/csv", stored=True)
+        assert len(_data_files(f"{fresh}/csv")) == 1
+        assert sorted(r.id for r in back.collect()) == list(range(n))
+
+
 def test_flights_export_round_trips(spark, tiny, fresh):
     counts = {r.format: r.n_rows for r in flights.flights_export(spark, tiny, out=fresh).collect()}
     table = load(spark, tiny, flights.TABLE)
