flights_overdue_alerts: shuffle each log once per batch

Symptom: Each batch shuffled its flights six times, 371 MB for 22 MB of tables.
Evidence: Rows were shuffled to merge equal ones, arrivals three more times to list and join them, and all departures once more to look for the few arrivals without a delay.
Fix: Arrivals are listed by the key that departures are joined on, flights that have landed are dropped before the second lookup, and equal departures are merged among the few that are left. The reports are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 975 s, shuffle 2.98 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 320 -> 320 MB; at 6 GB of input CPU 4528 -> 3873 s, shuffle 17.58 -> 6.82 GB, spill 0.56 -> 1.38 GB, read 3.86 -> 3.86 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 872 -> 210 MB; with hot keys, at 1 GB of input CPU 1066 -> 1082 s, shuffle 3.02 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 324 -> 322 MB.

@@ -32,30 +32,30 @@ RESULT = "origin string, destination string, departure timestamp_ntz, departure_
 
 
 def first_landings(arrived: DataFrame) -> DataFrame:
-    """``origin, destination, known, span, landings``: the first landing of each minute, listed by span of time.
+    """``origin, destination, span, landings``: the first landing of each minute, listed by span of time.
 
-    An arrival with a delay (``known``) fits a flight by the time at which it was due; one without, by the time at which
-    it landed. ``landings`` holds those that fit any flight due in the span: at most one for each of its minutes and of
-    the ``TOLERANCE`` around it, however busy the route.
+    An arrival with a delay fits a flight by the time at which it was due; one without, by the time at which it landed.
+    ``landings`` holds those that fit any flight due in the span: at most one for each of its minutes and of the
+    ``TOLERANCE`` around it, however busy the route.
     """
     at = minutes(F.col("clock")) - F.coalesce("delay", F.lit(0))
-    by_minute = arrived.groupBy(*ROUTE, F.col("delay").isNotNull().alias("known"), at.alias("at")).agg(F.min("clock").alias("landed"))
     spans = F.array_distinct(F.array(*(F.floor((F.col("at") + d) / SPAN_MINUTES) for d in (-TOLERANCE, TOLERANCE))))
-    landing = F.struct("at", "landed")
-    return by_minute.withColumn("span", F.explode(spans)).groupBy(*ROUTE, "known", "span").agg(F.collect_list(landing).alias("landings"))
+    landings = arrived.select(*ROUTE, at.alias("at"), F.col("clock").alias("landed")).withColumn("span", F.explode(spans))
+    listed = landings.groupBy(*ROUTE, "span").agg(F.array_sort(F.collect_set(F.struct("at", "landed"))).alias("landings"))
+    first = F.filter("landings", lambda x, i: (i == 0) | (x["at"] != F.get("landings", i - 1)["at"]))
+    return listed.withColumn("landings", first)
 
 
-def with_landing(departed: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``departed`` with ``landed``: the first landing that fits each departure, NULL if there is none."""
-    landings = first_landings(arrived).checkpoint()
-    due = due_minute(departed)
-    found = departed
-    for name, at, known in (("_known", due, True), ("_unknown", due + F.coalesce(departed["delay"], F.lit(0)), False)):
-        listed = landings.where(F.col("known") == known).select(*ROUTE, "span", "landings")
-        found = found.withColumns({"_at": at, "span": F.floor(at / SPAN_MINUTES)}).join(listed, [*ROUTE, "span"], "left")
-        fitting = F.filter("landings", lambda x: F.abs(x["at"] - F.col("_at")) <= TOLERANCE)
-        found = found.withColumn(name, F.array_min(F.transform(fitting, lambda x: x["landed"]))).drop("span", "landings", "_at")
-    return found.select(*departed.columns, F.least("_known", "_unknown").alias("landed"))
+def with_landing(departed: DataFrame, arrived: DataFrame, known: bool) -> DataFrame:
+    """``departed`` with ``landed``: the first landing that fits each departure, NULL if there is none.
+
+    Only arrivals with a delay are looked at if ``known``, else only those without.
+    """
+    landings = first_landings(arrived.where(F.col("delay").isNotNull() == known))
+    at = due_minute(departed) if known else due_minute(departed) + F.coalesce(departed["delay"], F.lit(0))
+    found = departed.withColumn("span", F.floor(at / SPAN_MINUTES)).join(landings, [*ROUTE, "span"], "left").withColumn("_at", at)
+    fitting = F.filter("landings", lambda x: F.abs(x["at"] - F.col("_at")) <= TOLERANCE)
+    return found.select(*departed.columns, F.array_min(F.transform(fitting, lambda x: x["landed"])).alias("landed"))
 
 
 class BatchResults:
@@ -108,20 +108,26 @@ def overdue_alerts(
             kept = results.read(kind, str(batch_id - 1))
             if kept is not None:
                 rows = rows.union(kept.select(F.lit(kind), *FLIGHT, "settled"))
-        # Equal departures become one, settled if any of them is.
-        rows = rows.groupBy("kind", *FLIGHT).agg(F.max("settled").alias("settled")).checkpoint()
+        rows = rows.checkpoint()
         latest = rows.agg(*(F.max(F.when(F.col("kind").endswith(kind), F.col("clock"))).cast("string").alias(kind) for kind in ("departure", "arrival"))).first()
         last_departure, last_arrival = (F.lit(latest[kind]).cast("timestamp_ntz") for kind in ("departure", "arrival"))
 
         arrived = rows.where("kind = 'arrival'")
-        departed = with_landing(rows.where("kind = 'departure'"), arrived)
         wait = 25 + F.floor(F.col("distance") / 8) + F.coalesce("delay", F.lit(0)) + grace
-        departed = departed.withColumn("overdue_at", F.timestamp_add("MINUTE", wait, F.col("clock")))
-        landed = F.coalesce(F.col("landed") <= F.col("overdue_at"), F.lit(False))
-        overdue = ~F.col("settled") & ~landed & F.coalesce(F.col("overdue_at") < last_arrival, F.lit(False))
-        departed = departed.withColumns({"overdue": overdue, "settled": F.col("settled") | landed | overdue})
+        overdue_at = F.timestamp_add("MINUTE", wait, F.col("clock"))
         # A settled departure is only kept while equal rows may follow.
-        stays = ~F.col("settled") | (F.col("clock") >= last_departure)
+        awaited = F.col("clock") >= last_departure
+        landed = F.coalesce(F.col("landed") <= overdue_at, F.lit(False))
+        departed = rows.where("kind = 'departure'").select(*FLIGHT, "settled")
+        for known in (True, False):
+            # Most flights have landed and are done with here, before the next shuffle.
+            looked_up = with_landing(departed, arrived, known).where(~landed | awaited)
+            departed = looked_up.withColumn("settled", F.col("settled") | landed).drop("landed")
+        # Equal departures become one, settled if any of them is.
+        departed = departed.groupBy(*FLIGHT).agg(F.max("settled").alias("settled")).withColumn("overdue_at", overdue_at)
+        overdue = ~F.col("settled") & F.coalesce(F.col("overdue_at") < last_arrival, F.lit(False))
+        departed = departed.withColumns({"overdue": overdue, "settled": F.col("settled") | overdue})
+        stays = ~F.col("settled") | awaited
         kinds = F.array_compact(F.array(F.when(F.col("overdue"), F.lit("overdue")), F.when(stays, F.lit("departure"))))
         out = departed.select(F.explode(kinds).alias("kind"), *FLIGHT, "settled", "overdue_at")
 

@@ -62,3 +62,26 @@ def test_landings_are_listed_by_span_not_by_minute(spark):
     assert len(spans) == 12  # ten hours, and the flights due shortly before and after them
     assert max(len(s["landings"]) for s in spans) == 90
     assert {x["landed"] for s in spans for x in s["landings"]} == {clock(m) for m in range(600)}
+
+
+def test_repeated_flights_and_flights_without_a_route(spark, fresh):
+    first = [("03010000", None, 80, "A", "B"), ("03010005", 5, 80, "B", "A"), ("03010005", 0, 80, "A", "C")]
+    later = [first[1], first[2], ("03010005", 0, 80, None, "B"), ("03010005", 0, 80, None, "B")]
+    landed = [[("03010035", None, "A", "B"), ("03010040", None, "B", "A"), ("03010900", 0, "C", "A")], [("03011000", None, None, "B")]]
+    reports = []
+    for departures, arrivals in zip((first, later), landed):
+        spark.createDataFrame(departures, DEPARTURES).write.mode("append").parquet(f"{fresh}/flight_delays.parquet")
+        spark.createDataFrame(arrivals, ARRIVALS).write.mode("append").parquet(f"{fresh}/flight_arrivals.parquet")
+        got = flights_overdue_alerts(spark, fresh, sink=f"{fresh}/sink", checkpoint=f"{fresh}/checkpoint")
+        reports.append(sorted((tuple(r)[:3] for r in got.collect()), key=repr))
+    assert reports == [[("A", "C", clock(5))], [("A", "C", clock(5)), (None, "B", clock(5))]]
+
+
+def test_only_the_first_landing_of_a_minute_is_listed(spark):
+    rows = [("A", "B", clock(30 + late), late) for late in (9, 3, 3, 7)] + [("A", "B", clock(31), 0), (None, "B", clock(30), 0)]
+    arrived = spark.createDataFrame(rows, "origin string, destination string, clock timestamp_ntz, delay int")
+    spans = first_landings(arrived)
+    # Each arrival is shuffled once, by what departures are joined on.
+    assert spans._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    listed = {s["origin"]: [x["landed"] for x in s["landings"]] for s in spans.collect()}
+    assert listed == {"A": [clock(33), clock(31)], None: [clock(30)]}
