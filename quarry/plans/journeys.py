@@ -18,6 +18,8 @@ from quarry.session import ensure_checkpoint_dir
 TOLERANCE = 15
 #: Pairs are looked for in these steps of minutes between the due times, the closest first.
 STEPS = [(0, 0), (1, 3), (4, TOLERANCE)]
+#: Flights of a route that are due in the same span of so many minutes are brought together.
+SPAN_MINUTES = 6 * 60
 ROUTE = ["origin", "destination"]
 FLOWN = ["departure.clock as departure", "departure.delay as departure_delay", "departure.distance", "arrival.clock as arrival", "arrival.delay as arrival_delay"]
 
@@ -50,7 +52,8 @@ def most_alike(departures: Column, arrivals: Column) -> Column:
 
     known = F.filter(arrivals, lambda a: a["delay"].isNotNull())
     pairs = F.array_sort(F.flatten(F.transform(departures, lambda d: F.transform(known, lambda a: pair(d, a)))))
-    return F.aggregate(pairs, F.slice(pairs, 1, 0), take)
+    none = F.slice(F.array(pair(F.get(departures, F.lit(-1)), F.get(arrivals, F.lit(-1)))), 1, 0)
+    return F.aggregate(pairs, none, take)
 
 
 def punctual_pairs(departed: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -60,18 +63,24 @@ def punctual_pairs(departed: DataFrame, arrived: DataFrame) -> DataFrame:
     Not so in minutes with a departure that also fits an arrival without a delay, which may have been due at any time.
     Their flights stand alone here, as do those without a counterpart.
     """
-    departure = F.struct("clock", F.col("delay").isNull().alias("undelayed"), "delay", "distance").alias("departure")
-    arrival = F.struct("clock", F.col("delay").isNull().alias("undelayed"), "delay").alias("arrival")
-    undelayed = arrived.where("delay is null").select(*ROUTE, minutes(F.col("clock")).alias("landed"), F.lit(True).alias("open")).distinct()
-    landed = due_minute(departed) + F.coalesce("delay", F.lit(0))
-    left = departed.withColumns({"due": due_minute(departed), "landed": landed}).join(undelayed, [*ROUTE, "landed"], "left")
-    right = arrived.withColumn("due", minutes(F.col("clock")) - F.coalesce("delay", F.lit(0)))
-    group = [*ROUTE, "due"]
-    flights = left.select(*group, "open", departure).unionByName(right.select(*group, arrival), allowMissingColumns=True)
-    # One shuffle serves both the removal of repeated rows and the grouping.
-    sides = flights.repartition(*group).distinct().groupBy(*group)
-    sides = sides.agg(F.collect_list("departure").alias("departures"), F.collect_list("arrival").alias("arrivals"), F.max("open").alias("open"))
-    whole = F.col("open").isNull() & F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("due").isNotNull()
+    group = [*ROUTE, "span"]
+    late = F.coalesce("delay", F.lit(0))
+    flights = departed.withColumn("departs", F.lit(True)).unionByName(arrived.withColumn("departs", F.lit(False)), allowMissingColumns=True)
+    due = F.when(F.col("departs"), due_minute(flights)).otherwise(minutes(F.col("clock")) - late)
+    # One shuffle by span serves both the look at arrivals without a delay and the grouping by minute.
+    flights = flights.select(*ROUTE, F.floor(due / SPAN_MINUTES).alias("span"), "departs", "clock", "delay", "distance").repartition(*group)
+    landed = minutes(F.col("clock"))
+    near = F.explode(F.array(*(F.floor(landed / SPAN_MINUTES) + beside for beside in (-1, 0, 1)))).alias("span")
+    undelayed = arrived.where("delay is null").select(*ROUTE, near, landed.alias("landed")).groupBy(*group).agg(F.collect_set("landed").alias("undelayed"))
+    # They are few beside the flights of a part, which need no sorting this way.
+    flights = flights.join(undelayed.hint("shuffle_hash"), group, "left").withColumn("due", due)
+    # A flight so late that it lands beyond the spans beside its own may fit one too.
+    beyond = F.abs(F.floor((F.col("due") + late) / SPAN_MINUTES) - F.col("span")) > 1
+    fits_undelayed = F.col("departs") & (beyond | F.array_contains("undelayed", F.col("due") + late))
+    departure = F.when(F.col("departs"), F.struct("clock", F.col("delay").isNull().alias("undelayed"), "delay", "distance"))
+    arrival = F.when(~F.col("departs"), F.struct("clock", F.col("delay").isNull().alias("undelayed"), "delay"))
+    sides = flights.groupBy(*group, "due").agg(F.collect_set(departure).alias("departures"), F.collect_set(arrival).alias("arrivals"), F.bool_or(fits_undelayed).alias("open"))
+    whole = ~F.coalesce("open", F.lit(False)) & F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("due").isNotNull()
     pairs = most_alike(F.when(whole, F.col("departures")).otherwise(F.slice("departures", 1, 0)), F.col("arrivals"))
     sides = sides.withColumn("pairs", F.transform(pairs, lambda p: F.struct(p["departure"].alias("departure"), p["arrival"].alias("arrival"))))
     nobody = {side: F.get(f"{side}s", F.lit(-1)).alias(side) for side in ("departure", "arrival")}

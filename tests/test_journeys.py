@@ -76,6 +76,22 @@ def test_crowded_routes_are_matched_minute_by_minute(spark):
     assert len(pairs) == 500 and all(p["departure"] and p["arrival"] for p in pairs)
 
 
+def test_arrivals_without_a_delay_are_found_however_late_the_flight(spark):
+    late = [0, 7, 350, 800, 3000]
+    departures = [(100 * i, n, 80, "A", "B") for i, n in enumerate(late)] + [(0, 5, 80, None, "B")] * 2
+    arrivals = [(100 * i + 35 + n, None, "A", "B") for i, n in enumerate(late)] + [(100 * i + 35 + n + 1, n + 1, "A", "B") for i, n in enumerate(late)]
+    left = spark.createDataFrame([(text(d[0]), *d[1:]) for d in departures], DEPARTURES)
+    right = spark.createDataFrame([(text(a[0]), *a[1:]) for a in arrivals], ARRIVALS)
+    got = journeys.match_arrivals(left, right).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(plain_matches(departures, arrivals), key=repr)
+
+
+def test_flights_are_shuffled_once_to_be_paired(spark):
+    departed = spark.createDataFrame([("A", "B", clock(0), 0, 80)], "origin string, destination string, clock timestamp_ntz, delay int, distance int")
+    plan = journeys.punctual_pairs(departed, departed.drop("distance"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # all flights, and the arrivals without a delay
+
+
 def test_matches_without_arrivals(spark):
     left = spark.createDataFrame([("03010600", None, 80, "A", "B")], DEPARTURES)
     right = spark.createDataFrame([], ARRIVALS)
